@@ -57,7 +57,9 @@ def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_
 
 def read_restored_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files from :func:`restore_files`, under their archived file names."""
-    return csv_files.read_lines(spark, folder, F.substr("source", F.lit(len(_NAME_MARK) + 1)))
+    text = spark.read.text(folder)
+    source = F.col("source") if "source" in text.columns else F.lit(_NAME_MARK)
+    return csv_files.flag_headers(text, F.substr(source, F.lit(len(_NAME_MARK) + 1)))
 
 
 def load_files(archive: DataFrame, layout: Layout, output: JobOutput, name: str) -> DataFrame:

@@ -51,15 +51,11 @@ def _flag_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield batch.drop_columns(["opening"]).append_column("is_header", is_header)
 
 
-def read_lines(spark: SparkSession, path: str, file_name: Column | None = None) -> DataFrame:
-    """Every line under ``path`` as ``file_name``, ``line_text`` and ``is_header``.
-
-    Spark's CSV reader skips blank lines and keeps the text of only some bad records. Reading lines
-    instead lets :func:`parse_records` account for each one. Large files are still split over tasks.
-    """
+def flag_headers(text: DataFrame, file_name: Column) -> DataFrame:
+    """A scan of text files as ``file_name``, ``line_text`` and ``is_header``."""
     starts_file = F.col("_metadata.file_block_start") == 0
-    lines = spark.read.text(path).select(
-        (F.col("_metadata.file_name") if file_name is None else file_name).alias("file_name"),
+    lines = text.select(
+        file_name.alias("file_name"),
         F.col("value").alias("line_text"),
         F.when(starts_file, F.xxhash64("_metadata.file_path")).alias("opening"),
     )
@@ -67,6 +63,15 @@ def read_lines(spark: SparkSession, path: str, file_name: Column | None = None)
     return lines.mapInArrow(_flag_first_lines, schema)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line under ``path`` as ``file_name``, ``line_text`` and ``is_header``.
+
+    Spark's CSV reader skips blank lines and keeps the text of only some bad records. Reading lines
+    instead lets :func:`parse_records` account for each one. Large files are still split over tasks.
+    """
+    return flag_headers(spark.read.text(path), F.col("_metadata.file_name"))
+
+
 def _split_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add each of the layout's columns as text, and a marker if there are more or fewer fields."""
     schema = ", ".join(f"{identifier(c)} string" for c in [*layout.columns, _WRONG_FIELD_COUNT])
