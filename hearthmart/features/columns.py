@@ -4,7 +4,8 @@ from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,7 +104,11 @@ class Assemble(Stage, Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         entries = ", ".join(f"coalesce(double({identifier(c)}), 0D)" for c in self.columns)
-        return dataset.withColumn("features", array_to_vector(F.expr(f"array({entries})")))
+        size = {"ml_attr": {"num_attrs": len(self.columns)}}
+        dense = array_to_vector(F.expr(f"array({entries})")).alias("_dense", metadata=size)
+        # Given a single vector, MLlib's assembler just makes it sparse where that is smaller.
+        compress = VectorAssembler(inputCols=["_dense"], outputCol="features")
+        return compress.transform(dataset.select("*", dense)).drop("_dense")
 
 
 @dataclass
@@ -119,6 +124,15 @@ class SideBySide(Stage, Estimator):
         return PipelineModel(map_together(lambda stage: stage.fit(dataset), self.estimators))
 
 
+def fit_transform(pipeline: Pipeline, df: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    """The fitted pipeline and its result on ``df``, without planning each wide stage twice."""
+    fitted = []
+    for stage in pipeline.getStages():
+        fitted.append(stage.fit(df) if isinstance(stage, Estimator) else stage)
+        df = fitted[-1].transform(df)
+    return PipelineModel(fitted), df
+
+
 def fitted_stages(model: Transformer) -> list[Transformer]:
     """The stages of a fitted pipeline in order, with nested pipelines opened."""
     if not isinstance(model, PipelineModel):

@@ -40,14 +40,15 @@ class LevelCodes(Stage, Model):
         """The stage that applies a dictionary of ``feature``, ``level`` and ``code``."""
         return cls(LevelTable.of(dictionary.withColumnRenamed("code", "value"), columns), missing)
 
-    @property
     def dictionary(self) -> DataFrame:
         """The ``level`` behind each ``code`` of each ``feature``."""
-        return self.table.rows.select("feature", F.col("value").alias("code"), "level")
+        return self.table.rows().select("feature", F.col("value").alias("code"), "level")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Turn codes back into levels, as text; the missing code becomes null."""
-        backwards = self.dictionary.selectExpr("feature", "level AS value", "string(code) AS level")
+        backwards = self.dictionary().selectExpr(
+            "feature", "level AS value", "string(code) AS level"
+        )
         table = LevelTable.of(backwards, self.table.columns)
         return table.apply(encoded, lambda name, level: {name: f"string({level})"})
 

@@ -1,15 +1,17 @@
 """A learned value for each level of some columns."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmart.features.columns import with_expressions
 from hearthmart.functions.sql_text import literal
 from hearthmart.operators.joins import lookup
 from hearthmart.operators.levels import level_sql
+from hearthmart.sources.tables import table_of_tuples
 from hearthmart.workspace import materialize
 
 # Spark searches a map literal entry by entry, so a join is faster beyond this many levels.
@@ -18,24 +20,42 @@ MAX_INLINED_LEVELS = 128
 
 @dataclass
 class LevelTable:
-    """Rows of ``feature``, ``level`` and ``value``, of which there may be any number.
+    """A ``value`` for each ``level`` of each ``feature``, of which there may be any number.
 
-    Columns with few levels are also kept as mappings and applied without a join.
+    Columns with few levels are held in ``inlined`` and applied without a join. The levels of the
+    others stay in the distributed table ``joined``.
     """
 
     columns: Sequence[str]
-    rows: DataFrame
-    inlined: Mapping[str, Mapping[str, float]]
+    value_type: str
+    inlined: Mapping[str, Mapping[str, float | str]]
+    joined: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "LevelTable":
-        """Compute ``rows`` once and fetch the columns whose counted levels are few."""
-        rows = materialize(rows.select("feature", "level", "value"))
-        sizes = dict(rows.groupBy("feature").count().collect())
-        inlined = {name: {} for name in columns if sizes.get(name, 0) <= MAX_INLINED_LEVELS}
-        for feature, level, value in rows.where(F.col("feature").isin(list(inlined))).collect():
+        """Learn from ``rows``, fetching no more of them than can be inlined."""
+        rows = rows.select("feature", "level", "value")
+        capacity = len(columns) * MAX_INLINED_LEVELS
+        fetched = rows.limit(capacity + 1).collect()
+        sizes = Counter(row.feature for row in fetched)
+        large, joined = [], None
+        if any(size > MAX_INLINED_LEVELS for size in sizes.values()):
+            rows = materialize(rows)
+            sizes = rows.groupBy("feature").count().collect()
+            large = [name for name, size in sizes if size > MAX_INLINED_LEVELS]
+            joined = rows.where(F.col("feature").isin(large))
+            fetched = rows.where(~F.col("feature").isin(large)).collect()
+        inlined = {name: {} for name in columns if name not in large}
+        for feature, level, value in fetched:
             inlined[feature][level] = value
-        return cls(list(columns), rows, inlined)
+        return cls(list(columns), dict(rows.dtypes)["value"], inlined, joined)
+
+    def rows(self) -> DataFrame:
+        """All entries as ``feature``, ``level`` and ``value``."""
+        entries = [(name, *entry) for name, found in self.inlined.items() for entry in found.items()]
+        schema = f"feature string, level string, value {self.value_type}"
+        inlined = table_of_tuples(SparkSession.active(), entries, schema)
+        return inlined if self.joined is None else inlined.unionByName(self.joined)
 
     def apply(self, df: DataFrame, assign: Callable[[str, str], Mapping[str, str]]) -> DataFrame:
         """Write the expressions that ``assign`` makes of each column's name and looked-up value.
@@ -48,7 +68,7 @@ class LevelTable:
             expressions.update(assign(name, found if values else "NULL"))
         for name in self.columns:
             if name not in self.inlined:
-                levels = self.rows.where(F.col("feature") == name)
+                levels = self.joined.where(F.col("feature") == name)
                 table = levels.selectExpr("level AS _level", "value AS _value")
                 keyed = with_expressions(df, {"_level": level_sql(df, name)})
                 df = with_expressions(lookup(keyed, table, ["_level"]), assign(name, "_value"))

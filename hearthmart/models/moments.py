@@ -87,14 +87,20 @@ class Moments:
         return spread.clip(min=0) + (self.intercepts(coefficients) - intercepts) ** 2
 
     def to_bytes(self) -> bytes:
+        """The numbers in a row, with only one triangle of the symmetric matrix."""
+        triangle = self.scatter[np.tri(len(self.mean), dtype=bool)]
         head = [len(self.mean), self.count]
-        return np.concatenate([head, self.mean, self.low, self.high, self.scatter.ravel()]).tobytes()
+        return np.concatenate([head, self.mean, self.low, self.high, triangle]).tobytes()
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "Moments":
-        numbers = np.frombuffer(data)
-        table = numbers[2:].reshape(-1, int(numbers[0]))
-        return cls(float(numbers[1]), table[0], table[1], table[2], table[3:])
+        """The inverse of :meth:`to_bytes`."""
+        (side, count), numbers = np.split(np.frombuffer(data), [2])
+        *vectors, triangle = np.split(numbers, int(side) * np.arange(1, 4))
+        lower = np.tri(int(side), dtype=bool)
+        scatter = np.empty(lower.shape)
+        scatter[lower] = scatter.T[lower] = triangle
+        return cls(float(count), *vectors, scatter)
 
 
 def _pooled(parts: Iterable[Moments]) -> Moments:

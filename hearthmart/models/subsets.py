@@ -18,18 +18,17 @@ from hearthmart.stage import Stage
 
 MAX_SUBSETS = 256
 
-_SPARE_FEATURES = "_spare_features"
-
 
 def add_predictions(df: DataFrame, models: Mapping[str, Transformer]) -> DataFrame:
     """Add each model's prediction under its name. All are computed in the same scan."""
+    # A pipeline may replace the vector, so each model gets it back from a spare copy.
+    spare = f"_spare_features_{len(df.columns)}"
+    kept = [f"{spare} AS features" if c == "features" else identifier(c) for c in df.columns]
+    df = df.withColumn(spare, F.col("features"))
     for name, model in models.items():
-        # A pipeline may replace the vector, so the next model gets it back from a spare copy.
-        spare = f"{_SPARE_FEATURES}_{len(df.columns)}"
-        kept = [f"{spare} AS features" if c == "features" else identifier(c) for c in df.columns]
-        copied = df.withColumn(spare, F.col("features")) if "features" in df.columns else df
-        df = model.transform(copied).selectExpr(*kept, f"prediction AS {identifier(name)}")
-    return df
+        df = model.transform(df).selectExpr(spare, *kept, f"prediction AS {identifier(name)}")
+        kept.append(identifier(name))
+    return df.drop(spare)
 
 
 @dataclass

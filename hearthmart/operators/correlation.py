@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthmart.functions.numeric import varies
 from hearthmart.functions.sql_text import column, identifier, literal
-from hearthmart.operators.reshape import stack_cells
+from hearthmart.operators.reshape import melt
 
 _PAIR_SUMS = ["rows", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab"]
 _PAIR_LOWS = ["low_a", "low_b"]
@@ -80,12 +80,9 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     into column pairs. A first scan finds the means by which values are shifted, which keeps the
     sums accurate.
     """
-    numbers = [f"double({identifier(name)})" for name in columns]
-    cells = stack_cells(df, [(str(i), number) for i, number in enumerate(numbers)], ["i", "value"])
-    means = dict(cells.groupBy("i").avg("value").collect())
-    shifted = df.selectExpr(
-        *[f"{number} - {literal(means.get(i))} AS c{i}" for i, number in enumerate(numbers)]
-    )
+    means = dict(melt(df, columns).groupBy("feature").avg("value").collect())
+    differences = [f"double({identifier(name)}) - {literal(means.get(name))}" for name in columns]
+    shifted = df.selectExpr(*[f"{difference} AS c{i}" for i, difference in enumerate(differences)])
     pairs = (
         shifted.mapInArrow(_pair_statistics, ", ".join(f"{name} double" for name in _PAIR_FIELDS))
         .groupBy("a", "b")

@@ -17,6 +17,7 @@ from hearthmart.operators.quantiles import (
     value_counts,
 )
 from hearthmart.operators.reshape import melt, stack_cells
+from hearthmart.sources.tables import table_of_tuples
 from hearthmart.workspace import materialize
 
 # Keeps a value that lies on a bin edge from falling below it through floating-point error.
@@ -32,8 +33,9 @@ def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
 
     The log scale reads 0 as 1 and leaves negative values out. The last bin includes its upper edge.
     """
-    scales = [("'raw'", "value"), ("'log'", "ln(if(value = 0, 1, value))")]
-    cells = stack_cells(melt(df, list(bins)), scales, ["scale", "x"], ["feature"]).dropna()
+    scales = {"raw": "value", "log": "ln(if(value = 0, 1, value))"}
+    melted = melt(df, list(bins))
+    cells = stack_cells(melted, {"scale": scales}, {"x": scales.values()}, ["feature"]).dropna()
     padding = F.when(varies("x"), 0.0).otherwise(0.5)
     axes = (
         cells.groupBy("feature", "scale")
@@ -104,7 +106,7 @@ def density_curve(df: DataFrame, value: str, points: int = 100) -> DataFrame:
     if not shape.varies:
         doubles = ["x", "density", "fit_mean", "fit_sd", "normal_density"]
         schema = ", ".join(["point int", *(f"{name} double" for name in doubles)])
-        return df.sparkSession.createDataFrame([], schema)
+        return table_of_tuples(df.sparkSession, [], schema)
     margin = _BANDWIDTHS_OF_MARGIN * shape.bandwidth
     step = (shape.high - shape.low + 2 * margin) / (points - 1)
     x = shape.low - margin + F.col("point") * step
@@ -141,22 +143,16 @@ def normality_test(df: DataFrame, value: str) -> DataFrame:
     """
     values = column(value)
     mean, deviation = df.agg(F.avg(values), F.when(varies(values), F.stddev_pop(values))).first()
-    scalings = [
-        ("'raw'", "value"),
-        ("'standardized'", f"(value - {literal(mean)}) / {literal(deviation)}"),
-    ]
+    scalings = {"raw": "value", "standardized": f"(value - {literal(mean)}) / {literal(deviation)}"}
     steps = running_total(value_counts(df, value), ["value"], F.col("rows"))
     below, through = F.col("before"), F.col("before") + F.col("rows")
     expected, total = F.col("expected"), F.col("total")
+    distance = F.greatest(through / total - expected, expected - below / total)
     return (
-        stack_cells(steps, scalings, ["scaling", "z"], ["before", "rows", "total"])
+        stack_cells(steps, {"scaling": scalings}, {"z": scalings.values()}, steps.columns)
         .withColumn("expected", normal_cdf(F.col("z")))
         .groupBy("scaling", total.alias("value_count"))
-        .agg(
-            F.max(F.greatest(through / total - expected, expected - below / total)).alias(
-                "statistic"
-            )
-        )
+        .agg(F.max(distance).alias("statistic"))
         .withColumn("p_value", _kolmogorov_tail(F.col("statistic") * F.sqrt("value_count")))
     )
 

@@ -42,13 +42,10 @@ def flag_gaps(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def one_sided_levels(df: DataFrame, pairs: Mapping[str, Sequence[str]]) -> DataFrame:
     """Levels that only one of a named pair of sibling columns has, which are often misspelt."""
-    cells = [
-        (literal(pair), level_sql(df, name), literal(name))
-        for pair, siblings in pairs.items()
-        for name in siblings
-    ]
+    members = [(pair, name) for pair, siblings in pairs.items() for name in siblings]
+    labels = {"pair": [pair for pair, _ in members], "sibling": [name for _, name in members]}
     return (
-        stack_cells(df, cells, ["pair", "level", "sibling"])
+        stack_cells(df, labels, {"level": [level_sql(df, name) for name in labels["sibling"]]})
         .where(F.col("level").isNotNull())
         .groupBy("pair", "level", "sibling")
         .count()

@@ -4,17 +4,22 @@ import math
 
 from pyspark.sql import DataFrame
 
-_SMALLEST_TASK_ROWS = 2_000
+_SMALLEST_TASK_BYTES = 512 * 1024
+_FULL_TASK_BYTES = 32 * 1024 * 1024
+_SMALLEST_TASK_ROWS = 3_000
 _LARGEST_TASK_ROWS = 250_000
 
 
 def use_all_cores(df: DataFrame, key: str) -> DataFrame:
-    """Spread a scan of few files over all cores before expensive per-row work.
+    """Spread a scan of middling size over the cores before expensive per-row work.
 
-    A table that already has a split per core, as every large one has, is not shuffled.
+    Such a table compresses into a few row groups, each of which only one task can read. A tiny
+    table is not worth spreading, and a large one has splits enough, so neither is shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.select(key).rdd.getNumPartitions() >= cores else df.repartition(cores, key)
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(size // _SMALLEST_TASK_BYTES, cores)
+    return df.repartition(tasks, key) if tasks > 1 and size < cores * _FULL_TASK_BYTES else df
 
 
 def repeatable_layout(df: DataFrame, key: str, rows: int) -> DataFrame:

@@ -20,8 +20,8 @@ def level_sql(df: DataFrame, name: str) -> str:
 
 def melt_levels(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: ``keep``, ``feature`` and ``level``, nulls included."""
-    cells = [(literal(name), level_sql(df, name)) for name in columns]
-    return stack_cells(df, cells, ["feature", "level"], keep)
+    levels = [level_sql(df, name) for name in columns]
+    return stack_cells(df, {"feature": columns}, {"level": levels}, keep)
 
 
 def level_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -102,16 +102,12 @@ def confusion_matrix(
     df: DataFrame, label: str, predicted: str, groups: Sequence[str] = ()
 ) -> DataFrame:
     """:func:`classification_scores` with one row per cell, empty cells included."""
-    cells = [
-        ("0", "0", "true_negatives"),
-        ("0", "1", "false_positives"),
-        ("1", "0", "false_negatives"),
-        ("1", "1", "true_positives"),
-    ]
-    names = ["label", "predicted", "rows"]
+    classes = {"label": [0, 0, 1, 1], "predicted": [0, 1, 0, 1]}
+    counts = {"rows": ["true_negatives", "false_positives", "false_negatives", "true_positives"]}
     ratios = ["accuracy", "precision", "recall", "balanced_accuracy"]
     scores = classification_scores(df, label, predicted, groups)
-    return stack_cells(scores, cells, names, [*groups, *ratios]).select(*groups, *names, *ratios)
+    cells = stack_cells(scores, classes, counts, [*groups, *ratios])
+    return cells.select(*groups, *classes, *counts, *ratios)
 
 
 def roc_auc(df: DataFrame, label: str, score_column: str, groups: Sequence[str] = ()) -> DataFrame:

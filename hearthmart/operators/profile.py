@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.functions.numeric import box_cox_sql, sum_or_zero, varies
-from hearthmart.functions.sql_text import identifier, literal
+from hearthmart.functions.sql_text import identifier
 from hearthmart.operators.joins import lookup
 from hearthmart.operators.levels import melt_levels
 from hearthmart.operators.quantiles import QUARTILES, quantiles
@@ -15,8 +15,8 @@ from hearthmart.operators.reshape import melt, number_columns, stack_cells
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each ``feature`` with its ``null_count``."""
-    cells = [(literal(name), f"{identifier(name)} IS NULL") for name in columns]
-    gaps = stack_cells(df, cells, ["feature", "is_null"])
+    checks = [f"{identifier(name)} IS NULL" for name in columns]
+    gaps = stack_cells(df, {"feature": columns}, {"is_null": checks})
     return gaps.groupBy("feature").agg(F.count_if("is_null").alias("null_count"))
 
 
@@ -27,14 +27,12 @@ def profile_columns(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     value wins a tie.
     """
     numbers = number_columns(df)
-    cells = [
-        (literal(name), "string(NULL)", f"double({identifier(name)})")
-        if name in numbers
-        else (literal(name), f"string({identifier(name)})", "double(NULL)")
-        for name in columns
-    ]
-    names = ["feature", "text", "number"]
-    counts = stack_cells(df, cells, names, by).groupBy(*by, *names).count()
+    cells = {
+        "text": [f"string({'NULL' if c in numbers else identifier(c)})" for c in columns],
+        "number": [f"double({identifier(c) if c in numbers else 'NULL'})" for c in columns],
+    }
+    melted = stack_cells(df, {"feature": columns}, cells, by)
+    counts = melted.groupBy(melted.columns).count()
     present = F.col("text").isNotNull() | F.col("number").isNotNull()
     mode = F.min(F.when(present, F.struct(-F.col("count"), "text", "number")))
     return counts.groupBy(*by, "feature").agg(

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +39,30 @@ def stack_tagged(tables: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
 
 
 def stack_cells(
-    df: DataFrame, cells: Sequence[Sequence[str]], names: Sequence[str], keep: Sequence[str] = ()
+    df: DataFrame,
+    labels: Mapping[str, Iterable[Any]],
+    values: Mapping[str, Iterable[str]],
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per input row and cell. A cell is a tuple of SQL expressions, one per name."""
-    arguments = ", ".join(expression for cell in cells for expression in cell)
-    aliases = ", ".join(map(identifier, names))
-    generator = f"stack({len(cells)}, {arguments}) AS ({aliases})"
-    return df.selectExpr(*map(identifier, keep), generator)
+    """One row per input row and cell, with the columns ``keep``, ``labels`` and ``values``.
+
+    Each of ``labels`` lists a constant per cell, and each of ``values`` an SQL expression per cell.
+    Exploding an array stays in generated code however many cells there are, which makes it two to
+    three times as fast as ``unpivot`` or ``stack``. The outer form keeps the optimiser from
+    building the array a second time just to see that it is not empty.
+    """
+    kept = [identifier(name) for name in keep]
+    arrays = [f"array({', '.join(cells)}) AS _cells_{i}" for i, cells in enumerate(values.values())]
+    picks = ["_first", *(f"_cells_{i}[_index]" for i in range(1, len(values)))]
+    return (
+        df.selectExpr(*kept, *arrays)
+        .selectExpr("*", "posexplode_outer(_cells_0) AS (_index, _first)")
+        .selectExpr(
+            *kept,
+            *[f"{literal(list(cells))}[_index] AS {name}" for name, cells in labels.items()],
+            *[f"{pick} AS {name}" for pick, name in zip(picks, values)],
+        )
+    )
 
 
 def melt(
@@ -60,8 +78,8 @@ def melt(
     A statistic of many columns then takes one scan and one small aggregate grouped by ``name``,
     however many columns there are.
     """
-    cells = [(literal(c), f"CAST({identifier(c)} AS {value_type})") for c in columns]
-    return stack_cells(df, cells, [name, value], keep)
+    cells = [f"CAST({identifier(c)} AS {value_type})" for c in columns]
+    return stack_cells(df, {name: columns}, {value: cells}, keep)
 
 
 def with_overall(level: Column | str) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmart.functions.periods import month_start, year_month
-from hearthmart.functions.sql_text import literal
 from hearthmart.operators.correlation import pairwise_correlations, trend_lines
 from hearthmart.operators.distributions import box_summary, density_curve, histograms
 from hearthmart.operators.joins import lookup
@@ -81,13 +80,16 @@ def price_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Scope ``in_range`` repeats it for the optional sizes without their zeros and extremes.
     """
-    cells = [(literal(name), "'all'", f"double({name})") for name in NUMBERS]
+    in_range = []
     for name in OPTIONAL_SIZES:
         not_extreme = f"{name} < {EXTREME_FROM[name]}" if name in EXTREME_FROM else "true"
-        in_range = f"if({name} > 0 AND {not_extreme}, double({name}), NULL)"
-        cells.append((literal(name), "'in_range'", in_range))
+        in_range.append(f"if({name} > 0 AND {not_extreme}, {name}, NULL)")
+    labels = {
+        "feature": [*NUMBERS, *OPTIONAL_SIZES],
+        "scope": ["all"] * len(NUMBERS) + ["in_range"] * len(OPTIONAL_SIZES),
+    }
     houses = on_all_cores(read_train(spark, data_dir))
-    points = stack_cells(houses, cells, ["feature", "scope", "value"], [PRICE])
+    points = stack_cells(houses, labels, {"value": [*NUMBERS, *in_range]}, [PRICE])
     lines = trend_lines(points, "value", PRICE, ["feature", "scope"])
     return lines.withColumnRenamed("rows", "houses")
 

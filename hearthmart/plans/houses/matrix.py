@@ -7,12 +7,12 @@ from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmart.features.columns import Assemble
+from hearthmart.features.columns import Assemble, fit_transform
 from hearthmart.functions.sql_text import identifier
 from hearthmart.models.target import IDENTITY, LabelScale
 from hearthmart.operators.layout import repeatable_layout
 from hearthmart.operators.reshape import number_columns, stack_tagged
-from hearthmart.plans.houses.tables import KEY, PRICE, SPLIT, on_all_cores, read_houses
+from hearthmart.plans.houses.tables import KEY, PRICE, SPLIT, on_all_cores, read_houses, without
 from hearthmart.sources import csv_files, folders
 from hearthmart.sources.outputs import JobOutput, export_path, table_path
 from hearthmart.workspace import materialize
@@ -60,15 +60,13 @@ class HouseMatrix:
 
         Models that draw random numbers need ``repeatable``, which costs one shuffle.
         """
-        laid_out = on_all_cores(houses)
-        fitted = recipe.fit(laid_out)
-        if repeatable:
-            laid_out = repeatable_layout(houses, KEY, only_split(houses, "train").count())
-        prepared = fitted.transform(laid_out)
+        fitted, prepared = fit_transform(recipe, on_all_cores(houses))
         features = feature_columns(prepared)
         assemble = Assemble(columns or features)
-        rows = materialize(assemble.transform(prepared).drop(*features))
-        return cls(rows, assemble.names, PipelineModel([*fitted.stages, assemble]))
+        rows = assemble.transform(prepared).select(*without(prepared.columns, *features), "features")
+        if repeatable:
+            rows = repeatable_layout(rows, KEY, only_split(houses, "train").count())
+        return cls(materialize(rows), assemble.names, PipelineModel([*fitted.stages, assemble]))
 
     def training(self, scale: LabelScale = IDENTITY) -> DataFrame:
         """The sold houses, with ``label`` and ``held_out``."""

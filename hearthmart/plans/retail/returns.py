@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmart.functions.numeric import sum_or_zero
-from hearthmart.functions.sql_text import literal
 from hearthmart.operators.joins import keep_matching, lookup
 from hearthmart.operators.levels import level_counts
 from hearthmart.operators.metrics import confusion_matrix, roc_auc
@@ -35,9 +34,9 @@ RETURN_SCORES = (
 
 def _tally(rows: DataFrame, sections: dict[str, str]) -> DataFrame:
     """Lines and profit per section and non-null item; a section is named with its item column."""
-    cells = [(literal(section), f"string({item})") for section, item in sections.items()]
+    items = [f"string({name})" for name in sections.values()]
     return (
-        stack_cells(rows, cells, ["section", "item"], ["lines", "profit"])
+        stack_cells(rows, {"section": sections}, {"item": items}, ["lines", "profit"])
         .where(F.col("item").isNotNull())
         .groupBy("section", "item")
         .agg(

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from hearthmart.functions.numeric import sum_or_zero
 from hearthmart.functions.parsing import parse_date
 from hearthmart.functions.periods import year_month
-from hearthmart.functions.sql_text import literal
 from hearthmart.operators.correlation import trend_lines
 from hearthmart.operators.distributions import mean_with_interval
 from hearthmart.operators.profile import describe, estimate_levels
@@ -39,9 +38,9 @@ CATEGORICAL_COLUMNS = (
 
 def _daily_quantity(lines: DataFrame, date_columns: dict[str, str]) -> DataFrame:
     """Units per ``basis``, readable ``day`` and category; each distinct text is parsed once."""
-    cells = [(literal(basis), name) for basis, name in date_columns.items()]
+    texts = {"date_text": date_columns.values()}
     return (
-        stack_cells(lines, cells, ["basis", "date_text"], ["category", "quantity"])
+        stack_cells(lines, {"basis": date_columns}, texts, ["category", "quantity"])
         .groupBy("basis", "date_text", "category")
         .agg(sum_or_zero("quantity").alias("quantity"))
         # A filter on the parsed date would be pushed below the aggregate and parse every line.

@@ -48,7 +48,7 @@ class JobOutput:
         if isinstance(rows, DataFrame):
             self.start(lambda: write_csv(rows, report_path(self.folder, name)))
         elif rows:
-            self.report(name, table_of_rows(self.spark, rows).coalesce(1))
+            self.report(name, table_of_rows(self.spark, rows))
 
     def export(self, name: str, df: DataFrame, header: bool = True) -> None:
         """Write rows as CSV for another system."""

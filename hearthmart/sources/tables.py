@@ -5,7 +5,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -16,14 +16,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def table_of_columns(spark: SparkSession, columns: Mapping[str, Any]) -> DataFrame:
     """A table of model-sized results from equally long lists or NumPy arrays."""
-    return spark.createDataFrame(pa.table(dict(columns)))
+    return spark.createDataFrame(pa.table(dict(columns))).coalesce(1)
 
 
 def table_of_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
-    """A table of model-sized results from at least one dictionary."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows that the optimiser knows to be empty."""
-    return spark.range(0).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+    """A table of model-sized results from dictionaries; a key that a row lacks is null."""
+    names = dict.fromkeys(name for row in rows for name in row)
+    return table_of_columns(spark, {name: [row.get(name) for row in rows] for name in names})
+
+
+def table_of_tuples(
+    spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str
+) -> DataFrame:
+    """A table of model-sized results, or of no rows at all, under a declared schema."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields))).coalesce(1)

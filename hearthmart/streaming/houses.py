@@ -25,7 +25,7 @@ from hearthmart.plans.houses.tables import (
 from hearthmart.sources import folders
 from hearthmart.sources.outputs import model_path
 from hearthmart.sources.schemas import UNSOLD_HOUSES
-from hearthmart.sources.tables import empty_table
+from hearthmart.sources.tables import table_of_tuples
 from hearthmart.streaming.sinks import KeyedTable, append_rows, for_each_batch
 from hearthmart.streaming.sources import backfill_stream
 from hearthmart.workspace import new_run_folder
@@ -55,7 +55,7 @@ def keep_feature_drift(houses: DataFrame, coverage: Coverage, folder: str) -> Da
     most houses share is no hot key.
     """
     spark = houses.sparkSession
-    schema = coverage.compare(empty_table(spark, houses.schema)).schema
+    schema = coverage.compare(table_of_tuples(spark, [], houses.schema)).schema
     table = KeyedTable(spark, folder, ["feature"], schema)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hearthmart.sources import folders
-from hearthmart.sources.tables import empty_table
+from hearthmart.sources.tables import table_of_tuples
 
 _BATCH = "batch_id"
 
@@ -21,7 +21,7 @@ def _drain(writer: DataStreamWriter, folder: str) -> None:
 
 def _read(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     if not folders.visible_names(spark, f"{folder}/table"):
-        return empty_table(spark, schema)
+        return table_of_tuples(spark, [], schema)
     return spark.read.schema(schema).parquet(f"{folder}/table")
 
 
