@@ -62,13 +62,17 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command line."""
     jobs = find_jobs()
-    arguments = _parser(list(jobs)).parse_args(argv)
+    parser = _parser(list(jobs))
+    arguments = parser.parse_args(argv)
     if arguments.command == "list":
         for name, job in jobs.items():
             print(f"{name:33}{inspect.getdoc(job).splitlines()[0]}")
         return
-    spark = build_session(arguments.master)
-    result = jobs[arguments.job](spark, arguments.data_dir, **dict(arguments.options))
+    job, options = jobs[arguments.job], dict(arguments.options)
+    accepted = list(inspect.signature(job).parameters)[2:]
+    if not options.keys() <= set(accepted):
+        parser.error(f"{arguments.job} takes {', '.join(accepted) or 'no options'}")
+    result = job(build_session(arguments.master), arguments.data_dir, **options)
     if arguments.result:
         result.write.parquet(arguments.result)
     else:

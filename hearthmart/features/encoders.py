@@ -84,3 +84,26 @@ class AlphabeticalEncoder(Stage, Estimator):
     def _fit(self, dataset: DataFrame) -> LevelCodes:
         dictionary = levels.add_alphabet_code(levels.level_counts(dataset, self.columns))
         return LevelCodes.of(dictionary, self.columns, missing=None)
+
+
+@dataclass
+class FrequencyIndexEncoder(Stage, Estimator):
+    """Code levels from 0 for the commonest upwards; null and unseen levels become null."""
+
+    columns: Sequence[str]
+
+    def _fit(self, dataset: DataFrame) -> LevelCodes:
+        dictionary = levels.add_frequency_index(levels.level_counts(dataset, self.columns))
+        return LevelCodes.of(dictionary, self.columns, missing=None)
+
+
+@dataclass
+class FirstSeenEncoder(Stage, Estimator):
+    """Code levels from 0 by their first appearance in ``key`` order; null and unseen get -1."""
+
+    columns: Sequence[str]
+    key: str
+
+    def _fit(self, dataset: DataFrame) -> LevelCodes:
+        dictionary = levels.first_seen_dictionary(dataset, self.columns, self.key)
+        return LevelCodes.of(dictionary, self.columns, missing=-1)

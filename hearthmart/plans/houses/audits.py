@@ -1,11 +1,11 @@
 """A first look at the house tables: what is in them, what is missing and what is odd."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthmart.operators.drift import drift_columns, flag_gaps, one_sided_levels
-from hearthmart.operators.ordering import number_rows, sample_rows, top_rows
-from hearthmart.operators.profile import profile_columns
+from hearthmart.operators.ordering import number_rows, sample_rows, slice_positions, top_rows
+from hearthmart.operators.profile import null_counts, profile_columns
 from hearthmart.operators.reshape import stack_tagged
 from hearthmart.parallel import together
 from hearthmart.plans.houses.tables import (
@@ -67,6 +67,12 @@ def house_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def most_missing_features(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The features with the most gaps over both tables: where filling needs the most thought."""
+    gaps = null_counts(read_houses(spark, data_dir), FEATURES).where(F.col("null_count") > 0)
+    return top_rows(gaps, [F.desc("null_count"), "feature"], top)
+
+
 def flag_new_gaps(train: DataFrame, test: DataFrame) -> DataFrame:
     """Test houses with ``gap_columns``, their gaps that training never has, and ``affected``."""
     return flag_gaps(test, drift_columns(train, test, FEATURES))
@@ -103,6 +109,10 @@ def sibling_level_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.withColumnRenamed("rows", "houses")
 
 
+def _finished_share() -> Column:
+    return 1 - F.try_divide("bsmt_unf_sf", "total_bsmt_sf")
+
+
 def odd_house_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Houses with two different claddings, a basement area without type, or no finished share."""
     first, second = map(F.col, CLADDINGS)
@@ -114,11 +124,29 @@ def odd_house_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         *CLADDINGS,
         F.coalesce(first != second, F.lit(True)).alias("exterior_differs"),
         F.greatest(F.lit(False), *untyped).alias("untyped_area"),
-        (1 - F.try_divide("bsmt_unf_sf", "total_bsmt_sf")).alias("finished_share"),
+        _finished_share().alias("finished_share"),
     )
     return checked.where("exterior_differs OR untyped_area OR finished_share IS NULL")
 
 
+def basement_finish_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table: how far basements are finished, and why that share is sometimes undefined."""
+    total, share = F.col("total_bsmt_sf"), _finished_share()
+    parts = sum(F.col(name).cast("long") for name in (*BASEMENT_AREAS, "bsmt_unf_sf"))
+    return (
+        read_houses(spark, data_dir)
+        .groupBy(SPLIT)
+        .agg(
+            F.count("*").alias("houses"),
+            F.count_if(total == 0).alias("without_basement"),
+            F.count_if(share.isNull()).alias("share_undefined"),
+            F.count_if(parts != total).alias("parts_differ_from_total"),
+            F.min(share).alias("min_share"),
+            F.avg(share).alias("mean_share"),
+        )
+    )
+
+
 def preview_and_sample_houses(
     spark: SparkSession, data_dir: str, head_size: int = 5, sample_size: int = 10, seed: int = 0
 ) -> DataFrame:
@@ -128,22 +156,29 @@ def preview_and_sample_houses(
     def extracts(houses: DataFrame) -> DataFrame:
         head = top_rows(houses, [KEY], head_size)
         sample = top_rows(sample_rows(houses, KEY, sample_size, seed), [KEY], sample_size)
-        return stack_tagged({"head": head, "sample": sample}, "kind").select("kind", "place", *shown)
+        kinds = stack_tagged({"head": head, "sample": sample}, "kind")
+        return kinds.select("kind", "place", *shown)
 
     tables = {"train": read_train(spark, data_dir), "test": read_test(spark, data_dir)}
     return stack_tagged({name: extracts(df.select(shown)) for name, df in tables.items()}, SPLIT)
 
 
-def number_houses(houses: DataFrame, start: int = 0) -> DataFrame:
-    """Stacked houses with all their columns and a ``position``: training houses first, by key.
+def number_houses(houses: DataFrame, offset: int = 0) -> DataFrame:
+    """Stacked houses with all their columns and a ``position``: training houses first, by key."""
+    return number_rows(houses, [F.col(SPLIT) != "train", KEY], start=offset)
 
-    :func:`hearthmart.operators.ordering.slice_positions` cuts any range out of the result.
-    """
-    return number_rows(houses, [F.col(SPLIT) != "train", KEY], start=start)
 
+def stack_and_number_houses(
+    spark: SparkSession,
+    data_dir: str,
+    offset: int = 0,
+    positions: tuple[int, int | None] | None = None,
+) -> DataFrame:
+    """Both tables in one gapless numbering from ``offset``, so that a range recovers each.
 
-def stack_and_number_houses(spark: SparkSession, data_dir: str, start: int = 0) -> DataFrame:
-    """Both tables in one gapless numbering, so that a range of positions recovers each."""
+    ``positions`` keeps only a half-open range.
+    """
     shown = ["neighborhood", "overall_qual", PRICE]
     houses = read_houses(spark, data_dir).select(SPLIT, KEY, *shown)
-    return number_houses(houses, start).select(SPLIT, KEY, "position", *shown)
+    numbered = number_houses(houses, offset).select(SPLIT, KEY, "position", *shown)
+    return slice_positions(numbered, *positions) if positions else numbered

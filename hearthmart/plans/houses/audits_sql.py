@@ -38,6 +38,14 @@ HOUSE_PROFILE_REPORT_SQL = f"""
     )
 """
 
+MOST_MISSING_FEATURES_SQL = f"""
+    WITH {HOUSES}
+    SELECT feature, count(*) AS null_count,
+           row_number() OVER (ORDER BY count(*) DESC, feature)::INT AS place
+    FROM {level_cells("houses", FEATURES)} WHERE level IS NULL
+    GROUP BY feature QUALIFY place <= 20
+"""
+
 NULL_DRIFT_ROWS_SQL = f"""
     WITH {HOUSES},
     gaps AS (FROM {level_cells("houses", FEATURES)} WHERE level IS NULL),
@@ -70,6 +78,18 @@ ODD_HOUSE_AUDIT_SQL = f"""
     FROM houses WHERE exterior_differs OR untyped_area OR finished_share IS NULL
 """
 
+BASEMENT_FINISH_SUMMARY_SQL = f"""
+    WITH {HOUSES}
+    SELECT split, count(*) AS houses,
+           count(*) FILTER (total_bsmt_sf = 0) AS without_basement,
+           count(*) - count(share) AS share_undefined,
+           count(*) FILTER (bsmt_fin_sf1::BIGINT + bsmt_fin_sf2 + bsmt_unf_sf != total_bsmt_sf)
+               AS parts_differ_from_total,
+           min(share) AS min_share, avg(share) AS mean_share
+    FROM (SELECT *, 1 - bsmt_unf_sf::DOUBLE / nullif(total_bsmt_sf, 0) AS share FROM houses)
+    GROUP BY split
+"""
+
 STACK_AND_NUMBER_HOUSES_SQL = f"""
     WITH {HOUSES}
     SELECT split, house_id, row_number() OVER (ORDER BY split DESC, house_id) - 1 AS "position",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthmart.features.columns import Assemble
 from hearthmart.features.components import PrincipalComponents
+from hearthmart.features.encoders import LevelCodes
 from hearthmart.features.imputers import FillGroupMedian
 from hearthmart.features.scaling import Standardizer
 from hearthmart.functions.sql_text import literal
@@ -30,7 +31,7 @@ from hearthmart.plans.houses.tables import (
 def level_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every level of every category with its count, frequency rank and alphabetical code.
 
-    ``LevelCodes.of`` turns either code into a stage that encodes a table and decodes it again.
+    :func:`house_codes` turns it into a stage that encodes a table and decodes it again.
     """
     counts = levels.level_counts(on_all_cores(read_houses(spark, data_dir)), CATEGORIES)
     ranked = levels.add_rank_code(counts, name="rank_code")
@@ -43,6 +44,12 @@ def level_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def house_codes(dictionary: DataFrame, code: str = "rank_code") -> LevelCodes:
+    """The stage whose ``transform`` and ``decode`` apply one code of :func:`level_dictionary`."""
+    missing = {"rank_code": 0, "alphabet_code": None}[code]
+    return LevelCodes.of(dictionary.withColumnRenamed(code, "code"), CATEGORIES, missing)
+
+
 def fold_safe_rank_codes(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Frequency ranks that no house has a part in: those of the other folds, or of all training."""
     train = read_train(spark, data_dir)

@@ -13,9 +13,12 @@ from hearthmart.operators.levels import melt_levels
 from hearthmart.operators.ordering import add_place, number_rows
 from hearthmart.operators.profile import skew_profile
 from hearthmart.operators.quantiles import MEDIAN, QUARTILES, quantiles
-from hearthmart.operators.reshape import melt, stack_cells, with_overall
-from hearthmart.plans.houses.recipes import SKEW_SETTINGS
+from hearthmart.operators.reshape import add_aligned, melt, pivot_sum, stack_cells, with_overall
+from hearthmart.plans.houses.recipes import OPTIONAL_PARTS, SKEW_SETTINGS
 from hearthmart.plans.houses.tables import (
+    BASEMENT_AREAS,
+    BASEMENT_BATHS,
+    BASEMENT_TYPES,
     CATEGORIES,
     NUMBERS,
     PORCH_AREAS,
@@ -42,6 +45,28 @@ OPTIONAL_SIZES = (
 )
 EXTREME_FROM = {"bsmt_fin_sf1": 3000, "total_bsmt_sf": 5000}
 
+# The ratings, counts and years: numeric features that take few and whole values.
+DISCRETE_NUMBERS = (
+    "overall_qual",
+    "overall_cond",
+    *BASEMENT_BATHS,
+    "full_bath",
+    "half_bath",
+    "bedroom_abv_gr",
+    "kitchen_abv_gr",
+    "tot_rms_abv_grd",
+    "fireplaces",
+    "garage_cars",
+    "year_built",
+    "year_remod_add",
+    "garage_yr_blt",
+)
+OPTIONAL_CATEGORIES = tuple(name for name in CATEGORIES if name in OPTIONAL_PARTS)
+ABSENT = "(absent)"
+
+# The finishes of a basement area, from good living quarters to unfinished.
+BASEMENT_FINISHES = ("GLQ", "ALQ", "BLQ", "Rec", "LwQ", "Unf")
+
 
 def skew_correction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature's skew, and what either Box-Cox setting of the recipes makes of it."""
@@ -75,6 +100,17 @@ def price_boxes_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_boxes(read_train(spark, data_dir).withColumn(pair, level), [*CATEGORIES, pair])
 
 
+def price_boxes_by_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price boxes for each rating, count and year of building, which a trend line would blur."""
+    return price_boxes(read_train(spark, data_dir), DISCRETE_NUMBERS)
+
+
+def price_boxes_by_optional_part(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price boxes for garage, pool and the like, with houses that lack them as ``(absent)``."""
+    houses = read_train(spark, data_dir).fillna(ABSENT, subset=list(OPTIONAL_CATEGORIES))
+    return price_boxes(houses, OPTIONAL_CATEGORIES)
+
+
 def price_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The straight line of price on each numeric feature.
 
@@ -141,3 +177,18 @@ def neighborhood_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = number_rows(summary, [F.desc("train_houses"), "neighborhood"])
     index = F.when(F.col("train_houses") > 0, F.col("position").cast("int"))
     return numbered.withColumn("frequency_index", index).drop("position")
+
+
+def basement_area_by_finish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each neighborhood's basement area by finish, added up over a house's two recorded parts.
+
+    ``other`` holds areas of a missing or unlisted finish; a finish that no house has is null.
+    """
+    houses = read_houses(spark, data_dir).where(F.col("neighborhood").isNotNull())
+    headings = [*map(str.lower, BASEMENT_FINISHES), "other"]
+    parts = []
+    for kind, area in zip(BASEMENT_TYPES, BASEMENT_AREAS):
+        heading = F.when(F.col(kind).isin(*BASEMENT_FINISHES), F.lower(kind)).otherwise("other")
+        headed = houses.withColumn("heading", heading)
+        parts.append(pivot_sum(headed, ["neighborhood"], "heading", headings, area))
+    return add_aligned(parts, ["neighborhood"])

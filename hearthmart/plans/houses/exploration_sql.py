@@ -1,6 +1,11 @@
 """The results of the exploration jobs in DuckDB SQL."""
 
-from hearthmart.plans.houses.exploration import OPTIONAL_SIZES
+from hearthmart.plans.houses.exploration import (
+    BASEMENT_FINISHES,
+    DISCRETE_NUMBERS,
+    OPTIONAL_CATEGORIES,
+    OPTIONAL_SIZES,
+)
 from hearthmart.plans.houses.tables import CATEGORIES, NUMBERS, PRICE
 from hearthmart.plans.houses.tables_sql import (
     HOUSES,
@@ -87,6 +92,13 @@ PRICE_BOXES_BY_LEVEL_SQL = _price_boxes(f"""
     UNION ALL SELECT 'mo_sold|neighborhood', mo_sold || '|' || neighborhood, sale_price FROM sold
 """)
 
+PRICE_BOXES_BY_NUMBER_SQL = _price_boxes(f"FROM {level_cells('sold', DISCRETE_NUMBERS)}")
+
+PRICE_BOXES_BY_OPTIONAL_PART_SQL = _price_boxes(f"""
+    SELECT feature, coalesce(level, '(absent)') AS level, price
+    FROM {level_cells("sold", OPTIONAL_CATEGORIES)}
+""")
+
 PRICE_TREND_LINES_SQL = f"""
     WITH {HOUSES},
     cells AS {number_cells("sold", NUMBERS)},
@@ -152,3 +164,18 @@ NEIGHBORHOOD_SUMMARY_SQL = f"""
         FROM houses WHERE neighborhood IS NOT NULL GROUP BY neighborhood
     )
 """
+
+_AREA_PER_FINISH = ", ".join(
+    f"sum(area) FILTER (finish = '{finish}')::BIGINT AS {finish.lower()}"
+    for finish in BASEMENT_FINISHES
+)
+BASEMENT_AREA_BY_FINISH_SQL = f"""
+    WITH {HOUSES}
+    SELECT neighborhood, {_AREA_PER_FINISH},
+           sum(area) FILTER ((finish IN {BASEMENT_FINISHES}) IS NOT TRUE)::BIGINT AS other
+    FROM (
+        SELECT neighborhood, unnest([bsmt_fin_type1, bsmt_fin_type2]) AS finish,
+               unnest([coalesce(bsmt_fin_sf1, 0), coalesce(bsmt_fin_sf2, 0)]) AS area
+        FROM houses WHERE neighborhood IS NOT NULL
+    ) GROUP BY neighborhood
+"""

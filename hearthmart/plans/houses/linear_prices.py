@@ -4,6 +4,7 @@ Jobs that return ``holdout`` and ``test`` prices export the latter as CSV, and r
 scores and residuals, the RMSE of ten folds, and the sorted coefficients.
 """
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from hearthmart.models.linear import (
     Lasso,
     LeastSquares,
     MomentRegressor,
+    PartialLeastSquares,
     PenalisedRegressor,
     Ridge,
     sorted_coefficients,
@@ -42,7 +44,7 @@ from hearthmart.plans.houses.pricing import (
 )
 from hearthmart.plans.houses.tables import KEY, PRICE, SPLIT, read_houses
 from hearthmart.sources.outputs import JobOutput
-from hearthmart.sources.tables import read_table, table_of_rows
+from hearthmart.sources.tables import read_table, table_of_rows, table_of_tuples
 from hearthmart.validation.penalties import PenaltyPath, fold_rmse_rows, search_penalties
 from hearthmart.workspace import materialize
 
@@ -148,6 +150,16 @@ def price_elastic_net(
     return prices.select(SPLIT, KEY, *chosen, PREDICTED_PRICE)
 
 
+def price_partial_least_squares(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, components: int = 2
+) -> DataFrame:
+    """Prices from a few directions of the one-hot features that covary most with the price."""
+    with JobOutput(spark, "price_partial_least_squares", output_dir) as output:
+        models = _onehot_study(spark, data_dir).models(PartialLeastSquares(components), output)
+        prices = models.publish(output)
+    return prices.select(SPLIT, KEY, PREDICTED_PRICE)
+
+
 def price_four_column_baseline(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -208,6 +220,25 @@ def price_by_tier(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return prices.select(SPLIT, KEY, "tier", PREDICTED_PRICE)
 
 
+def tier_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each market tier, the best lasso, ridge and elastic net and their held-out RMSE."""
+    cells = _tier_study(spark, data_dir).cells
+    families = {"lasso": LASSO_PATHS, "ridge": RIDGE_PATHS, "elastic_net": ELASTIC_NET_PATHS}
+
+    def best_of(tier: str, family: str) -> tuple:
+        own = cells.only("tier", tier)
+        _, scores = search_penalties(spark, own, families[family], "search_fold")
+        (best,) = [row for row in scores if row["is_best"]]
+        errors = best["train_mse"] ** 0.5, best["test_mse"] ** 0.5
+        return tier, family, int(own.total().count), best["alpha"], best.get("l1_ratio"), *errors
+
+    tiers = [t for t in cells.values("tier") if len(cells.only("tier", t).values("search_fold")) > 1]
+    rows = map_together(lambda pair: best_of(*pair), itertools.product(tiers, families))
+    schema = """tier string, model string, houses bigint, alpha double, l1_ratio double,
+        train_rmse double, test_rmse double"""
+    return table_of_tuples(spark, rows, schema)
+
+
 def price_pca_ridge(
     spark: SparkSession,
     data_dir: str,

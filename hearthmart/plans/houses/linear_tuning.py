@@ -16,7 +16,7 @@ from hearthmart.models.linear import (
 )
 from hearthmart.models.moments import collect_moments
 from hearthmart.models.target import LOG, LOG1P
-from hearthmart.operators.splits import KeyOrder
+from hearthmart.operators.splits import KeyOrder, add_consecutive_fold, is_held_out
 from hearthmart.plans.houses import recipes
 from hearthmart.plans.houses.matrix import (
     HouseMatrix,
@@ -33,7 +33,8 @@ from hearthmart.workspace import materialize
 
 # The candidate penalties of each study.
 RIDGE_CURVE_ALPHAS = (0.05, 0.1, 0.3, 1, 3, 5, 10, 15, 30, 50, 75)
-NESTED_LASSO_ALPHAS = 1e-10 + 0.0005 * np.arange(20)
+LASSO_CURVE_ALPHAS = tuple(1e-10 + 0.0005 * step for step in range(20))
+WIDE_RIDGE_ALPHAS = np.logspace(0, 8, 100)
 DOLLAR_ALPHAS = np.logspace(-2, 5, 100)
 DOLLAR_ELASTIC_ALPHAS = np.logspace(-2, 4, 100)
 
@@ -48,6 +49,21 @@ def _median_ranked_matrix(spark: SparkSession, data_dir: str, folder: str | None
     return house_matrix(spark, data_dir, recipes.median_ranked_recipe(), saved)
 
 
+def _validation_curve(matrix: HouseMatrix, path: PenaltyPath) -> DataFrame:
+    training = add_consecutive_fold(matrix.training(LOG), KEY, REPORT_FOLDS)
+    cells = collect_moments(training, ["fold", "held_out"])
+    fitting, held_out = cells.within("held_out", False), cells.within("held_out", True)
+    _, holdout_mse = split_errors(path.regressor.path(fitting, path.alphas), fitting, held_out)
+    scores = score_paths(training.sparkSession, cells, [path], "fold")
+    return mark_best(scores, error="test_rmse").select(
+        "step",
+        "alpha",
+        F.col("test_rmse").alias("cv_rmse"),
+        F.lit(holdout_mse)[F.col("step")].alias("holdout_mse"),
+        "is_best",
+    )
+
+
 def ridge_validation_curve(
     spark: SparkSession,
     data_dir: str,
@@ -58,19 +74,40 @@ def ridge_validation_curve(
 
     Starts from the output of ``house_matrix_variants`` if ``features_dir`` holds it.
     """
-    training = _median_onehot_matrix(spark, data_dir, features_dir).training(LOG)
-    (fold,) = KeyOrder(training, KEY).folds(REPORT_FOLDS)
-    cells = collect_moments(training.withColumn("fold", fold), ["fold", "held_out"])
+    matrix = _median_onehot_matrix(spark, data_dir, features_dir)
+    return _validation_curve(matrix, PenaltyPath(Ridge(), alphas))
+
+
+def lasso_validation_curve(
+    spark: SparkSession,
+    data_dir: str,
+    features_dir: str | None = None,
+    alphas: Sequence[float] = LASSO_CURVE_ALPHAS,
+) -> DataFrame:
+    """Cross-validated RMSE and holdout MSE of a lasso of the log price, per penalty."""
+    matrix = _median_onehot_matrix(spark, data_dir, features_dir)
+    return _validation_curve(matrix, PenaltyPath(Lasso(), alphas))
+
+
+def ridge_holdout_curve(
+    spark: SparkSession,
+    data_dir: str,
+    features_dir: str | None = None,
+    holdout_share: float = 0.3,
+    seed: int = 0,
+) -> DataFrame:
+    """Fitting and holdout MSE of a ridge model of the dollar price, from mild to huge penalties.
+
+    It uses the spread features and a random holdout.
+    """
+    saved = read_feature_files(spark, features_dir)
+    training = house_matrix(spark, data_dir, recipes.spread_recipe(), saved).training()
+    drawn = training.withColumn("held_out", is_held_out(KEY, holdout_share, seed))
+    cells = collect_moments(drawn, ["held_out"])
     fitting, held_out = cells.within("held_out", False), cells.within("held_out", True)
-    _, holdout_mse = split_errors(Ridge().path(fitting, alphas), fitting, held_out)
-    scores = score_paths(spark, cells, [PenaltyPath(Ridge(), alphas)], "fold")
-    return mark_best(scores, error="test_rmse").select(
-        "step",
-        "alpha",
-        F.col("test_rmse").alias("cv_rmse"),
-        F.lit(holdout_mse)[F.col("step")].alias("holdout_mse"),
-        "is_best",
-    )
+    fit_mse, holdout_mse = split_errors(Ridge().path(fitting, WIDE_RIDGE_ALPHAS), fitting, held_out)
+    curve = {"alpha": WIDE_RIDGE_ALPHAS, "fit_mse": fit_mse, "holdout_mse": holdout_mse}
+    return table_of_columns(spark, {"step": np.arange(len(fit_mse), dtype=np.int32), **curve})
 
 
 def pls_component_curve(
@@ -116,7 +153,7 @@ def nested_lasso(
     outer, inner = KeyOrder(training, KEY).nested_folds(outer_folds, inner_folds)
     folds = {"outer": outer, **{f"inner_{i}": fold for i, fold in enumerate(inner)}}
     cells = collect_moments(training.withColumns(folds), list(folds))
-    path = PenaltyPath(Lasso(), NESTED_LASSO_ALPHAS)
+    path = PenaltyPath(Lasso(), LASSO_CURVE_ALPHAS)
     searches = {f"inner_{fold}": fold for fold in cells.values("outer")}
     rows = []
     for best in mark_best(score_paths(spark, cells, [path], *searches)).where("is_best").collect():
@@ -149,8 +186,7 @@ def penalty_grid_search(
         net = ElasticNet(normalize=True, l1_ratio=tenths / 10)
         paths["elastic_net", tenths] = PenaltyPath(net, DOLLAR_ELASTIC_ALPHAS)
     matrix = _median_ranked_matrix(spark, data_dir, features_dir)
-    (fold,) = KeyOrder(matrix.training(), KEY).folds(folds)
-    cells = collect_moments(matrix.training().withColumn("fold", fold), ["fold"])
+    cells = collect_moments(add_consecutive_fold(matrix.training(), KEY, folds), ["fold"])
     model, l1_tenths = (F.lit(list(labels))[F.col("path")] for labels in zip(*paths))
     scores = score_paths(spark, cells, list(paths.values()), "fold")
     scores = materialize(

@@ -3,11 +3,11 @@ from pyspark.sql import functions as F
 
 from hearthmart.features.encoders import (
     AlphabeticalEncoder,
+    FirstSeenEncoder,
+    FrequencyIndexEncoder,
     FrequencyRankEncoder,
-    LevelCodes,
     OrdinalEncoder,
 )
-from hearthmart.operators import levels
 from tests.helpers import executed_plan, one_column, rows, values
 from tests.messy_tables import AWKWARD_LEVELS
 
@@ -45,12 +45,10 @@ def test_alphabetical_codes_order_numbers_as_text(spark):
     assert found == [0, 2, 1, None]
 
 
-def test_first_seen_and_frequency_dictionaries_encode_too(spark):
-    table = one_column(spark, ["b", "a", None, "a", "c"], "string")
-    first_seen = LevelCodes.of(levels.first_seen_dictionary(table, ["x"], "id"), ["x"], -1)
-    by_size = LevelCodes.of(levels.add_frequency_index(levels.level_counts(table, ["x"])), ["x"], -1)
-    assert values(first_seen.transform(table), "x") == [0, 1, -1, 1, 2]
-    assert values(by_size.transform(table), "x") == [1, 0, -1, 0, 2]
+def test_codes_by_first_appearance_and_by_frequency(spark):
+    levels = ["b", "a", None, "a", "c"]
+    assert codes(spark, FirstSeenEncoder(["x"], key="id"), levels) == [0, 1, -1, 1, 2]
+    assert codes(spark, FrequencyIndexEncoder(["x"]), levels) == [1, 0, None, 0, 2]
 
 
 def test_few_levels_are_inlined_and_many_are_joined_and_both_decode(spark):
