@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,12 +102,13 @@ class Assemble(Stage, Transformer):
         return [feature_name(name) for name in self.columns]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        entries = ", ".join(f"coalesce(double({identifier(c)}), 0D)" for c in self.columns)
-        size = {"ml_attr": {"num_attrs": len(self.columns)}}
-        dense = array_to_vector(F.expr(f"array({entries})")).alias("_dense", metadata=size)
-        # Given a single vector, MLlib's assembler just makes it sparse where that is smaller.
-        compress = VectorAssembler(inputCols=["_dense"], outputCol="features")
-        return compress.transform(dataset.select("*", dense)).drop("_dense")
+        # MLlib takes neither nulls nor dotted names, so such columns go in as filled copies.
+        ready = {f.name for f in dataset.schema if not f.nullable and "." not in f.name}
+        copies = {c: f"_entry_{i}" for i, c in enumerate(self.columns) if c not in ready}
+        filled = [f"coalesce({identifier(c)}, 0D) AS {copy}" for c, copy in copies.items()]
+        entries = [copies.get(name, name) for name in self.columns]
+        assembler = VectorAssembler(inputCols=entries, outputCol="features")
+        return assembler.transform(dataset.selectExpr("*", *filled)).drop(*copies.values())
 
 
 @dataclass

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthmart.functions.sql_text import literal
+from hearthmart.functions.sql_text import column, literal
 
 # Numerator and denominator of the rational approximation of the normal tail in Hart, Computer
 # Approximations (1968), highest power first.
@@ -59,9 +59,12 @@ def box_cox_sql(value: str, power: float) -> str:
     return f"expm1({literal(float(power))} * log1p({value})) / {literal(float(power))}"
 
 
-def dot_product(values: Column, weights: Sequence[float]) -> Column:
-    """The weighted sum of an array column."""
-    terms = F.zip_with(values, F.expr(literal(weights)), lambda value, weight: value * weight)
+def dot_product(vector: str, weights: Sequence[float]) -> Column:
+    """The weighted sum of a vector column; of a sparse vector only the stored entries are read."""
+    parts = F.unwrap_udt(column(vector))
+    indices = F.coalesce(parts["indices"], F.expr(f"sequence(0, {len(weights) - 1})"))
+    known = F.expr(literal(weights))
+    terms = F.zip_with(parts["values"], indices, lambda value, index: value * known[index])
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 

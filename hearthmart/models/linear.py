@@ -20,7 +20,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from hearthmart.functions.numeric import dot_product
@@ -37,7 +36,7 @@ class LinearModel(Stage, Model):
     coefficients: np.ndarray
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        weighted = dot_product(vector_to_array("features"), self.coefficients)
+        weighted = dot_product("features", self.coefficients)
         return dataset.withColumn("prediction", weighted + self.intercept)
 
     def mse(self, moments: Moments) -> float:

@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from hearthmart.functions.sql_text import column
 from hearthmart.models.blocks import as_block
 
-# Maps a block's features and labels to the features, labels and row weights to be summarised.
-Reweight = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# Maps a block's features and labels to the features, labels and optional row weights to summarise.
+View = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 
 MERGE_FAN_IN = 16
-MAX_SUMMARY_BYTES = 1 << 30
+MAX_SUMMARY_BYTES = 256 * 1024 * 1024
 
 _TASKS_PER_CORE = 2
-_PARTIALS = "cell string, slot int, moments binary"
+_PARTIALS = "view long, cell string, slot long, moments binary"
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,12 @@ class Moments:
     scatter: np.ndarray
 
     @classmethod
-    def of(cls, rows: np.ndarray, weights: np.ndarray) -> "Moments":
-        """The moments of a matrix whose last column is the label."""
+    def of(
+        cls, block: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None
+    ) -> "Moments":
+        """The moments of a block of feature rows and their labels."""
+        rows = np.column_stack([block, labels])
+        weights = np.ones(len(rows)) if weights is None else weights
         count = weights.sum()
         mean = weights @ rows / count
         centred = (rows - mean) * np.sqrt(weights)[:, None]
@@ -146,61 +150,63 @@ class GroupedMoments:
         return cls([(key, Moments.from_bytes(data)) for key, data in packed])
 
 
-def _partials(cells: dict[str, Moments], slot: int) -> Iterator[pa.RecordBatch]:
-    for cell, moments in cells.items():
-        row = {"cell": [cell], "slot": pa.array([slot], pa.int32()), "moments": [moments.to_bytes()]}
-        yield pa.record_batch(row)
+def _partial(view: int, cell: str, slot: int, moments: Moments) -> pa.RecordBatch:
+    row = {"view": view, "cell": cell, "slot": slot, "moments": moments.to_bytes()}
+    return pa.RecordBatch.from_pylist([row])
 
 
-def _summarise(
-    reweight: Reweight | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    cells, slot = {}, 0
+def _summarise(views: Sequence[View], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums, slot = {}, 0
     for batch in batches:
         block, labels = as_block(batch["features"]), batch["label"].to_numpy()
-        weights = np.ones(len(labels))
-        if reweight:
-            block, labels, weights = reweight(block, labels)
-        rows, keys = np.column_stack([block, labels]), batch["cell"].dictionary_encode()
-        for index, cell in enumerate(keys.dictionary.to_pylist()):
-            members = keys.indices.to_numpy() == index
-            moments = Moments.of(rows[members], weights[members])
-            cells[cell] = cells[cell] + moments if cell in cells else moments
-            if len(cells) * moments.scatter.nbytes > MAX_SUMMARY_BYTES:
-                raise ValueError("Too many features or groups to summarise by their moments.")
-        slot = batch["slot"][0].as_py()
-    yield from _partials(cells, slot)
-
-
-def _merge(partials: pa.Table) -> pa.Table:
-    ordered = partials.sort_by("slot")
-    merged = _pooled(map(Moments.from_bytes, ordered["moments"].to_pylist()))
-    cell, slot = ordered["cell"][0].as_py(), ordered["next_slot"][0].as_py()
-    return pa.Table.from_batches(_partials({cell: merged}, slot))
-
-
-def collect_moments(
-    df: DataFrame, by: Sequence[str] = (), reweight: Reweight | None = None
-) -> GroupedMoments:
-    """Summarise ``features`` and ``label`` per combination of a few fold-like columns ``by``.
-
-    Each task reduces its rows where they lie, so a large cell is no hot key. Partial results are
-    merged in a tree, and at most ``MERGE_FAN_IN`` per cell are fetched.
+        cells, slot = batch["cell"].dictionary_encode(), batch["slot"][0].as_py()
+        for index, cell in enumerate(cells.dictionary.to_pylist()):
+            members = cells.indices.to_numpy() == index
+            rows = block[members], labels[members]
+            for number, view in enumerate(views):
+                moments, earlier = Moments.of(*view(*rows)), sums.get((number, cell))
+                sums[number, cell] = moments if earlier is None else earlier + moments
+                if len(sums) * moments.scatter.nbytes > MAX_SUMMARY_BYTES:
+                    raise ValueError("Too many features or groups to summarise by their moments.")
+    for key, moments in sums.items():
+        yield _partial(*key, slot, moments)
+
+
+def _merge(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
+    merged = _pooled(map(Moments.from_bytes, partials.sort_by("slot")["moments"].to_pylist()))
+    return pa.Table.from_batches([_partial(*(part.as_py() for part in key), merged)])
+
+
+def collect_views(
+    df: DataFrame, views: Sequence[View], by: Sequence[str] = ()
+) -> list[GroupedMoments]:
+    """The moments of each view of the rows, per combination of a few fold-like columns ``by``.
+
+    It takes one scan. Each task reduces its rows where they lie, so a large cell is no hot key.
+    Partial results are merged in a tree, and at most ``MERGE_FAN_IN`` per cell are fetched.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism * _TASKS_PER_CORE
-    cell = F.to_json(F.struct(*map(column, by)), {"ignoreNullFields": "true"})
+    key = F.to_json(F.struct(*map(column, by)), {"ignoreNullFields": "true"}) if by else F.lit("{}")
     rows = df.select(
         vector_to_array("features").alias("features"),
         F.col("label").cast("double"),
-        cell.alias("cell"),
+        key.alias("cell"),
     )
     slotted = rows.coalesce(slots).withColumn("slot", F.spark_partition_id())
-    partials = slotted.mapInArrow(partial(_summarise, reweight), _PARTIALS)
+    partials = slotted.mapInArrow(partial(_summarise, views), _PARTIALS)
     while slots > MERGE_FAN_IN:
         slots = math.ceil(slots / MERGE_FAN_IN)
         branches = partials.withColumn("next_slot", F.col("slot") % slots)
-        partials = branches.groupBy("cell", "next_slot").applyInArrow(_merge, _PARTIALS)
-    parts = defaultdict(list)
+        partials = branches.groupBy("view", "cell", "next_slot").applyInArrow(_merge, _PARTIALS)
+    parts = [defaultdict(list) for _ in views]
     for row in partials.toArrow().sort_by("slot").to_pylist():
-        parts[row["cell"]].append(Moments.from_bytes(row["moments"]))
-    return GroupedMoments([(json.loads(key), _pooled(parts[key])) for key in sorted(parts)])
+        parts[row["view"]][row["cell"]].append(Moments.from_bytes(row["moments"]))
+    return [
+        GroupedMoments([(json.loads(cell), _pooled(cells[cell])) for cell in sorted(cells)])
+        for cells in parts
+    ]
+
+
+def collect_moments(df: DataFrame, by: Sequence[str] = ()) -> GroupedMoments:
+    """:func:`collect_views` of ``features`` and ``label`` as they are."""
+    return collect_views(df, [lambda block, labels: (block, labels)], by)[0]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from hearthmart.models.blocks import map_features
 from hearthmart.models.linear import Ridge
-from hearthmart.models.moments import collect_moments
+from hearthmart.models.moments import Moments, View, collect_moments, collect_views
 from hearthmart.stage import Stage
 
 KERNELS = ("linear", "poly", "rbf")
@@ -59,10 +59,6 @@ class SupportVectorModel(Stage, Model):
         return dataset.withColumn("prediction", weighted[0] + self.intercept)
 
 
-def _equal_weights(feature_map: FeatureMap, block: np.ndarray, labels: np.ndarray):
-    return feature_map(block), labels, np.ones(len(labels))
-
-
 def _quadratic_bound(
     feature_map: FeatureMap,
     intercept: float,
@@ -71,7 +67,7 @@ def _quadratic_bound(
     smoothing: float,
     block: np.ndarray,
     labels: np.ndarray,
-):
+) -> tuple[np.ndarray, ...]:
     """The weighted squares that touch the loss from above at the current residuals.
 
     The loss is (|r - epsilon| + |r + epsilon|) / 2 up to a constant, and each absolute value is
@@ -112,12 +108,16 @@ class SupportVectorRegressor(Stage, Estimator):
             self.kernel, plain.feature_mean, np.array(scale), draws * np.sqrt(2 * self.gamma)
         )
         ridge = Ridge(alpha=1 / (2 * self.cost))
-        start = collect_moments(dataset, reweight=partial(_equal_weights, feature_map)).total()
+
+        def summarise(view: View) -> Moments:
+            return collect_views(dataset, [view])[0].total()
+
+        start = summarise(lambda block, labels: (feature_map(block), labels))
         fit = ridge.solve(start)
         for _ in range(self.max_steps):
             settings = fit.intercept, fit.coefficients, self.epsilon, _SMOOTHING * label_scale
             bound = partial(_quadratic_bound, feature_map, *settings)
-            previous, fit = fit, ridge.solve(collect_moments(dataset, reweight=bound).total())
+            previous, fit = fit, ridge.solve(summarise(bound))
             if fit.distance(previous, start) < self.tolerance * label_scale:
                 break
         return SupportVectorModel(feature_map, fit.intercept, fit.coefficients)

@@ -68,7 +68,7 @@ def out_of_fold_rank_dictionary(
 ) -> DataFrame:
     """Rank codes for each fold, learned from the other folds, and under a null fold from all.
 
-    The table is counted once; each fold's counts are the totals less its own.
+    The table is counted once per fold and level, and those counts are then combined.
     """
     held_out = F.explode(F.expr(literal([*range(folds), None])))
     elsewhere = (

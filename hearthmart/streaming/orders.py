@@ -21,8 +21,13 @@ from hearthmart.workspace import materialize, new_run_folder
 ORDER_SALTS = 16
 
 
-def _newly_returned_orders(returns: DataFrame) -> DataFrame:
-    return confirmed(returns).select("order_id").dropDuplicates()
+def _join_returned(rows: DataFrame, returns: DataFrame, spread_by: str, salts: int) -> DataFrame:
+    """The rows of returned orders, once however often an order is reported, by a salted join."""
+    orders = confirmed(returns).select("order_id").dropDuplicates()
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    joined = salted.join(orders.withColumn("salt", every_salt), ["order_id", "salt"])
+    return joined.select(rows.columns)
 
 
 def _backfill_returns(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -45,15 +50,13 @@ def keep_returned_lines(
 ) -> DataFrame:
     """Append each line to the stored table once both it and a return of its order have arrived."""
     columns = ["row_id", "order_id", "customer_id", "product_id", "ordered_on", "profit"]
-    salt = F.pmod(F.xxhash64("row_id"), F.lit(salts)).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    salted_lines = clean(lines).select(*columns, salt.alias("salt"))
-    salted_orders = _newly_returned_orders(returns).withColumn("salt", every_salt)
-    matched = salted_lines.join(salted_orders, ["order_id", "salt"])
-    return append_rows(matched.select(*columns), folder)
+    matched = _join_returned(clean(lines).select(columns), returns, "row_id", salts)
+    return append_rows(matched, folder)
 
 
-def keep_repeat_returners(returns: DataFrame, order_lines: DataFrame, folder: str) -> DataFrame:
+def keep_repeat_returners(
+    returns: DataFrame, order_lines: DataFrame, folder: str, salts: int = ORDER_SALTS
+) -> DataFrame:
     """Update the stored returns per customer, and return those with more than one returned line.
 
     ``order_lines`` is a fixed table. It is reduced once to a row per order and customer.
@@ -61,8 +64,7 @@ def keep_repeat_returners(returns: DataFrame, order_lines: DataFrame, folder: st
     buyers = order_lines.where(F.col("customer_id").isNotNull()).groupBy("order_id", "customer_id")
     returned_lines = F.sum("count")
     customers = (
-        _newly_returned_orders(returns)
-        .join(materialize(buyers.count()), "order_id")
+        _join_returned(materialize(buyers.count()), returns, "customer_id", salts)
         .groupBy("customer_id")
         .agg(
             returned_lines.alias("returned_lines"),

@@ -9,6 +9,8 @@ from hearthmart.sources.schemas import Layout
 
 BACKFILL_BATCHES = 3
 
+_SMALLEST_FILE_ROWS = 10_000
+
 
 def file_stream(
     spark: SparkSession, folder: str, layout: Layout, files_per_batch: int | None = None
@@ -29,8 +31,10 @@ def backfill_stream(
     spark = table.sparkSession
 
     def land(path: str) -> None:
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        batch_rows = math.ceil(table.count() / batches)
+        tasks = min(batch_rows // _SMALLEST_FILE_ROWS, spark.sparkContext.defaultParallelism) or 1
+        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks)).parquet(path)
 
     landed = folders.write_once(spark, folder, land)
     files = len(folders.visible_names(spark, landed))
-    return file_stream(spark, landed, layout, max(files // batches, 1))
+    return file_stream(spark, landed, layout, math.ceil(files / batches))

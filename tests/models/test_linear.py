@@ -17,10 +17,6 @@ from tests import brute_force
 from tests.helpers import executed_plan, values
 
 
-def moments_of(x, y) -> Moments:
-    return Moments.of(np.column_stack([x, y]), np.ones(len(y)))
-
-
 @pytest.mark.parametrize("fan_in", [16, 2])
 def test_moments_match_numpy_however_deep_the_merge(problem, monkeypatch, fan_in):
     monkeypatch.setattr(moments_module, "MERGE_FAN_IN", fan_in)
@@ -76,7 +72,7 @@ def test_lasso_paths_are_optimal_with_copied_columns_and_few_rows(seed, rows, fe
     x = np.column_stack([x, x[:, 0], 1 - x[:, -1], x.sum(axis=1)])
     y = rng.normal(size=rows) + x[:, 0]
     alphas = np.logspace(-9, 1, 15)
-    for alpha, weights in zip(alphas, Lasso().path(moments_of(x, y), alphas)):
+    for alpha, weights in zip(alphas, Lasso().path(Moments.of(x, y), alphas)):
         centred = x - x.mean(axis=0)
         gradient = centred.T @ (centred @ weights - y + y.mean()) / rows
         assert brute_force.l1_optimality_gap(gradient, weights, alpha) < 1e-7
@@ -84,7 +80,7 @@ def test_lasso_paths_are_optimal_with_copied_columns_and_few_rows(seed, rows, fe
 
 @pytest.mark.parametrize("regressor", [LeastSquares(), Ridge(), Lasso(), PartialLeastSquares()])
 def test_constant_features_leave_the_mean(regressor):
-    model = regressor.solve(moments_of(np.ones((3, 2)), np.array([1.0, 2, 6])))
+    model = regressor.solve(Moments.of(np.ones((3, 2)), np.array([1.0, 2, 6])))
     assert (model.intercept, model.coefficients.tolist()) == (3, [0, 0])
 
 
