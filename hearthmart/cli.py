@@ -1,9 +1,10 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: import CSV files, list the jobs, or run one."""
 
 import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from hearthmart import plans, streaming
 from hearthmart.session import build_session
+from hearthmart.sources.importing import import_csv
+from hearthmart.sources.schemas import TABLE_LAYOUTS
 
 
 def _is_job(name: str, function: Callable) -> bool:
@@ -55,25 +58,35 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder of input tables")
     run.add_argument("options", nargs="*", type=_option, help="job arguments as name=value")
     run.add_argument("--result", help="write the result here as Parquet instead of showing it")
-    run.add_argument("--master", help="the Spark master, if spark-submit has not set one")
+    load = commands.add_parser("import", help="store headed CSV files as an input table")
+    load.add_argument("table", choices=TABLE_LAYOUTS)
+    load.add_argument("files", help="a CSV file, plain or gzipped, or a folder of them")
+    load.add_argument("data_dir", help="the folder of input tables")
+    for command in (run, load):
+        command.add_argument("--master", help="the Spark master, if spark-submit has not set one")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command line."""
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("hearthmart").setLevel(logging.INFO)
     jobs = find_jobs()
     parser = _parser(list(jobs))
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
         for name, job in jobs.items():
             print(f"{name:33}{inspect.getdoc(job).splitlines()[0]}")
-        return
-    job, options = jobs[arguments.job], dict(arguments.options)
-    accepted = list(inspect.signature(job).parameters)[2:]
-    if not options.keys() <= set(accepted):
-        parser.error(f"{arguments.job} takes {', '.join(accepted) or 'no options'}")
-    result = job(build_session(arguments.master), arguments.data_dir, **options)
-    if arguments.result:
-        result.write.parquet(arguments.result)
+    elif arguments.command == "import":
+        spark = build_session(arguments.master)
+        import_csv(spark, arguments.table, arguments.files, arguments.data_dir).show()
     else:
-        result.show(truncate=40)
+        job, options = jobs[arguments.job], dict(arguments.options)
+        accepted = list(inspect.signature(job).parameters)[2:]
+        if not options.keys() <= set(accepted):
+            parser.error(f"{arguments.job} takes {', '.join(accepted) or 'no options'}")
+        result = job(build_session(arguments.master), arguments.data_dir, **options)
+        if arguments.result:
+            result.write.parquet(arguments.result)
+        else:
+            result.show(truncate=40)

@@ -52,7 +52,7 @@ class LevelTable:
 
     def rows(self) -> DataFrame:
         """All entries as ``feature``, ``level`` and ``value``."""
-        entries = [(name, *entry) for name, found in self.inlined.items() for entry in found.items()]
+        entries = [(name, *pair) for name, found in self.inlined.items() for pair in found.items()]
         schema = f"feature string, level string, value {self.value_type}"
         inlined = table_of_tuples(SparkSession.active(), entries, schema)
         return inlined if self.joined is None else inlined.unionByName(self.joined)

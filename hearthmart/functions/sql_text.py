@@ -4,6 +4,7 @@ Stages that touch hundreds of columns describe them as SQL, because building tha
 objects one call at a time takes longer than running them.
 """
 
+import math
 import re
 from collections.abc import Mapping
 from numbers import Integral, Real
@@ -35,7 +36,7 @@ def literal(value: Any) -> str:
     if isinstance(value, Integral):
         return str(value)
     if isinstance(value, Real):
-        return f"{float(value)!r}D"
+        return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
     if isinstance(value, Mapping):
         return "map(" + ", ".join(f"{literal(k)}, {literal(v)}" for k, v in value.items()) + ")"
     return "array(" + ", ".join(literal(item) for item in value) + ")"

@@ -83,11 +83,9 @@ def independent_lines(
     usable = (F.col("rows") > 2) & (F.col("sxx") > 0) & (variance >= _SMALLEST_VARIANCE)
     noise = F.col("noise")
     evidence = _Evidence(prior_sd**2 / noise, prior_sd**2 / noise)
-    return (
-        _group_moments(df, x, y, group)
-        .withColumn("noise", F.when(usable, variance))
-        .select(group, "rows", *evidence.posterior(0.0, 0.0, noise), F.sqrt(noise).alias("noise_sd"))
-    )
+    estimates = [*evidence.posterior(0.0, 0.0, noise), F.sqrt(noise).alias("noise_sd")]
+    groups = _group_moments(df, x, y, group).withColumn("noise", F.when(usable, variance))
+    return groups.select(group, "rows", *estimates)
 
 
 @dataclass(frozen=True)

@@ -127,14 +127,14 @@ class PenalisedRegressor(MomentRegressor):
     def path(self, moments: Moments, alphas: Sequence[float]) -> np.ndarray:
         """One row of coefficients per alpha; each solution starts from the next stronger one."""
         problem = _UnitProblem(moments)
-        l1, l2 = self._penalty_mix(moments.count)
+        l1_weight, l2_weight = self._penalty_mix(moments.count)
         unit = np.ones_like(problem.lengths) if self.normalize else 1 / problem.lengths
         solutions = np.zeros((len(alphas), len(unit)))
-        solution = solutions[0]
+        latest = np.zeros_like(unit)
         for step in np.argsort(alphas)[::-1]:
-            penalties = alphas[step] * l1 * unit, alphas[step] * l2 * unit**2
-            solution = solvers.penalised_solution(problem.gram, problem.target, *penalties, solution)
-            solutions[step] = solution
+            l1, l2 = alphas[step] * l1_weight * unit, alphas[step] * l2_weight * unit**2
+            latest = solvers.penalised_solution(problem.gram, problem.target, l1, l2, latest)
+            solutions[step] = latest
         return problem.coefficients(solutions)
 
     def _coefficients(self, moments: Moments) -> np.ndarray:

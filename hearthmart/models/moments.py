@@ -155,7 +155,9 @@ def _partial(view: int, cell: str, slot: int, moments: Moments) -> pa.RecordBatc
     return pa.RecordBatch.from_pylist([row])
 
 
-def _summarise(views: Sequence[View], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summarise(
+    views: Sequence[View], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     sums, slot = {}, 0
     for batch in batches:
         block, labels = as_block(batch["features"]), batch["label"].to_numpy()

@@ -25,9 +25,11 @@ def penalised_solution(
     gradient outweighs their penalty. It ends at the exact optimum, and from the solution of a
     neighbouring penalty it needs only a few steps.
     """
-    hessian = gram + np.diag(np.maximum(l2, _TIE_BREAKING_RIDGE) if l1.any() else l2)
+    if not l1.any() and not l2.any():
+        return least_norm_solution(gram, target)
     if not l1.any():
-        return np.linalg.solve(hessian, target) if l2.all() else least_norm_solution(gram, target)
+        return np.linalg.solve(gram + np.diag(l2), target)
+    hessian = gram + np.diag(np.maximum(l2, _TIE_BREAKING_RIDGE))
     slack = _RANK_TOLERANCE * np.abs(target).max(initial=0)
     weights, signs = start.copy(), np.sign(start)
     for _ in range(_MAX_STEPS_PER_FEATURE * (len(target) + 1)):

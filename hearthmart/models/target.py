@@ -12,7 +12,7 @@ from hearthmart.stage import Stage
 
 @dataclass(frozen=True)
 class LabelScale:
-    """A transform and its inverse, as SQL with ``{}`` for the value, so that models can be saved."""
+    """A transform and its inverse, as SQL with ``{}`` for the value, so that it can be saved."""
 
     forward: str
     inverse: str

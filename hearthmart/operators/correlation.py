@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthmart.functions.numeric import varies
 from hearthmart.functions.sql_text import column, identifier, literal
-from hearthmart.operators.reshape import melt
+from hearthmart.operators.reshape import melt, with_blank_row
 
 _PAIR_SUMS = ["rows", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab"]
 _PAIR_LOWS = ["low_a", "low_b"]
@@ -84,7 +84,8 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     differences = [f"double({identifier(name)}) - {literal(means.get(name))}" for name in columns]
     shifted = df.selectExpr(*[f"{difference} AS c{i}" for i, difference in enumerate(differences)])
     pairs = (
-        shifted.mapInArrow(_pair_statistics, ", ".join(f"{name} double" for name in _PAIR_FIELDS))
+        with_blank_row(shifted)
+        .mapInArrow(_pair_statistics, ", ".join(f"{name} double" for name in _PAIR_FIELDS))
         .groupBy("a", "b")
         .agg(
             *[F.sum(name).alias(name) for name in _PAIR_SUMS],

@@ -29,9 +29,10 @@ _KOLMOGOROV_CERTAIN_BELOW = 0.1
 
 
 def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
-    """Equal-width bins of each listed column on the scales ``raw`` and ``log``, empty bins included.
+    """Equal-width bins of each listed column on the scales ``raw`` and ``log``.
 
-    The log scale reads 0 as 1 and leaves negative values out. The last bin includes its upper edge.
+    Empty bins are listed too, and the last bin includes its upper edge. The log scale reads 0 as 1
+    and leaves negative values out.
     """
     scales = {"raw": "value", "log": "ln(if(value = 0, 1, value))"}
     melted = melt(df, list(bins))
@@ -78,7 +79,7 @@ def box_summary(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
 def mean_with_interval(
     df: DataFrame, value: str, groups: Sequence[str], z: float = 1.96
 ) -> DataFrame:
-    """Per group: ``value_count``, ``mean`` and the normal interval from ``ci_low`` to ``ci_high``."""
+    """Per group: ``value_count``, ``mean`` and its normal interval, ``ci_low`` to ``ci_high``."""
     values = column(value).cast("double")
     margin = z * F.try_divide(F.stddev_samp(values), F.sqrt(F.count(values)))
     return df.groupBy(*groups).agg(

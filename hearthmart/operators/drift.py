@@ -11,8 +11,9 @@ from hearthmart.functions.sql_text import identifier, literal
 from hearthmart.operators.joins import lookup
 from hearthmart.operators.levels import level_sql, melt_levels
 from hearthmart.operators.profile import null_counts
-from hearthmart.operators.reshape import melt, stack_cells
+from hearthmart.operators.reshape import melt, stack_cells, stack_tables
 from hearthmart.parallel import map_together
+from hearthmart.sources.tables import table_of_columns
 from hearthmart.workspace import materialize
 
 
@@ -35,7 +36,7 @@ def null_columns(columns: Sequence[str]) -> Column:
 
 
 def flag_gaps(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``gap_columns``, those of ``columns`` that a row lacks, and whether it is ``affected``."""
+    """Add ``gap_columns``, those of ``columns`` that a row lacks, and the flag ``affected``."""
     listed = df.withColumn("gap_columns", null_columns(columns))
     return listed.withColumn("affected", F.size("gap_columns") > 0)
 
@@ -101,13 +102,14 @@ class Coverage:
             "feature", F.col("level").isNull().alias("is_null"), "covered", "count"
         )
         is_null, is_new = F.col("is_null"), ~F.coalesce("covered", F.lit(False))
+        features = {"feature": [*self.numbers, *self.categories]}
         return (
-            numbers.unionByName(levels)
+            stack_tables([numbers, levels, table_of_columns(arrivals.sparkSession, features)])
             .groupBy("feature")
             .agg(
-                F.sum("count").alias("arrived"),
+                sum_or_zero("count").alias("arrived"),
                 sum_or_zero(F.when(is_null, F.col("count"))).alias("null_count"),
                 sum_or_zero(F.when(is_new & ~is_null, F.col("count"))).alias("outside_count"),
-                F.bool_or(is_new & is_null).alias("new_gap"),
+                (F.count_if(is_new & is_null) > 0).alias("new_gap"),
             )
         )

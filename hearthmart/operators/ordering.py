@@ -10,13 +10,17 @@ from hearthmart.workspace import materialize
 
 Order = Sequence[Column | str]
 
-_WEIGHT = "_weight"
-_SLICE = "_slice"
+_WEIGHT, _SLICE, _BEFORE, _TOTAL = "_weight", "_slice", "_before", "_total"
 _EARLIER = (Window.unboundedPreceding, -1)
 
 
 def running_total(
-    df: DataFrame, order_by: Order, weight: Column, groups: Sequence[str] = ()
+    df: DataFrame,
+    order_by: Order,
+    weight: Column,
+    groups: Sequence[str] = (),
+    before: str = "before",
+    total: str = "total",
 ) -> DataFrame:
     """Add ``before``, the summed weight of a group's earlier rows, and ``total``, that of all.
 
@@ -31,7 +35,7 @@ def running_total(
         summed = _sum_across_slices(slices, order_by, groups)
     else:
         summed = _sum_only_slice(slices, order_by, groups)
-    return summed.drop(_WEIGHT, _SLICE)
+    return summed.drop(_WEIGHT, _SLICE).withColumnsRenamed({_BEFORE: before, _TOTAL: total})
 
 
 def _sum_across_slices(slices: DataFrame, order_by: Order, groups: Sequence[str]) -> DataFrame:
@@ -41,15 +45,15 @@ def _sum_across_slices(slices: DataFrame, order_by: Order, groups: Sequence[str]
     openings = (
         slices.groupBy(*groups, _SLICE)
         .agg(F.sum(_WEIGHT).alias(_WEIGHT))
-        .withColumns({_WEIGHT: F.coalesce(offset, F.lit(0)), "total": F.sum(_WEIGHT).over(group)})
+        .withColumns({_TOTAL: F.sum(_WEIGHT).over(group), _WEIGHT: F.coalesce(offset, F.lit(0))})
     )
-    opening_first = F.col("total").isNull()
+    opening_first = F.col(_TOTAL).isNull()
     earlier = (
         Window.partitionBy(*groups, _SLICE).orderBy(opening_first, *order_by).rowsBetween(*_EARLIER)
     )
-    sums = {"before": F.sum(_WEIGHT).over(earlier), "total": F.max("total").over(earlier)}
+    sums = {_BEFORE: F.sum(_WEIGHT).over(earlier), _TOTAL: F.max(_TOTAL).over(earlier)}
     opened = slices.unionByName(openings, allowMissingColumns=True)
-    return opened.withColumns(sums).where(F.col("before").isNotNull())
+    return opened.withColumns(sums).where(F.col(_BEFORE).isNotNull())
 
 
 def _sum_only_slice(rows: DataFrame, order_by: Order, groups: Sequence[str]) -> DataFrame:
@@ -57,7 +61,7 @@ def _sum_only_slice(rows: DataFrame, order_by: Order, groups: Sequence[str]) ->
     group = Window.partitionBy(*groups, _SLICE)
     before = F.sum(_WEIGHT).over(group.orderBy(*order_by).rowsBetween(*_EARLIER))
     return rows.coalesce(1).withColumns(
-        {"total": F.sum(_WEIGHT).over(group), "before": F.coalesce(before, F.lit(0))}
+        {_TOTAL: F.sum(_WEIGHT).over(group), _BEFORE: F.coalesce(before, F.lit(0))}
     )
 
 
@@ -70,9 +74,8 @@ def number_rows(
     size: str | None = None,
 ) -> DataFrame:
     """Number each group's rows consecutively from ``start``; ``size`` names a row count column."""
-    counted = running_total(df, order_by, F.lit(1), groups)
-    numbered = counted.withColumn(name, F.col("before") + start).drop("before")
-    return numbered.withColumnRenamed("total", size) if size else numbered.drop("total")
+    counted = running_total(df, order_by, F.lit(1), groups, before=name, total=size or _TOTAL)
+    return counted.withColumn(name, F.col(name) + start).drop(_TOTAL)
 
 
 def add_place(df: DataFrame, order_by: Order, groups: Sequence[str] = ()) -> DataFrame:

@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmart.functions.numeric import box_cox_sql, sum_or_zero, varies
+from hearthmart.functions.numeric import box_cox_sql, varies
 from hearthmart.functions.sql_text import identifier
 from hearthmart.operators.joins import lookup
 from hearthmart.operators.levels import melt_levels
 from hearthmart.operators.quantiles import QUARTILES, quantiles
-from hearthmart.operators.reshape import melt, number_columns, stack_cells
+from hearthmart.operators.reshape import melt, number_columns, stack_cells, with_blank_row
 
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -20,8 +20,8 @@ def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return gaps.groupBy("feature").agg(F.count_if("is_null").alias("null_count"))
 
 
-def profile_columns(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Size, gaps, distinct values, mode and range of each column, optionally per group.
+def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Size, gaps, distinct values, mode and range of each column.
 
     The mode is ``mode_number`` for numeric columns and ``mode_text`` for the others; the smallest
     value wins a tie.
@@ -31,13 +31,14 @@ def profile_columns(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
         "text": [f"string({'NULL' if c in numbers else identifier(c)})" for c in columns],
         "number": [f"double({identifier(c) if c in numbers else 'NULL'})" for c in columns],
     }
-    melted = stack_cells(df, {"feature": columns}, cells, by)
+    melted = stack_cells(with_blank_row(df), {"feature": columns}, cells)
     counts = melted.groupBy(melted.columns).count()
     present = F.col("text").isNotNull() | F.col("number").isNotNull()
     mode = F.min(F.when(present, F.struct(-F.col("count"), "text", "number")))
-    return counts.groupBy(*by, "feature").agg(
-        F.sum("count").alias("row_count"),
-        sum_or_zero(F.when(~present, F.col("count"))).alias("null_count"),
+    blank_rows = 1
+    return counts.groupBy("feature").agg(
+        (F.sum("count") - blank_rows).alias("row_count"),
+        (F.sum(F.when(~present, F.col("count"))) - blank_rows).alias("null_count"),
         F.count_if(present).alias("distinct_count"),
         mode["text"].alias("mode_text"),
         mode["number"].alias("mode_number"),
@@ -48,7 +49,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each ``feature``."""
-    cells = melt(df, columns)
+    cells = melt(with_blank_row(df), columns)
     moments = cells.groupBy("feature").agg(
         F.count("value").alias("value_count"),
         F.avg("value").alias("mean"),
@@ -73,7 +74,7 @@ def skew_profile(
     """Each feature's skew before and after Box-Cox, for named (threshold, power) settings."""
     powers = [power for _, power in settings.values()]
     measured = (
-        melt(df, columns)
+        melt(with_blank_row(df), columns)
         .groupBy("feature")
         .agg(
             F.count("value").alias("value_count"),
@@ -103,7 +104,7 @@ def estimate_levels(df: DataFrame, columns: Sequence[str], error: float = 0.01)
     ``error`` is the sketch's relative standard deviation.
     """
     return (
-        melt_levels(df, columns)
+        melt_levels(with_blank_row(df), columns)
         .groupBy("feature")
         .agg(
             F.count("level").alias("value_count"),

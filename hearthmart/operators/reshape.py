@@ -38,6 +38,11 @@ def stack_tagged(tables: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
     return stack_tables(df.select(F.lit(name).alias(tag), "*") for name, df in tables.items())
 
 
+def with_blank_row(df: DataFrame) -> DataFrame:
+    """Add a row of nulls, so that aggregates which skip nulls also report on an empty table."""
+    return df.unionByName(df.sparkSession.sql("SELECT 1").select(), allowMissingColumns=True)
+
+
 def stack_cells(
     df: DataFrame,
     labels: Mapping[str, Iterable[Any]],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthmart.functions.randomness import shuffle_key, shuffle_key_sql, uniform_draw
 from hearthmart.functions.sql_text import identifier, literal
 from hearthmart.operators.joins import lookup
-from hearthmart.operators.ordering import number_rows
+from hearthmart.operators.ordering import Order, number_rows
 from hearthmart.parallel import together
 
 
@@ -35,12 +35,9 @@ def fold_of_position(position: Column, rows: Column, folds: Column | int) -> Col
     return F.when(in_larger_run, quotient(position, size + 1)).otherwise(in_smaller_run).cast("int")
 
 
-def key_positions(
-    df: DataFrame, key: str, strata: Sequence[str] = (), seed: int | None = None
-) -> DataFrame:
-    """Add ``position`` and ``rows`` per stratum, in key order or, with a seed, in random order."""
-    order = [key] if seed is None else [shuffle_key(key, seed), key]
-    return number_rows(df, order, strata, size="rows")
+def key_order(key: str, seed: int | None = None) -> Order:
+    """The order of a unique key or, with a seed, a random order of it."""
+    return [key] if seed is None else [shuffle_key(key, seed), key]
 
 
 def assign_folds(
@@ -55,8 +52,9 @@ def assign_folds(
 
     Folds are consecutive runs of the unique ``key`` or, with a seed, of a random order.
     """
-    fold = fold_of_position(F.col("position"), F.col("rows"), folds)
-    return key_positions(df, key, strata, seed).withColumn(name, fold).drop("position", "rows")
+    numbered = number_rows(df, key_order(key, seed), strata, name, size="_rows")
+    fold = fold_of_position(F.col(name), F.col("_rows"), folds)
+    return numbered.withColumn(name, fold).drop("_rows")
 
 
 class KeyOrder:
@@ -70,7 +68,7 @@ class KeyOrder:
         self._key, self._seed = key, seed
         self._key_type = df.schema[key].dataType.simpleString()
         self._rows, self._positions = together(
-            df.count, lambda: key_positions(df.select(key), key, seed=seed)
+            df.count, lambda: number_rows(df.select(key), key_order(key, seed))
         )
 
     def folds(self, *fold_counts: int) -> list[Column]:
@@ -90,9 +88,10 @@ class KeyOrder:
 
     def _runs(self, cuts: Sequence[Sequence[int]]) -> list[Column]:
         wanted = sorted({position for positions in cuts for position in positions})
+        keys = self._positions.select("position", F.col(self._key).cast("string"))
         reached = {
-            row.position: self._reaches(f"CAST({literal(row[self._key])} AS {self._key_type})")
-            for row in self._positions.where(F.col("position").isin(wanted)).collect()
+            position: self._reaches(f"CAST({literal(text)} AS {self._key_type})")
+            for position, text in keys.where(F.col("position").isin(wanted)).collect()
         }
         return [F.expr(" + ".join(reached.get(p, "0") for p in cut) or "0") for cut in cuts]
 

@@ -20,8 +20,7 @@ from hearthmart.plans.houses.tables import (
     SPLIT,
     on_all_cores,
     read_houses,
-    read_test,
-    read_train,
+    read_splits,
 )
 from hearthmart.sources.archive import load_files
 from hearthmart.sources.outputs import JobOutput, table_path
@@ -49,10 +48,11 @@ def load_house_files(
 
 def house_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind, gaps, distinct values, mode and range of every feature in either table."""
-    profile = profile_columns(on_all_cores(read_houses(spark, data_dir)), FEATURES, [SPLIT])
+    tables = read_splits(spark, data_dir)
+    profiles = {name: profile_columns(on_all_cores(df), FEATURES) for name, df in tables.items()}
     is_number = F.col("feature").isin(*NUMBERS)
     most_gaps_first = Window.partitionBy(SPLIT).orderBy(F.desc("null_count"), "feature")
-    return profile.select(
+    return stack_tagged(profiles, SPLIT).select(
         SPLIT,
         "feature",
         F.when(is_number, "numeric").otherwise("category").alias("kind"),
@@ -82,8 +82,7 @@ def report_new_gaps(output: JobOutput, data_dir: str) -> None:
     """Write the table ``new_gaps``: the test houses whose gaps no model was trained on."""
 
     def write() -> None:
-        train, test = read_train(output.spark, data_dir), read_test(output.spark, data_dir)
-        affected = flag_new_gaps(train, test).where("affected")
+        affected = flag_new_gaps(**read_splits(output.spark, data_dir)).where("affected")
         affected.select(KEY, "gap_columns").write.parquet(table_path(output.folder, "new_gaps"))
 
     output.start(write)
@@ -94,7 +93,7 @@ def null_drift_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes the ``affected`` and the ``clean`` houses as tables, and reports the drift columns.
     """
-    flagged = flag_new_gaps(read_train(spark, data_dir), read_test(spark, data_dir))
+    flagged = flag_new_gaps(**read_splits(spark, data_dir))
     gaps = flagged.select(F.explode("gap_columns").alias("feature"))
     with JobOutput(spark, "null_drift_rows", output_dir) as output:
         output.report("drift_columns", gaps.groupBy("feature").agg(F.count("*").alias("houses")))
@@ -159,7 +158,7 @@ def preview_and_sample_houses(
         kinds = stack_tagged({"head": head, "sample": sample}, "kind")
         return kinds.select("kind", "place", *shown)
 
-    tables = {"train": read_train(spark, data_dir), "test": read_test(spark, data_dir)}
+    tables = read_splits(spark, data_dir)
     return stack_tagged({name: extracts(df.select(shown)) for name, df in tables.items()}, SPLIT)
 
 

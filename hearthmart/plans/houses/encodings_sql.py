@@ -31,12 +31,13 @@ FOLD_SAFE_RANK_CODES_SQL = f"""
 FIRST_SEEN_CODES_SQL = f"""
     WITH {HOUSES},
     cells AS (
-        SELECT *, min(house_id) OVER (PARTITION BY feature, if(level = '-0.0', '0.0', level)) AS debut
+        SELECT *,
+               min(house_id) OVER (PARTITION BY feature, if(level = '-0.0', '0.0', level)) AS debut
         FROM {level_cells("sold", [*FEATURES, PRICE])}
     )
     SELECT house_id, feature,
-           if(level IS NULL, 0, dense_rank() OVER (PARTITION BY feature ORDER BY level IS NULL, debut)
-           )::INT - 1 AS code
+           if(level IS NULL, 0, dense_rank() OVER (
+               PARTITION BY feature ORDER BY level IS NULL, debut))::INT - 1 AS code
     FROM cells
 """
 

@@ -13,7 +13,14 @@ from hearthmart.operators.levels import melt_levels
 from hearthmart.operators.ordering import add_place, number_rows
 from hearthmart.operators.profile import skew_profile
 from hearthmart.operators.quantiles import MEDIAN, QUARTILES, quantiles
-from hearthmart.operators.reshape import add_aligned, melt, pivot_sum, stack_cells, with_overall
+from hearthmart.operators.reshape import (
+    add_aligned,
+    melt,
+    pivot_sum,
+    stack_cells,
+    with_blank_row,
+    with_overall,
+)
 from hearthmart.plans.houses.recipes import OPTIONAL_PARTS, SKEW_SETTINGS
 from hearthmart.plans.houses.tables import (
     BASEMENT_AREAS,
@@ -124,7 +131,7 @@ def price_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature": [*NUMBERS, *OPTIONAL_SIZES],
         "scope": ["all"] * len(NUMBERS) + ["in_range"] * len(OPTIONAL_SIZES),
     }
-    houses = on_all_cores(read_train(spark, data_dir))
+    houses = with_blank_row(on_all_cores(read_train(spark, data_dir)))
     points = stack_cells(houses, labels, {"value": [*NUMBERS, *in_range]}, [PRICE])
     lines = trend_lines(points, "value", PRICE, ["feature", "scope"])
     return lines.withColumnRenamed("rows", "houses")

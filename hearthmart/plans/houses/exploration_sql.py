@@ -74,7 +74,8 @@ FEATURE_HISTOGRAMS_SQL = f"""
     ),
     axes AS (
         SELECT feature, scale, if(feature = 'sale_price', 50, 10) AS bins,
-               min(x) - if(min(x) = max(x), 0.5, 0) AS lo, max(x) + if(min(x) = max(x), 0.5, 0) AS hi
+               min(x) - if(min(x) = max(x), 0.5, 0) AS lo,
+               max(x) + if(min(x) = max(x), 0.5, 0) AS hi
         FROM points GROUP BY feature, scale
     ),
     filled AS (
@@ -84,7 +85,8 @@ FEATURE_HISTOGRAMS_SQL = f"""
     )
     SELECT feature, scale, bin::INT AS bin, lo + bin * (hi - lo) / bins AS lower_edge,
            lo + (bin + 1) * (hi - lo) / bins AS upper_edge, coalesce(n, 0) AS houses
-    FROM (SELECT *, unnest(range(bins)) AS bin FROM axes) LEFT JOIN filled USING (feature, scale, bin)
+    FROM (SELECT *, unnest(range(bins)) AS bin FROM axes)
+    LEFT JOIN filled USING (feature, scale, bin)
 """
 
 PRICE_BOXES_BY_LEVEL_SQL = _price_boxes(f"""

@@ -4,8 +4,6 @@ Where the recipes add a column per level, these queries work on cells, rows of `
 ``house_id``, ``feature`` and ``value``, so they share none of the recipes' logic.
 """
 
-from collections.abc import Sequence
-
 from hearthmart.plans.houses.recipes import (
     LABEL_CODED,
     MERGED_NUMBERS,
@@ -81,7 +79,8 @@ def _ranks(levels: str, order: str) -> str:
 def _indicators(levels: str, drop_first_by: str | None = None) -> str:
     wanted = "true"
     if drop_first_by:
-        wanted = f"level IS NULL OR {drop_first_by} > min({drop_first_by}) OVER (PARTITION BY feature)"
+        first = f"min({drop_first_by}) OVER (PARTITION BY feature)"
+        wanted = f"level IS NULL OR {drop_first_by} > {first}"
     return f"""(
         SELECT split, house_id, feature || '=' || coalesce(level, '<null>') AS feature,
                1::DOUBLE AS value
@@ -103,7 +102,9 @@ def _unskewed(cells: str, threshold: float, power: float) -> str:
             SELECT feature, unnest(range((SELECT count(*) FROM houses) - n)) * 0
             FROM (SELECT feature, count(*) AS n FROM numbers GROUP BY feature)
         ),
-        skews AS (SELECT feature, {population_skewness("value")} AS skew FROM padded GROUP BY feature)
+        skews AS (
+            SELECT feature, {population_skewness("value")} AS skew FROM padded GROUP BY feature
+        )
         SELECT split, house_id, feature,
                if(abs(skew) > {threshold}, {box_cox("value", power)}, value) AS value
         FROM numbers JOIN skews USING (feature))"""

@@ -223,16 +223,17 @@ def price_by_tier(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def tier_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each market tier, the best lasso, ridge and elastic net and their held-out RMSE."""
     cells = _tier_study(spark, data_dir).cells
+    by_tier = {tier: cells.only("tier", tier) for tier in cells.values("tier")}
     families = {"lasso": LASSO_PATHS, "ridge": RIDGE_PATHS, "elastic_net": ELASTIC_NET_PATHS}
 
     def best_of(tier: str, family: str) -> tuple:
-        own = cells.only("tier", tier)
+        own = by_tier[tier]
         _, scores = search_penalties(spark, own, families[family], "search_fold")
         (best,) = [row for row in scores if row["is_best"]]
         errors = best["train_mse"] ** 0.5, best["test_mse"] ** 0.5
         return tier, family, int(own.total().count), best["alpha"], best.get("l1_ratio"), *errors
 
-    tiers = [t for t in cells.values("tier") if len(cells.only("tier", t).values("search_fold")) > 1]
+    tiers = [tier for tier, own in by_tier.items() if len(own.values("search_fold")) > 1]
     rows = map_together(lambda pair: best_of(*pair), itertools.product(tiers, families))
     schema = """tier string, model string, houses bigint, alpha double, l1_ratio double,
         train_rmse double, test_rmse double"""

@@ -52,14 +52,17 @@ def _median_ranked_matrix(spark: SparkSession, data_dir: str, folder: str | None
 def _validation_curve(matrix: HouseMatrix, path: PenaltyPath) -> DataFrame:
     training = add_consecutive_fold(matrix.training(LOG), KEY, REPORT_FOLDS)
     cells = collect_moments(training, ["fold", "held_out"])
-    fitting, held_out = cells.within("held_out", False), cells.within("held_out", True)
-    _, holdout_mse = split_errors(path.regressor.path(fitting, path.alphas), fitting, held_out)
+    holdout_mse = F.lit(None).cast("double")
+    if cells.values("held_out") == [False, True]:
+        fitting, held_out = cells.within("held_out", False), cells.within("held_out", True)
+        _, errors = split_errors(path.regressor.path(fitting, path.alphas), fitting, held_out)
+        holdout_mse = F.lit(errors)[F.col("step")]
     scores = score_paths(training.sparkSession, cells, [path], "fold")
     return mark_best(scores, error="test_rmse").select(
         "step",
         "alpha",
         F.col("test_rmse").alias("cv_rmse"),
-        F.lit(holdout_mse)[F.col("step")].alias("holdout_mse"),
+        holdout_mse.alias("holdout_mse"),
         "is_best",
     )
 

@@ -63,7 +63,8 @@ class HouseMatrix:
         fitted, prepared = fit_transform(recipe, on_all_cores(houses))
         features = feature_columns(prepared)
         assemble = Assemble(columns or features)
-        rows = assemble.transform(prepared).select(*without(prepared.columns, *features), "features")
+        carried = without(prepared.columns, *features)
+        rows = assemble.transform(prepared).select(*carried, "features")
         if repeatable:
             rows = repeatable_layout(rows, KEY, only_split(houses, "train").count())
         return cls(materialize(rows), assemble.names, PipelineModel([*fitted.stages, assemble]))

@@ -1,4 +1,4 @@
-"""The independent neighborhood lines in DuckDB SQL, by inverting each posterior precision matrix."""
+"""The independent neighborhood lines in DuckDB SQL, by inverting each precision matrix."""
 
 NEIGHBORHOOD_REGRESSIONS_SQL = """
     WITH sums AS (
@@ -12,7 +12,8 @@ NEIGHBORHOOD_REGRESSIONS_SQL = """
     ),
     precisions AS (
         SELECT *, if(spread >= 1e-9, spread, NULL) AS noise,
-               n / noise + 1 AS aa, sx / noise AS ab, sxx / noise + 1 AS bb, aa * bb - ab * ab AS det
+               n / noise + 1 AS aa, sx / noise AS ab, sxx / noise + 1 AS bb,
+               aa * bb - ab * ab AS det
         FROM sums
     )
     SELECT neighborhood, n AS houses,

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmart.operators.splits import fold_of_position, is_held_out, key_positions
+from hearthmart.operators.ordering import number_rows
+from hearthmart.operators.splits import fold_of_position, is_held_out, key_order
 from hearthmart.plans.houses.tables import KEY, SPLIT, read_train
 
 
@@ -24,12 +25,13 @@ def kfold_assign(
     spark: SparkSession, data_dir: str, fold_counts: Sequence[int] = (3, 5, 10), seed: int = 0
 ) -> DataFrame:
     """For each number of folds, a house's fold in key order and in a seeded random order."""
-    in_order = key_positions(read_train(spark, data_dir).select(KEY), KEY)
-    shuffled = key_positions(in_order.select(KEY, F.col("position").alias("rank")), KEY, seed=seed)
+    keys = read_train(spark, data_dir).select(KEY)
+    numbered = number_rows(keys, key_order(KEY), size="rows")
+    shuffled = number_rows(numbered, key_order(KEY, seed), name="shuffled_position")
     rows, folds = F.col("rows"), F.col("folds")
     return shuffled.withColumn("folds", F.explode(F.lit(list(fold_counts)))).select(
         "folds",
         KEY,
-        fold_of_position(F.col("rank"), rows, folds).alias("fold"),
-        fold_of_position(F.col("position"), rows, folds).alias("shuffled_fold"),
+        fold_of_position(F.col("position"), rows, folds).alias("fold"),
+        fold_of_position(F.col("shuffled_position"), rows, folds).alias("shuffled_fold"),
     )

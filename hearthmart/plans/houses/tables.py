@@ -64,10 +64,14 @@ def read_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "house_test")
 
 
+def read_splits(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Both tables, under the names ``train`` and ``test``."""
+    return {"train": read_train(spark, data_dir), "test": read_test(spark, data_dir)}
+
+
 def read_houses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tables stacked, with ``split`` saying ``train`` or ``test``."""
-    tables = {"train": read_train(spark, data_dir), "test": read_test(spark, data_dir)}
-    return stack_tagged(tables, SPLIT)
+    return stack_tagged(read_splits(spark, data_dir), SPLIT)
 
 
 def on_all_cores(houses: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from hearthmart.operators.joins import keep_matching, lookup
 from hearthmart.operators.levels import level_counts
 from hearthmart.operators.metrics import confusion_matrix, roc_auc
 from hearthmart.operators.ordering import add_place
-from hearthmart.operators.reshape import melt, stack_cells, stack_tables
+from hearthmart.operators.reshape import melt, stack_cells, stack_tables, with_blank_row
 from hearthmart.plans.retail.lines import (
     add_product_returns,
     clean,
@@ -135,5 +135,5 @@ def return_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     The lead of ``product_returns`` over ``prior_returns`` is the label leaking into the former.
     """
     lines = add_product_returns(read_labelled_lines(spark, data_dir))
-    scores = melt(lines, RETURN_SCORES, ["label"], name="score_name")
+    scores = melt(with_blank_row(lines), RETURN_SCORES, ["label"], name="score_name")
     return roc_auc(scores, "label", "value", ["score_name"])

@@ -22,7 +22,8 @@ def records_sql(archive: str, layout: Layout) -> str:
     typed = ", ".join(f"if(sound, {value}, NULL) AS {name}" for name, value in values.items())
     return f"""
         SELECT * EXCLUDE (line_no, line_text, cells, sound),
-               if(sound, 'ok', 'rejected') AS status, if(sound, NULL, line_text) AS raw_line, {typed}
+               if(sound, 'ok', 'rejected') AS status, if(sound, NULL, line_text) AS raw_line,
+               {typed}
         FROM (
             SELECT *, coalesce({" AND ".join(checks)}, false) AS sound
             FROM (

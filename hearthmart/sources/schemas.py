@@ -166,3 +166,16 @@ ORDER_RETURNS = Layout(
     ),
     required=("order_id",),
 )
+
+NEIGHBORHOOD_TIERS = Layout(
+    fields=(("Neighborhood", "neighborhood", TEXT), ("Tier", "tier", TEXT)),
+    required=("neighborhood", "tier"),
+)
+
+TABLE_LAYOUTS = {
+    "house_train": SOLD_HOUSES,
+    "house_test": UNSOLD_HOUSES,
+    "neighborhood_tiers": NEIGHBORHOOD_TIERS,
+    "order_lines": ORDER_LINES,
+    "order_returns": ORDER_RETURNS,
+}

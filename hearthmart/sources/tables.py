@@ -9,9 +9,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies; it may be a Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """An input table."""
+    return spark.read.parquet(input_path(data_dir, name))
 
 
 def table_of_columns(spark: SparkSession, columns: Mapping[str, Any]) -> DataFrame:
@@ -20,9 +25,16 @@ def table_of_columns(spark: SparkSession, columns: Mapping[str, Any]) -> DataFra
 
 
 def table_of_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
-    """A table of model-sized results from dictionaries; a key that a row lacks is null."""
-    names = dict.fromkeys(name for row in rows for name in row)
-    return table_of_columns(spark, {name: [row.get(name) for row in rows] for name in names})
+    """A table of model-sized results from dictionaries.
+
+    A key that a row lacks is null, and a column that mixes text and numbers becomes text.
+    """
+    columns = {}
+    for name in dict.fromkeys(name for row in rows for name in row):
+        columns[name] = values = [row.get(name) for row in rows]
+        if any(isinstance(value, str) for value in values):
+            columns[name] = [None if value is None else str(value) for value in values]
+    return table_of_columns(spark, columns)
 
 
 def table_of_tuples(

@@ -71,7 +71,7 @@ def elastic_net(x, y, alpha: float, l1_ratio: float = 1.0, normalize: bool = Fal
 
 
 def l1_optimality_gap(gradient: np.ndarray, weights: np.ndarray, penalty) -> float:
-    """How far a smooth loss's ``gradient`` is from proving ``weights`` optimal under an L1 penalty."""
+    """How far a loss's ``gradient`` is from proving ``weights`` optimal under an L1 penalty."""
     at_zero = np.maximum(np.abs(gradient) - penalty, 0)
     return np.where(weights == 0, at_zero, np.abs(gradient + penalty * np.sign(weights))).max()
 

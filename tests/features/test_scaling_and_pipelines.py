@@ -1,5 +1,3 @@
-import json
-
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,7 +13,8 @@ from tests.helpers import labelled_vectors, rows, values
 
 
 def test_z_scores_use_the_population_deviation_of_the_fit(spark):
-    fitting = spark.createDataFrame([(0, 1, 5, None), (1, 3, 5, None)], "id int, x int, c int, e int")
+    schema = "id int, x int, c int, e int"
+    fitting = spark.createDataFrame([(0, 1, 5, None), (1, 3, 5, None)], schema)
     later = fitting.union(spark.createDataFrame([(2, 6, 9, 9), (3, None, None, 0)], fitting.schema))
     scaled = Standardizer(["x", "c", "e"]).fit(fitting).transform(later)
     assert rows(scaled) == [(0, -1, 0, None), (1, 1, 0, None), (2, 4, 0, 0), (3, None, None, 0)]
@@ -80,6 +79,6 @@ def test_pipelines_are_saved_and_loaded_before_and_after_fitting(spark, tmp_path
 def test_loading_refuses_foreign_classes(spark, tmp_path):
     # A made-up stage file that names a class outside the package.
     (tmp_path / "metadata").mkdir()
-    (tmp_path / "metadata/part-00000").write_text(json.dumps({"class": "io.StringIO", "fields": {}}))
+    (tmp_path / "metadata/part-00000").write_text('{"class": "io.StringIO", "fields": {}}')
     with pytest.raises(ValueError, match="may not name"):
         Drop.load(str(tmp_path))

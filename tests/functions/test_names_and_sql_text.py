@@ -23,7 +23,7 @@ def test_a_column_name_gives_its_level_back(levels):
 
 
 def test_literals_survive_the_sql_parser(spark):
-    items = [*AWKWARD_LEVELS, "line\nbreak\x00", r"A", -3, 2**40, 1e-300, -0.1, None]
+    items = [*AWKWARD_LEVELS, "line\nbreak\x00", -3, 2**40, 1e-300, -0.1, float("-inf"), None]
     assert list(spark.range(1).selectExpr(*map(literal, items)).first()) == items
 
 

@@ -16,7 +16,8 @@ def applied(spark, numbers, expression) -> list:
 def test_normal_cdf(spark):
     points = [*np.linspace(-9, 9, 181).tolist(), -1e200, 1e200]
     expected = [NormalDist().cdf(point) for point in points]
-    assert applied(spark, points, normal_cdf(F.col("x"))) == pytest.approx(expected, abs=1e-14, rel=0)
+    found = applied(spark, points, normal_cdf(F.col("x")))
+    assert found == pytest.approx(expected, abs=1e-14, rel=0)
     assert applied(spark, [None], normal_cdf(F.col("x"))) == [None]
 
 

@@ -75,7 +75,8 @@ def test_averaging_any_regressors_leaves_them_unchanged(problem):
 def test_stacking_matches_a_step_by_step_version(problem, refit, stack_on_scale, shuffle_seed):
     alphas = {"weak": 0.001, "strong": 500.0}
     bases = {name: Ridge(alpha) for name, alpha in alphas.items()}
-    stacking = StackingRegressor(bases, Ridge(0.01), "id", 3, LOG, shuffle_seed, refit, stack_on_scale)
+    options = {"shuffle_seed": shuffle_seed, "refit": refit, "stack_on_scale": stack_on_scale}
+    stacking = StackingRegressor(bases, Ridge(0.01), "id", scale=LOG, **options)
 
     model, held_out = stacking.fit_with_predictions(problem.table)
 

@@ -66,6 +66,6 @@ def test_the_hierarchical_fit_maximises_the_likelihood(spark, intercept_sd, slop
 
 
 def test_no_usable_rows_give_no_lines(spark):
-    table = spark.createDataFrame([(None, 1, 1.0), ("a", None, 1.0)], "group string, x int, y double")
+    table = spark.createDataFrame([(None, 1, 1), ("a", None, 1)], "group string, x int, y int")
     fit = hierarchical_lines(table, "x", "y", "group")
     assert (fit.lines.collect(), fit.converged) == ([], False)

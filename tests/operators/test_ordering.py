@@ -21,10 +21,11 @@ def test_running_total_matches_a_cumulative_sum(spark, any_layout):
             "weight": rng.integers(0, 4, 500),
         }
     ).sort_values("key", ascending=False)
-    by_group = table.groupby("group", dropna=False).weight
-    expected = table.assign(before=by_group.cumsum() - table.weight, total=by_group.transform("sum"))
+    groups = table.groupby("group", dropna=False).weight
+    expected = table.assign(before=groups.cumsum() - table.weight, total=groups.transform("sum"))
+    source = spark.createDataFrame(table)
 
-    summed = running_total(spark.createDataFrame(table), [F.desc("key")], F.col("weight"), ["group"])
+    summed = running_total(source, [F.desc("key")], F.col("weight"), ["group"])
 
     pd.testing.assert_frame_equal(
         frame(summed, "key"), expected.sort_values("key", ignore_index=True), check_like=True
@@ -40,10 +41,11 @@ def test_a_single_huge_group_is_numbered_by_many_tasks(spark, like_a_cluster):
     assert result.task.value_counts().max() < 20_000 / 5
 
 
-def test_numbering_has_an_offset_and_group_sizes(spark, any_layout):
-    keys = spark.createDataFrame([(2**40, "a"), (5, "a"), (-1, "b")], "id long, group string")
-    numbered = number_rows(keys, ["id"], ["group"], start=10, size="size")
-    assert rows(numbered.select("id", "position", "size")) == [(-1, 10, 1), (5, 10, 2), (2**40, 11, 2)]
+def test_numbering_has_an_offset_and_group_sizes_and_spares_other_columns(spark, any_layout):
+    keys = spark.createDataFrame([(2**40, "a"), (5, "a"), (-1, "b")], "before long, total string")
+    numbered = number_rows(keys, ["before"], ["total"], start=10, size="size")
+    found = rows(numbered.select("before", "position", "size"))
+    assert found == [(-1, 10, 1), (5, 10, 2), (2**40, 11, 2)]
 
 
 def test_numbering_an_empty_table(spark, any_layout):

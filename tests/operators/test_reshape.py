@@ -24,7 +24,8 @@ def test_stacking_matches_names_and_keeps_repeats(spark):
 
 def test_melting_keeps_nulls_and_awkward_names(spark):
     table = spark.createDataFrame([(7, 1, None)], "id int, `1st.floor` int, `it's` double")
-    assert rows(melt(table, table.columns[1:], ["id"])) == [(7, "1st.floor", 1.0), (7, "it's", None)]
+    melted = melt(table, table.columns[1:], ["id"])
+    assert rows(melted) == [(7, "1st.floor", 1.0), (7, "it's", None)]
 
 
 def test_every_row_counts_once_overall(spark):

@@ -28,7 +28,8 @@ def test_describe_keeps_a_column_without_values(spark):
 def test_skewness_is_the_population_form_and_null_for_a_constant(spark):
     table = one_column(spark, [1, 2, 3, 10] * 25, "int").withColumn("flat", F.lit(0.1))
     settings = {"strict": (0.75, 0.15), "lax": (2.0, 0.2)}
-    profile = frame(skew_profile(table.repartition(7), ["x", "flat"], settings), "feature", "setting")
+    measured = skew_profile(table.repartition(7), ["x", "flat"], settings)
+    profile = frame(measured, "feature", "setting")
     assert profile.skew_before[:2].isna().all()
     assert profile.skew_before[2:].tolist() == pytest.approx([1.018234] * 2)
     assert profile.corrected.tolist() == [False, False, False, True]
@@ -48,7 +49,8 @@ def test_level_estimates_ignore_repeats_and_count_empty_text(spark):
 
 
 def test_histogram_edges(spark):
-    table = spark.createDataFrame([(0, 3, -1), (5, 3, -2), (10, 3, None)], ["x", "flat", "negative"])
+    data = [(0, 3, -1), (5, 3, -2), (10, 3, None)]
+    table = spark.createDataFrame(data, ["x", "flat", "negative"])
     found = frame(histograms(table, dict.fromkeys(table.columns, 2)), "feature", "scale", "bin")
     by_axis = found.groupby(["feature", "scale"])
     assert by_axis["rows"].apply(list).to_dict() == {
@@ -87,7 +89,8 @@ def test_a_density_integrates_to_one_and_needs_two_different_values(spark):
 def test_normality_test_counts_ties(spark, any_layout):
     sample = np.random.default_rng(2).normal(0.1, 1.3, 400).round(1)
     tested = rows(normality_test(one_column(spark, sample.tolist(), "double"), "x"))
-    for (_, count, *result), numbers in zip(tested, [sample, (sample - sample.mean()) / sample.std()]):
+    standardized = (sample - sample.mean()) / sample.std()
+    for (_, count, *result), numbers in zip(tested, [sample, standardized], strict=True):
         assert count == 400
         assert result == pytest.approx(kolmogorov_smirnov(numbers))
 

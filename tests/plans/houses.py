@@ -9,7 +9,7 @@ import pandas as pd
 from hearthmart.plans.houses.tables import NUMBERS
 from hearthmart.plans.houses.tables_sql import HOUSES, number_cells
 from tests.brute_force import r_squared
-from tests.helpers import read_csv_folder, run_sql
+from tests.helpers import run_sql
 
 NUMERIC_FEATURES_SQL = f"WITH {HOUSES} FROM {number_cells('houses', NUMBERS)}"
 
@@ -47,12 +47,13 @@ def load_houses(features_sql: str, data_dir: str) -> Houses:
     return Houses(list(wide), train.index.values, train.values, price, wide.loc["test"].values)
 
 
-def assert_exported(prices: pd.DataFrame, folder) -> None:
-    """The job has exported exactly its test prices, and reported on its holdout."""
-    exported = read_csv_folder(folder / "exports/predictions").sort_values("Id")
-    test = prices[prices.split == "test"].sort_values("house_id")
+def published_prices(run) -> pd.DataFrame:
+    """A job's prices, once it is seen to have exported the test ones and scored the others."""
+    prices = run.frame("split", "house_id")
+    exported, test = run.export("predictions").sort_values("Id"), prices[prices.split == "test"]
     assert list(exported) == ["Id", "SalePrice"]
     assert exported.Id.tolist() == test.house_id.tolist()
     np.testing.assert_allclose(exported.SalePrice, test.predicted_price)
-    scores = read_csv_folder(folder / "reports/holdout_scores")
-    assert scores["rows"].tolist() == [(prices.split == "holdout").sum()]
+    assert run.report("holdout_scores")["rows"].tolist() == [len(prices) - len(test)]
+    assert len(run.table("holdout_residuals")) == len(prices) - len(test)
+    return prices

@@ -7,7 +7,6 @@ import pytest
 from hearthmart.plans.houses import diagnostics
 from tests import brute_force
 from tests.brute_force import consecutive_folds, out_of_fold, r_squared
-from tests.helpers import frame
 from tests.plans.houses import NUMERIC_FEATURES_SQL, load_houses
 
 ridge = partial(brute_force.ridge, alpha=1.0)
@@ -28,8 +27,9 @@ def predicted(houses, label):
     return ridge(houses.x[~houses.held_out], label[~houses.held_out])(houses.x)
 
 
-def test_out_of_fold_predictions(spark, messy_dir, houses, label):
-    found = frame(diagnostics.out_of_fold_predictions(spark, messy_dir), "house_id")
+@pytest.mark.job(diagnostics.out_of_fold_predictions, "messy_dir")
+def test_out_of_fold_predictions(run, houses, label):
+    found = run.frame("house_id")
     train, test = found[found.split == "train"], found[found.split == "test"]
     folds = consecutive_folds(len(label), 3)
     by_fold = [ridge(houses.x[folds != i], label[folds != i])(houses.new) for i in range(3)]
@@ -41,8 +41,9 @@ def test_out_of_fold_predictions(spark, messy_dir, houses, label):
     np.testing.assert_allclose(test.refit_price, np.expm1(ridge(houses.x, label)(houses.new)))
 
 
-def test_cross_validation_scores(spark, messy_dir, houses, label):
-    found = frame(diagnostics.cross_validation_scores(spark, messy_dir), "scope").set_index("scope")
+@pytest.mark.job(diagnostics.cross_validation_scores, "messy_dir")
+def test_cross_validation_scores(run, houses, label):
+    found = run.frame("scope").set_index("scope")
     folds = consecutive_folds(len(label), 10)
     unseen = out_of_fold(ridge, houses.x, label, folds)
 
@@ -57,8 +58,9 @@ def test_cross_validation_scores(spark, messy_dir, houses, label):
     np.testing.assert_allclose(found, [*per_fold, mean, scores(folds >= 0), std])
 
 
-def test_fold_count_sweep(spark, messy_dir, houses, label):
-    found = frame(diagnostics.fold_count_sweep(spark, messy_dir), "folds")
+@pytest.mark.job(diagnostics.fold_count_sweep, "messy_dir")
+def test_fold_count_sweep(run, houses, label):
+    found = run.frame("folds")
     assert found.folds.tolist() == list(range(3, 10))
     for row in found.itertuples():
         folds = consecutive_folds(len(label), row.folds)
@@ -67,8 +69,9 @@ def test_fold_count_sweep(spark, messy_dir, houses, label):
         assert (row.mean_error, row.std_error) == pytest.approx((np.mean(errors), np.std(errors)))
 
 
-def test_regression_metrics(spark, messy_dir, houses, label, predicted):
-    found = frame(diagnostics.regression_metrics(spark, messy_dir), "split").set_index("split")
+@pytest.mark.job(diagnostics.regression_metrics, "messy_dir")
+def test_regression_metrics(run, houses, label, predicted):
+    found = run.frame("split").set_index("split")
     for split, members in {"fit": ~houses.held_out, "holdout": houses.held_out}.items():
         price, dollars = houses.price[members], np.expm1(predicted[members])
         mse, mae = np.mean((price - dollars) ** 2), np.abs(price - dollars).mean()
@@ -77,22 +80,25 @@ def test_regression_metrics(spark, messy_dir, houses, label, predicted):
         np.testing.assert_allclose(found.loc[split], expected)
 
 
-def test_residual_table(spark, messy_dir, houses, label, predicted):
-    found = frame(diagnostics.residual_table(spark, messy_dir), "house_id")
+@pytest.mark.job(diagnostics.residual_table, "messy_dir")
+def test_residual_table(run, houses, label, predicted):
+    found = run.frame("house_id")
     assert (found.split == "holdout").tolist() == houses.held_out.tolist()
     expected = np.column_stack([label, predicted, label - predicted])
     np.testing.assert_allclose(found[["actual", "prediction", "residual"]], expected, atol=1e-9)
 
 
-def test_residual_normality(spark, messy_dir, houses, label):
-    found = frame(diagnostics.residual_normality_test(spark, messy_dir), "scaling")
+@pytest.mark.job(diagnostics.residual_normality_test, "messy_dir")
+def test_residual_normality(run, houses, label):
+    found = run.frame("scaling")
     residuals = label - ridge(houses.x, label)(houses.x)
     expected = [brute_force.kolmogorov_smirnov(r) for r in (residuals, residuals / residuals.std())]
     np.testing.assert_allclose(found[["statistic", "p_value"]], expected, atol=1e-9)
 
 
-def test_residual_percentiles(spark, messy_dir, houses, label, predicted):
-    found = frame(diagnostics.residual_qq_table(spark, messy_dir), "percent")
+@pytest.mark.job(diagnostics.residual_qq_table, "messy_dir")
+def test_residual_percentiles(run, houses, label, predicted):
+    found = run.frame("percent")
     shares = np.arange(1, 100) / 100
     normal = np.array([NormalDist().inv_cdf(share) for share in shares])
     percentiles = np.quantile((label - predicted)[houses.held_out], shares)

@@ -15,16 +15,16 @@ def stated_jobs() -> list:
         if importlib.util.find_spec(f"{job.__module__}_sql"):
             statements = importlib.import_module(f"{job.__module__}_sql")
             if sql := getattr(statements, f"{name.upper()}_SQL", None):
-                cases.append(pytest.param(job, sql, id=name))
+                cases.append(pytest.param(sql, id=name, marks=pytest.mark.job(job, "messy_dir")))
     return cases
 
 
 def test_jobs_with_sql_are_found():
-    assert len(stated_jobs()) >= 45
+    assert len(stated_jobs()) >= 53
 
 
-@pytest.mark.parametrize(("job", "sql"), stated_jobs())
-def test_job_matches_its_sql(spark, messy_dir, job, sql):
+@pytest.mark.parametrize("sql", stated_jobs())
+def test_job_matches_its_sql(run, messy_dir, sql):
     expected = run_sql(sql, messy_dir)
     assert len(expected) > 0
-    assert_same_rows(job(spark, messy_dir), expected)
+    assert_same_rows(run.result, expected)

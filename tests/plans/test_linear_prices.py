@@ -7,8 +7,8 @@ from hearthmart.plans.houses import features_sql, linear_prices
 from hearthmart.plans.houses.pricing import price_with_saved_model
 from hearthmart.plans.houses.tables import read_test
 from tests import brute_force
-from tests.helpers import frame, read_csv_folder, run_sql, values
-from tests.plans.houses import assert_exported, load_houses
+from tests.helpers import frame, run_sql, values
+from tests.plans.houses import load_houses, published_prices
 
 
 @pytest.fixture(scope="module")
@@ -16,16 +16,6 @@ def onehot(medium_dir):
     return load_houses(features_sql.HOUSE_FEATURES_ONEHOT_SQL, medium_dir)
 
 
-@pytest.fixture
-def run(spark, medium_dir, tmp_path):
-    def prices_of(job, data_dir=medium_dir):
-        prices = frame(job(spark, data_dir, str(tmp_path)), "split", "house_id")
-        assert_exported(prices, tmp_path)
-        return prices
-
-    return prices_of
-
-
 def assert_prices_of(fit, prices, houses, rtol: float) -> None:
     expected = np.expm1(houses.holdout_and_test(fit, np.log1p(houses.price)))
     np.testing.assert_allclose(prices.predicted_price, expected, rtol)
@@ -36,24 +26,27 @@ def fold_mse(fit, houses, folds: int) -> np.ndarray:
     return brute_force.fold_mse(label, brute_force.out_of_fold(fit, houses.x, label, fold), fold)
 
 
-def test_least_squares(spark, run, onehot, tmp_path):
-    prices = run(linear_prices.price_least_squares)
+@pytest.mark.job(linear_prices.price_least_squares, "medium_dir")
+def test_least_squares(run, onehot):
+    prices = published_prices(run)
     fit = partial(brute_force.ridge, alpha=0, normalize=True)
     assert_prices_of(fit, prices, onehot, rtol=1e-4)
     rmse = fold_mse(fit, onehot, 10) ** 0.5
-    reported = read_csv_folder(tmp_path / "reports/fold_scores").rmse
+    reported = run.report("fold_scores").rmse
     np.testing.assert_allclose(reported, [*rmse, rmse.mean(), rmse.std()], 1e-6)
-    assert spark.read.parquet(str(tmp_path / "tables/new_gaps")).count() > 0
+    assert len(run.table("new_gaps")) > 0
 
 
-def test_least_squares_prices_every_house_with_more_features_than_rows(run, messy_dir):
-    assert run(linear_prices.price_least_squares, messy_dir).predicted_price.notna().all()
+@pytest.mark.job(linear_prices.price_least_squares, "messy_dir")
+def test_least_squares_prices_every_house_with_more_features_than_rows(run):
+    assert published_prices(run).predicted_price.notna().all()
 
 
-def test_ridge_picks_the_best_penalty(run, messy_dir, tmp_path):
+@pytest.mark.job(linear_prices.price_ridge, "messy_dir")
+def test_ridge_picks_the_best_penalty(run, messy_dir):
     houses = load_houses(features_sql.HOUSE_FEATURES_ONEHOT_SQL, messy_dir)
-    prices = run(linear_prices.price_ridge, messy_dir)
-    candidates = read_csv_folder(tmp_path / "reports/candidates")
+    prices = published_prices(run)
+    candidates = run.report("candidates")
     best = candidates.test_mse.idxmin()
     assert len(candidates) == 100
     assert prices.alpha.unique() == pytest.approx([candidates.alpha[best]])
@@ -63,15 +56,16 @@ def test_ridge_picks_the_best_penalty(run, messy_dir, tmp_path):
     assert_prices_of(fit, prices, houses, rtol=1e-8)
 
 
-def test_lasso_its_saved_model_and_its_coefficient_report(spark, run, onehot, medium_dir, tmp_path):
-    prices = run(linear_prices.price_lasso)
+@pytest.mark.job(linear_prices.price_lasso, "medium_dir")
+def test_lasso_its_saved_model_and_its_coefficient_report(run, spark, onehot, medium_dir):
+    prices = published_prices(run)
     (alpha,) = prices.alpha.unique()
     fit = partial(brute_force.elastic_net, alpha=alpha, normalize=True)
     assert_prices_of(fit, prices, onehot, rtol=1e-3)
     assert onehot.holdout_r2(prices) > 0.8
     test_prices = prices[prices.split == "test"].predicted_price
 
-    reloaded = price_with_saved_model(read_test(spark, medium_dir), str(tmp_path))
+    reloaded = price_with_saved_model(read_test(spark, medium_dir), str(run.folder))
     saved = values(reloaded.select("house_id", "predicted_price"), "predicted_price", "house_id")
     np.testing.assert_allclose(saved, test_prices, rtol=0, atol=1)
 
@@ -84,30 +78,35 @@ def test_lasso_its_saved_model_and_its_coefficient_report(spark, run, onehot, me
     np.testing.assert_allclose(reported, test_prices, rtol=0, atol=1.01)
 
 
-def test_elastic_net(run, onehot, tmp_path):
-    prices = run(linear_prices.price_elastic_net)
+@pytest.mark.job(linear_prices.price_elastic_net, "medium_dir")
+def test_elastic_net(run, onehot):
+    prices = published_prices(run)
     chosen = {"alpha": prices.alpha[0], "l1_ratio": prices.l1_ratio[0]}
-    assert_prices_of(partial(brute_force.elastic_net, **chosen, normalize=True), prices, onehot, 1e-3)
+    fit = partial(brute_force.elastic_net, **chosen, normalize=True)
+    assert_prices_of(fit, prices, onehot, rtol=1e-3)
     assert onehot.holdout_r2(prices) > 0.8
-    assert len(read_csv_folder(tmp_path / "reports/candidates")) == 500
+    assert len(run.report("candidates")) == 500
 
 
+@pytest.mark.job(linear_prices.price_partial_least_squares, "medium_dir")
 def test_partial_least_squares(run, onehot):
-    prices = run(linear_prices.price_partial_least_squares)
+    prices = published_prices(run)
     assert_prices_of(partial(brute_force.partial_least_squares, components=2), prices, onehot, 1e-8)
 
 
+@pytest.mark.job(linear_prices.price_four_column_baseline, "medium_dir")
 def test_the_baseline_sees_only_four_columns(run, onehot, medium_dir):
-    prices = run(linear_prices.price_four_column_baseline)
+    prices = published_prices(run)
     assert 0.45 < onehot.holdout_r2(prices) < 0.7
     test = run_sql("FROM house_test", medium_dir).to_pandas().merge(prices[prices.split == "test"])
     alike = test.groupby(["neighborhood", "yr_sold", "mo_sold", "overall_qual"], dropna=False)
     assert (alike.predicted_price.nunique() == 1).all()
 
 
+@pytest.mark.job(linear_prices.price_by_tier, "medium_dir")
 def test_each_tier_learns_from_its_own_houses(run, medium_dir):
     houses = load_houses(features_sql.HOUSE_FEATURES_RANKED_SQL, medium_dir)
-    prices = run(linear_prices.price_by_tier)
+    prices = published_prices(run)
     assert prices.tier.isna().any()
     assert prices.predicted_price.isna().equals(prices.tier.isna())
     listed = "FROM house_train LEFT JOIN neighborhood_tiers USING (neighborhood) ORDER BY house_id"
@@ -118,16 +117,18 @@ def test_each_tier_learns_from_its_own_houses(run, medium_dir):
         np.testing.assert_allclose(found.predicted_price, np.exp(predict(houses.x[unseen])), 1e-4)
 
 
-def test_each_tier_gets_its_own_penalties(spark, medium_dir):
-    best = frame(linear_prices.tier_penalty_search(spark, medium_dir), "tier", "model")
+@pytest.mark.job(linear_prices.tier_penalty_search, "medium_dir")
+def test_each_tier_gets_its_own_penalties(run):
+    best = run.frame("tier", "model")
     assert best.model.tolist() == ["elastic_net", "lasso", "ridge"] * 3
     assert best.l1_ratio.notna().tolist() == [True, False, False] * 3
     assert ((best.train_rmse < best.test_rmse) & (best.test_rmse < 0.2)).all()
 
 
-def test_ridge_on_principal_components(spark, messy_dir):
+@pytest.mark.job(linear_prices.price_pca_ridge, "messy_dir", variance_share=0.999)
+def test_ridge_on_principal_components(run, messy_dir):
     houses = load_houses(features_sql.HOUSE_FEATURES_SPREAD_SQL, messy_dir)
-    prices = frame(linear_prices.price_pca_ridge(spark, messy_dir, variance_share=0.999), "house_id")
+    prices = run.frame("house_id")
     fitting = ~houses.held_out
     _, spreads, axes = np.linalg.svd(houses.x[fitting] - houses.x[fitting].mean(axis=0))
     count = np.argmax(np.cumsum(spreads**2) > 0.999 * np.sum(spreads**2)) + 1
@@ -137,8 +138,9 @@ def test_ridge_on_principal_components(spark, messy_dir):
     np.testing.assert_allclose(prices.predicted_price, expected)
 
 
-def test_support_vectors_predict_unseen_houses(spark, onehot, medium_dir):
-    prices = frame(linear_prices.price_support_vectors(spark, medium_dir), "kernel")
+@pytest.mark.job(linear_prices.price_support_vectors, "medium_dir")
+def test_support_vectors_predict_unseen_houses(run, onehot):
+    prices = run.frame("kernel")
     scores = {kernel: onehot.holdout_r2(rows) for kernel, rows in prices.groupby("kernel")}
     assert list(scores) == ["linear", "poly", "rbf"]
     assert min(scores.values()) > 0.6

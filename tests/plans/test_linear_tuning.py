@@ -8,7 +8,7 @@ from hearthmart.plans.houses import features, features_sql, linear_tuning
 from hearthmart.plans.houses.splits import holdout_split
 from tests import brute_force
 from tests.brute_force import consecutive_folds
-from tests.helpers import frame, read_csv_folder
+from tests.helpers import frame
 from tests.plans.houses import load_houses
 
 MEDIAN_ONEHOT_SQL = f"FROM ({features_sql.HOUSE_MATRIX_VARIANTS_SQL}) WHERE variant = 'onehot'"
@@ -36,15 +36,17 @@ def test_the_ridge_curve_starts_from_saved_feature_tables(spark, messy_dir, tmp_
         assert_curve_point(point, fit, load_houses(MEDIAN_ONEHOT_SQL, messy_dir), 1e-7)
 
 
-def test_the_lasso_curve_prepares_features_that_were_not_saved(spark, messy_dir, tmp_path):
-    curve = frame(linear_tuning.lasso_validation_curve(spark, messy_dir, str(tmp_path)), "step")
+@pytest.mark.job(linear_tuning.lasso_validation_curve, "messy_dir", features_dir=NO_TABLES)
+def test_the_lasso_curve_prepares_features_that_were_not_saved(run, messy_dir):
+    curve = run.frame("step")
     fit = partial(brute_force.elastic_net, alpha=curve.alpha[19])
     assert_curve_point(curve.iloc[19], fit, load_houses(MEDIAN_ONEHOT_SQL, messy_dir), 1e-3)
 
 
-def test_the_ridge_holdout_curve(spark, messy_dir):
+@pytest.mark.job(linear_tuning.ridge_holdout_curve, "messy_dir", seed=4)
+def test_the_ridge_holdout_curve(run, spark, messy_dir):
     houses = load_houses(features_sql.HOUSE_FEATURES_SPREAD_SQL, messy_dir)
-    curve = frame(linear_tuning.ridge_holdout_curve(spark, messy_dir, seed=4), "step")
+    curve = run.frame("step")
     drawn = frame(holdout_split(spark, messy_dir, [30], seed=4), "house_id")
     fitting = (drawn.split == "fit").values
     for point in curve.iloc[[0, 50, 99]].itertuples():
@@ -54,9 +56,10 @@ def test_the_ridge_holdout_curve(spark, messy_dir):
         assert point.holdout_mse == pytest.approx(squares[~fitting].mean())
 
 
-def test_the_component_curve(spark, messy_dir):
+@pytest.mark.job(linear_tuning.pls_component_curve, "messy_dir")
+def test_the_component_curve(run, messy_dir):
     houses = load_houses(features_sql.HOUSE_FEATURES_ONEHOT_SQL, messy_dir)
-    curve = frame(linear_tuning.pls_component_curve(spark, messy_dir), "components")
+    curve = run.frame("components")
     assert curve.components.tolist() == list(range(1, 20))
     for size in (1, 2, 19):
         fit = partial(brute_force.partial_least_squares, components=size)
@@ -64,16 +67,18 @@ def test_the_component_curve(spark, messy_dir):
         assert curve.mean_mse[size - 1] == pytest.approx(errors.mean())
 
 
-def test_a_nested_lasso_chooses_its_penalty_without_the_fold(spark, medium_dir, tmp_path):
+@pytest.mark.job(linear_tuning.nested_lasso, "medium_dir")
+def test_a_nested_lasso_chooses_its_penalty_without_the_fold(run, medium_dir):
     houses = load_houses(MEDIAN_ONEHOT_SQL, medium_dir)
-    result = frame(linear_tuning.nested_lasso(spark, medium_dir, str(tmp_path)), "fold")
+    result = run.frame("fold")
     assert result.houses.tolist() == [len(houses.x) // 10] * 10
-    summary = read_csv_folder(tmp_path / "reports/summary")
+    summary = run.report("summary")
     assert summary.mean_rmse[0] == pytest.approx(result.rmse.mean())
 
     others = consecutive_folds(len(houses.x), 10) != 4
     x, y = houses.x[others], np.log(houses.price[others])
-    lassos = {a: partial(brute_force.elastic_net, alpha=a) for a in linear_tuning.LASSO_CURVE_ALPHAS}
+    alphas = linear_tuning.LASSO_CURVE_ALPHAS
+    lassos = {alpha: partial(brute_force.elastic_net, alpha=alpha) for alpha in alphas}
     inner = consecutive_folds(len(y), 3)
     best = min(lassos, key=lambda alpha: fold_mse(lassos[alpha], x, y, inner).mean())
     errors = lassos[best](x, y)(houses.x[~others]) - np.log(houses.price[~others])
@@ -103,9 +108,10 @@ def test_the_penalty_grid_starts_from_saved_feature_files(spark, messy_dir, tmp_
     assert np.any(LinearModel.load(f"{output}/models/lasso").coefficients)
 
 
-def test_regularization_paths_are_optimal_at_every_step(spark, messy_dir):
+@pytest.mark.job(linear_tuning.regularization_paths, "messy_dir")
+def test_regularization_paths_are_optimal_at_every_step(run, messy_dir):
     houses = load_houses(features_sql.HOUSE_FEATURES_MEDIAN_RANKED_SQL, messy_dir)
-    paths = frame(linear_tuning.regularization_paths(spark, messy_dir), "step", "feature")
+    paths = run.frame("step", "feature")
     varying = np.ptp(houses.x, axis=0) > 0
     x = houses.x[:, varying] - houses.x[:, varying].mean(axis=0)
     y, lengths = houses.price - houses.price.mean(), np.linalg.norm(x, axis=0)

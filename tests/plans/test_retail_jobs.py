@@ -10,7 +10,7 @@ from hearthmart.plans.retail.lines_sql import LINES
 from hearthmart.plans.retail.return_features_sql import RETURN_FEATURES_ONEHOT_SQL
 from hearthmart.plans.retail.returns_sql import RETURNS_REPORT_SQL
 from tests.brute_force import consecutive_folds, l1_optimality_gap, pairwise_auc
-from tests.helpers import assert_same_rows, executed_plan, frame, read_csv_folder, run_sql
+from tests.helpers import assert_same_rows, executed_plan, frame, run_sql
 from tests.messy_tables import write_tables
 
 
@@ -20,26 +20,25 @@ def lines(messy_dir) -> pd.DataFrame:
 
 
 def derived_tables(source: str, folder, **queries: str) -> str:
+    """A data folder with the same order lines and the results of ``queries``."""
+    queries["order_lines"] = "FROM order_lines"
     return write_tables(folder, {name: run_sql(sql, source) for name, sql in queries.items()})
 
 
-def test_loaded_records_are_stored_or_quarantined(spark, messy_dir, tmp_path):
-    records = frame(ingestion.load_order_files(spark, messy_dir, str(tmp_path)), "status")
-    stored = pd.read_parquet(tmp_path / "tables/order_lines")
-    quarantined = pd.read_parquet(tmp_path / "tables/order_lines_quarantine")
+@pytest.mark.job(ingestion.load_order_files, "messy_dir")
+def test_loaded_records_are_stored_or_quarantined(run):
+    records = run.frame("status")
+    stored = run.table("order_lines")
+    quarantined = run.table("order_lines_quarantine")
     assert sorted(stored.row_id) == sorted(records.row_id.dropna())
     assert sorted(quarantined.raw_line) == sorted(records.raw_line.dropna())
-    headers = read_csv_folder(tmp_path / "reports/order_lines_headers")
+    headers = run.report("order_lines_headers")
     assert headers.header_ok.all() and sorted(headers.file_name) == sorted(set(records.file_name))
 
 
 def test_deliveries_can_be_taken_in_over_several_runs(spark, messy_dir, tmp_path):
-    some = derived_tables(
-        messy_dir,
-        tmp_path / "some",
-        order_lines="FROM order_lines",
-        order_csv="FROM order_csv WHERE delivery_no IN (2, 6)",
-    )
+    two_deliveries = "FROM order_csv WHERE delivery_no IN (2, 6)"
+    some = derived_tables(messy_dir, tmp_path / "some", order_csv=two_deliveries)
     expected = run_sql(UPSERT_ORDER_DELIVERIES_SQL, messy_dir)
     ingestion.upsert_order_deliveries(spark, some, str(tmp_path / "table"))
     for _ in range(2):
@@ -47,30 +46,30 @@ def test_deliveries_can_be_taken_in_over_several_runs(spark, messy_dir, tmp_path
         assert_same_rows(merged, expected)
 
 
-def test_unreadable_text_is_counted_or_stops_the_job(spark, messy_dir, lines, tmp_path):
-    ingestion.clean_order_lines(spark, messy_dir, str(tmp_path))
-    counts = read_csv_folder(tmp_path / "reports/unreadable_values").set_index("column_name")
-    assert counts.unreadable["ship_date"] == (lines.ship_date.notna() & lines.shipped_on.isna()).sum()
-    assert "product_name" in pd.read_parquet(tmp_path / "tables/order_lines")
+@pytest.mark.job(ingestion.clean_order_lines, "messy_dir")
+def test_unreadable_text_is_counted_or_stops_the_job(run, spark, messy_dir, lines):
+    counts = run.report("unreadable_values").set_index("column_name").unreadable
+    assert counts["ship_date"] == (lines.ship_date.notna() & lines.shipped_on.isna()).sum()
+    assert "product_name" in run.table("order_lines")
     with pytest.raises(Exception, match="Unreadable"):
         ingestion.clean_order_lines(spark, messy_dir, strict=True)
 
 
 def test_the_returns_report_without_any_return(spark, messy_dir, tmp_path):
-    folder = derived_tables(
-        messy_dir, tmp_path, order_lines="FROM order_lines", order_returns="FROM order_returns LIMIT 0"
-    )
+    folder = derived_tables(messy_dir, tmp_path, order_returns="FROM order_returns LIMIT 0")
     assert_same_rows(returns.returns_report(spark, folder), run_sql(RETURNS_REPORT_SQL, folder))
 
 
 def test_reports_read_only_the_columns_and_rows_they_need(spark, messy_dir):
     seasonal = executed_plan(sales.seasonal_inventory_report(spark, messy_dir))
     assert "struct<order_date:string,ship_date:string,category:string,quantity:int>" in seasonal
-    assert "StringContains(profit_amount,-)" in executed_plan(sales.losses_by_year(spark, messy_dir))
+    losses = executed_plan(sales.losses_by_year(spark, messy_dir))
+    assert "StringContains(profit_amount,-)" in losses
 
 
-def test_sketched_quartiles_have_the_right_rank(spark, messy_dir, lines):
-    found = frame(sales.approx_order_quartiles(spark, messy_dir), "measure")
+@pytest.mark.job(sales.approx_order_quartiles, "messy_dir")
+def test_sketched_quartiles_have_the_right_rank(run, lines):
+    found = run.frame("measure")
     assert len(found) == 3 * (lines.sub_category.nunique() + 1)
     for row in found.itertuples():
         members = (lines.sub_category == row.sub_category) | (row.sub_category == "(all)")
@@ -81,14 +80,16 @@ def test_sketched_quartiles_have_the_right_rank(spark, messy_dir, lines):
             assert (numbers <= estimate).sum() + 1 >= share * len(numbers)
 
 
-def test_sketched_level_counts(spark, messy_dir, lines):
-    found = frame(sales.approx_distinct_levels(spark, messy_dir), "column_name")
+@pytest.mark.job(sales.approx_distinct_levels, "messy_dir")
+def test_sketched_level_counts(run, lines):
+    found = run.frame("column_name")
     assert found.value_count.tolist() == lines[found.column_name].count().tolist()
     np.testing.assert_allclose(found.levels, lines[found.column_name].nunique(), rtol=0.03)
 
 
-def test_stratified_folds_keep_the_class_shares(spark, messy_dir, lines):
-    found = frame(return_features.stratified_folds(spark, messy_dir), "row_id")
+@pytest.mark.job(return_features.stratified_folds, "messy_dir")
+def test_stratified_folds_keep_the_class_shares(run, lines):
+    found = run.frame("row_id")
     assert found.label.tolist() == lines.label.tolist()
     for _, members in found.groupby("label"):
         expected = consecutive_folds(len(members), 5).tolist()
@@ -97,14 +98,15 @@ def test_stratified_folds_keep_the_class_shares(spark, messy_dir, lines):
         assert members.weight.sum() == pytest.approx(len(lines) / 2)
 
 
-def test_each_fold_is_scored_by_the_optimum_of_the_others(spark, medium_dir, tmp_path):
-    found = frame(return_models.return_logistic_folds(spark, medium_dir, str(tmp_path)), "row_id")
+@pytest.mark.job(return_models.return_logistic_folds, "medium_dir")
+def test_each_fold_is_scored_by_the_optimum_of_the_others(run, medium_dir):
+    found = run.frame("row_id")
     assert pairwise_auc(found.label, found.probability) > 0.7
 
     table = run_sql(RETURN_FEATURES_ONEHOT_SQL, medium_dir).sort_by("row_id").to_pandas()
     indicators = table.indicators.str.join("|").str.get_dummies()
     numbers = table[list(return_features.ONEHOT_NUMBERS)].astype(float).fillna(0)
-    reported = read_csv_folder(tmp_path / "reports/coefficients").query("fold == 2")
+    reported = run.report("coefficients").query("fold == 2")
     intercept, *weights = reported.coefficient
     x = numbers.join(indicators).reindex(columns=reported.feature[1:], fill_value=0).to_numpy(float)
     probability = 1 / (1 + np.exp(-intercept - x @ weights))
@@ -114,14 +116,15 @@ def test_each_fold_is_scored_by_the_optimum_of_the_others(spark, medium_dir, tmp
     gradient = (fitting * balance[labels] * (probability - labels)) @ x
     assert l1_optimality_gap(gradient, np.array(weights), 1.0) < 0.05
 
-    scores = read_csv_folder(tmp_path / "reports/held_out_scores").set_index("fold")
+    scores = run.report("held_out_scores").set_index("fold")
     assert scores.auc[2] == pytest.approx(pairwise_auc(labels[~fitting], probability[~fitting]))
-    training = read_csv_folder(tmp_path / "reports/training_scores").set_index("fold")
+    training = run.report("training_scores").set_index("fold")
     assert training.accuracy[2] == pytest.approx(np.mean(((probability > 0.5) == labels)[fitting]))
 
 
-def test_all_compared_models_find_returns_in_the_last_fifth(spark, medium_dir):
-    found = frame(return_models.return_model_comparison(spark, medium_dir), "model", "row_id")
+@pytest.mark.job(return_models.return_model_comparison, "medium_dir")
+def test_all_compared_models_find_returns_in_the_last_fifth(run, medium_dir):
+    found = run.frame("model", "row_id")
     labels = run_sql(f"WITH {LINES} FROM lines ORDER BY row_id", medium_dir).to_pandas()
     last = [keys.tail(len(keys) // 5) for _, keys in labels.groupby("label").row_id]
     for _, scored in found.groupby("model"):
@@ -131,23 +134,27 @@ def test_all_compared_models_find_returns_in_the_last_fifth(spark, medium_dir):
     assert flagged["logistic_l1"] > flagged["logistic_l2"]
 
 
-def test_the_risk_ranking_never_sees_the_outcomes_it_ranks(spark, medium_dir, tmp_path):
-    ranked = frame(return_models.return_risk_ranking(spark, medium_dir), "place")
+@pytest.mark.job(return_models.return_risk_ranking, "medium_dir")
+def test_the_risk_ranking_never_sees_the_outcomes_it_ranks(run, spark, medium_dir, tmp_path):
+    ranked = run.frame("place")
     assert ranked.place.tolist() == list(range(1, len(ranked) + 1))
     assert ranked.risk.is_monotonic_decreasing
     assert pairwise_auc(ranked.label, ranked.risk) > 0.75
 
     earlier = f"FROM order_returns WHERE order_id NOT IN {tuple(ranked.order_id)}"
-    folder = derived_tables(medium_dir, tmp_path, order_lines="FROM order_lines", order_returns=earlier)
+    folder = derived_tables(medium_dir, tmp_path, order_returns=earlier)
     blind = frame(return_models.return_risk_ranking(spark, folder), "order_id")
     assert not blind.label.any()
     np.testing.assert_allclose(blind.risk, ranked.sort_values("order_id").risk, 1e-10)
 
 
-def test_the_risk_ranking_covers_the_orders_that_began_in_the_latest_year(spark, messy_dir, lines):
-    ranked = frame(return_models.return_risk_ranking(spark, messy_dir), "order_id")
+@pytest.mark.job(return_models.return_risk_ranking, "messy_dir")
+def test_the_risk_ranking_covers_the_orders_that_began_in_the_latest_year(run, lines):
+    ranked = run.frame("order_id")
     orders = lines.assign(year=pd.to_datetime(lines.ordered_on).dt.year).groupby("order_id")
-    summary = orders.agg(year=("year", "min"), line_count=("row_id", "size"), label=("label", "max"))
+    summary = orders.agg(
+        year=("year", "min"), line_count=("row_id", "size"), label=("label", "max")
+    )
     latest = summary[summary.year == summary.year.max()].drop(columns="year").reset_index()
     assert ranked[list(latest)].values.tolist() == latest.values.tolist()
     assert ranked.risk.between(0, 1).all()

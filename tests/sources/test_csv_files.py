@@ -6,10 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthmart.sources import archive, csv_files
+from hearthmart.sources.importing import import_csv
 from hearthmart.sources.schemas import BIGINT, DOUBLE, TEXT, Layout
+from hearthmart.sources.tables import read_table
 from tests.helpers import rows, settings
 
-ITEMS = Layout((("Item.ID", "id", BIGINT), ("Name", "name", TEXT), ("Cost", "cost", DOUBLE)), ("id",))
+ITEMS = Layout(
+    fields=(("Item.ID", "id", BIGINT), ("Name", "name", TEXT), ("Cost", "cost", DOUBLE)),
+    required=("id",),
+)
 HEADER = "Item.ID,Name,Cost"
 
 
@@ -40,7 +45,8 @@ def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):
     with settings(spark, tiny):
         lines = csv_files.read_lines(spark, str(tmp_path)).collect()
     assert len(lines) == 602
-    assert sorted(line[:2] for line in lines if line.is_header) == [("a.csv", HEADER), ("b.csv", HEADER)]
+    headers = sorted(line[:2] for line in lines if line.is_header)
+    assert headers == [("a.csv", HEADER), ("b.csv", HEADER)]
 
 
 def test_headers_are_checked_per_file(spark, tmp_path):
@@ -73,7 +79,8 @@ def test_a_long_archived_file_is_restored_in_headed_pieces(spark, tmp_path):
 
     archive.restore_files(stored.orderBy(F.hash("line_text")), str(tmp_path), lines_per_piece=4)
 
-    pieces = [gzip.decompress(p.read_bytes()).decode().split() for p in sorted(tmp_path.rglob("*.txt.gz"))]
+    zipped = sorted(tmp_path.rglob("*.txt.gz"))
+    pieces = [gzip.decompress(piece.read_bytes()).decode().split() for piece in zipped]
     assert pieces == [[HEADER, *texts[1:4]], [HEADER, *texts[4:8]], [HEADER, *texts[8:]]]
     restored = archive.read_restored_lines(spark, str(tmp_path)).where("NOT is_header")
     assert rows(restored.drop("is_header")) == rows(stored.where("line_no > 1").drop("line_no"))
@@ -83,3 +90,15 @@ def test_an_empty_archive_has_no_lines(spark, tmp_path):
     stored = spark.createDataFrame([], "file_name string, line_no int, line_text string")
     archive.restore_files(stored, str(tmp_path))
     assert archive.read_restored_lines(spark, str(tmp_path)).collect() == []
+
+
+def test_imported_files_become_an_input_table_unless_a_header_is_wrong(spark, tmp_path):
+    (tmp_path / "returns.csv").write_text("\ufeffOrder ID,Returned,Region\r\nA1,Yes,\r\nA2\r\n")
+    files, data_dir = str(tmp_path / "returns.csv"), str(tmp_path / "data")
+    with pytest.raises(ValueError, match="returns.csv should start with Row.ID"):
+        import_csv(spark, "order_lines", files, data_dir)
+    assert not (tmp_path / "data").exists()
+
+    assert rows(import_csv(spark, "order_returns", files, data_dir)) == [("ok", 1), ("rejected", 1)]
+    assert rows(read_table(spark, data_dir, "order_returns")) == [("A1", "Yes", None)]
+    assert rows(read_table(spark, data_dir, "order_returns_quarantine")) == [("returns.csv", "A2")]

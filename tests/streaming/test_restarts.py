@@ -93,7 +93,7 @@ def test_returns_match_earlier_and_later_lines_once(lines, returns, tmp_path):
         return rows(keep_returned_lines(lines.stream, returns.stream, str(tmp_path)))
 
     def line(row_id, order_id):
-        return {"row_id": row_id, "order_id": order_id, "order_date": "1/2/14", "profit_amount": "$3"}
+        return {"row_id": row_id, "order_id": order_id, "profit_amount": "$3", **sale("1/2/14", 1)}
 
     lines.deliver(line(1, "early"), line(2, "kept"))
     returns.deliver(report("late"), report("kept", "No"), report("unknown"))
