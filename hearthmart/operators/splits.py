@@ -9,7 +9,8 @@ from hearthmart.functions.randomness import shuffle_key, shuffle_key_sql, unifor
 from hearthmart.functions.sql_text import identifier, literal
 from hearthmart.operators.joins import lookup
 from hearthmart.operators.ordering import Order, number_rows
-from hearthmart.parallel import together
+from hearthmart.parallel import map_together, together
+from hearthmart.workspace import materialize
 
 
 def is_held_out(key: str, share: float | Column, seed: int) -> Column:
@@ -110,6 +111,15 @@ def add_consecutive_fold(df: DataFrame, key: str, folds: int) -> DataFrame:
     return df.withColumn("fold", fold)
 
 
+def stratified_fold(labels: DataFrame, key: str, folds: int, label: str = "label") -> Column:
+    """The ``fold`` of :func:`assign_folds` within either class of a 0/1 label, as an expression."""
+    stored, positive = materialize(labels.select(key, label)), F.col(label) == 1
+    (of_positives,), (of_negatives,) = map_together(
+        lambda members: KeyOrder(stored.where(members), key).folds(folds), [positive, ~positive]
+    )
+    return F.when(positive, of_positives).otherwise(of_negatives)
+
+
 def add_balanced_weight(df: DataFrame, label: str = "label", name: str = "weight") -> DataFrame:
     """Add the row weight ``rows / (classes * rows of the class)``, so classes weigh the same."""
     classes = Window.partitionBy()

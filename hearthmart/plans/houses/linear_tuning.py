@@ -16,7 +16,7 @@ from hearthmart.models.linear import (
 )
 from hearthmart.models.moments import collect_moments
 from hearthmart.models.target import LOG, LOG1P
-from hearthmart.operators.splits import KeyOrder, add_consecutive_fold, is_held_out
+from hearthmart.operators.splits import KeyOrder, is_held_out
 from hearthmart.plans.houses import recipes
 from hearthmart.plans.houses.matrix import (
     HouseMatrix,
@@ -50,7 +50,7 @@ def _median_ranked_matrix(spark: SparkSession, data_dir: str, folder: str | None
 
 
 def _validation_curve(matrix: HouseMatrix, path: PenaltyPath) -> DataFrame:
-    training = add_consecutive_fold(matrix.training(LOG), KEY, REPORT_FOLDS)
+    training = matrix.training(LOG, REPORT_FOLDS)
     cells = collect_moments(training, ["fold", "held_out"])
     holdout_mse = F.lit(None).cast("double")
     if cells.values("held_out") == [False, True]:
@@ -152,10 +152,10 @@ def nested_lasso(
 
     Reports the mean, which unlike the score of a plain search is not flattered by the choice.
     """
-    training = _median_onehot_matrix(spark, data_dir, features_dir).training(LOG)
-    outer, inner = KeyOrder(training, KEY).nested_folds(outer_folds, inner_folds)
+    matrix = _median_onehot_matrix(spark, data_dir, features_dir)
+    outer, inner = KeyOrder(matrix.train, KEY).nested_folds(outer_folds, inner_folds)
     folds = {"outer": outer, **{f"inner_{i}": fold for i, fold in enumerate(inner)}}
-    cells = collect_moments(training.withColumns(folds), list(folds))
+    cells = collect_moments(matrix.training(LOG).withColumns(folds), list(folds))
     path = PenaltyPath(Lasso(), LASSO_CURVE_ALPHAS)
     searches = {f"inner_{fold}": fold for fold in cells.values("outer")}
     rows = []
@@ -189,7 +189,7 @@ def penalty_grid_search(
         net = ElasticNet(normalize=True, l1_ratio=tenths / 10)
         paths["elastic_net", tenths] = PenaltyPath(net, DOLLAR_ELASTIC_ALPHAS)
     matrix = _median_ranked_matrix(spark, data_dir, features_dir)
-    cells = collect_moments(add_consecutive_fold(matrix.training(), KEY, folds), ["fold"])
+    cells = collect_moments(matrix.training(folds=folds), ["fold"])
     model, l1_tenths = (F.lit(list(labels))[F.col("path")] for labels in zip(*paths))
     scores = score_paths(spark, cells, list(paths.values()), "fold")
     scores = materialize(

@@ -12,10 +12,11 @@ from hearthmart.functions.sql_text import identifier
 from hearthmart.models.target import IDENTITY, LabelScale
 from hearthmart.operators.layout import repeatable_layout
 from hearthmart.operators.reshape import number_columns, stack_tagged
+from hearthmart.operators.splits import add_consecutive_fold
 from hearthmart.plans.houses.tables import KEY, PRICE, SPLIT, on_all_cores, read_houses, without
 from hearthmart.sources import csv_files, folders
 from hearthmart.sources.outputs import JobOutput, export_path, table_path
-from hearthmart.workspace import materialize
+from hearthmart.workspace import materialize, store_by
 
 # Every fifth house id is held out, so that all models are compared on the same houses.
 HOLDOUT_INTERVAL = 5
@@ -39,12 +40,13 @@ def add_label(sold: DataFrame, scale: LabelScale) -> DataFrame:
 
 @dataclass(frozen=True)
 class HouseMatrix:
-    """Training and test houses with the same named ``features``, and the price beside them.
+    """``train`` and ``test`` houses with the same named ``features``; only the former has prices.
 
-    ``preparation`` makes these vectors from rows like those the matrix was made from.
+    ``preparation`` makes such vectors from rows like those that the matrix was made from.
     """
 
-    rows: DataFrame
+    train: DataFrame
+    test: DataFrame
     names: Sequence[str]
     preparation: Transformer
 
@@ -56,7 +58,7 @@ class HouseMatrix:
         columns: Sequence[str] | None = None,
         repeatable: bool = False,
     ) -> "HouseMatrix":
-        """Fit ``recipe``, and store the vectors of ``columns``, by default of all its features.
+        """Fit ``recipe`` and assemble ``columns``, by default all of its features.
 
         Models that draw random numbers need ``repeatable``, which costs one shuffle.
         """
@@ -64,18 +66,17 @@ class HouseMatrix:
         features = feature_columns(prepared)
         assemble = Assemble(columns or features)
         carried = without(prepared.columns, *features)
-        rows = assemble.transform(prepared).select(*carried, "features")
+        vectors = assemble.transform(prepared).select(*carried, "features")
+        stored = store_by(vectors, SPLIT, "house_matrix")
+        train, test = only_split(stored, "train"), only_split(stored, "test").drop(PRICE)
         if repeatable:
-            rows = repeatable_layout(rows, KEY, only_split(houses, "train").count())
-        return cls(materialize(rows), assemble.names, PipelineModel([*fitted.stages, assemble]))
+            train = materialize(repeatable_layout(train, KEY, train.count()))
+        return cls(train, test, assemble.names, PipelineModel([*fitted.stages, assemble]))
 
-    def training(self, scale: LabelScale = IDENTITY) -> DataFrame:
-        """The sold houses, with ``label`` and ``held_out``."""
-        return add_label(only_split(self.rows, "train"), scale)
-
-    def test(self) -> DataFrame:
-        """The houses to be priced."""
-        return only_split(self.rows, "test").drop(PRICE)
+    def training(self, scale: LabelScale = IDENTITY, folds: int | None = None) -> DataFrame:
+        """The sold houses with ``label``, ``held_out`` and, given ``folds``, their ``fold``."""
+        labelled = add_label(self.train, scale)
+        return add_consecutive_fold(labelled, KEY, folds) if folds else labelled
 
 
 def house_matrix(

@@ -79,7 +79,7 @@ class PriceModels:
         held_out = self.matrix.training(self.scale).where("held_out")
         scored = {
             "holdout": self.holdout.transform(held_out),
-            "test": self.final.transform(self.matrix.test()),
+            "test": self.final.transform(self.matrix.test),
         }
         dollars = self.scale.undo("prediction")
         priced = stack_tagged(scored, SPLIT).drop("features")

@@ -12,7 +12,7 @@ from hearthmart.sources.delivered_table import DeliveredTable
 from hearthmart.sources.outputs import JobOutput, table_path
 from hearthmart.sources.schemas import ORDER_LINES
 from hearthmart.sources.tables import read_table
-from hearthmart.workspace import new_run_folder
+from hearthmart.workspace import new_run_folder, store_by
 
 
 def load_order_files(
@@ -40,9 +40,10 @@ def upsert_order_deliveries(
     table = DeliveredTable(spark, folder, key="row_id")
     lines = archive.archived_lines(read_table(spark, data_dir, "order_csv"))
     pending = lines.where(~F.col("delivery_no").isin(sorted(table.deliveries_done())))
+    parsed = csv_files.parse_records(pending, ORDER_LINES)
     _, records, deliveries = together(
         lambda: table.start(read_order_lines(spark, data_dir)),
-        lambda: _stage_by_delivery(csv_files.parse_records(pending, ORDER_LINES)),
+        lambda: store_by(parsed, "delivery_no", "delivered_records"),
         pending.select("delivery_no").distinct().collect,
     )
     for (delivery_no,) in sorted(deliveries):
@@ -52,14 +53,6 @@ def upsert_order_deliveries(
     return table.read()
 
 
-def _stage_by_delivery(records: DataFrame) -> DataFrame:
-    """Parse once, and store the records so that each merge reads only its own."""
-    spark = records.sparkSession
-    folder = new_run_folder(spark, "delivered_records")
-    records.write.partitionBy("delivery_no").parquet(folder)
-    return spark.read.schema(records.schema).parquet(folder)
-
-
 def clean_order_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

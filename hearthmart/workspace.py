@@ -44,3 +44,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and continue from a reliable checkpoint that outlives any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def store_by(df: DataFrame, column: str, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but later scans read only their values of ``column``.
+
+    It writes a partitioned Parquet table, so they also read only the columns that they need.
+    """
+    folder = new_run_folder(df.sparkSession, purpose)
+    df.write.partitionBy(column).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -5,10 +5,11 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.regression import LinearRegression
 
+from hearthmart.features.columns import Derive
 from hearthmart.features.components import PrincipalComponents
 from hearthmart.models.ensembles import AveragingRegressor, StackedModel, StackingRegressor
 from hearthmart.models.linear import LeastSquares, Ridge
-from hearthmart.models.subsets import SegmentedRegressor, cross_fit
+from hearthmart.models.subsets import RoutedModel, SegmentedRegressor, cross_fit
 from hearthmart.models.target import LOG, LabelScale, TransformedTarget
 from hearthmart.models.trees import regression_tree
 from tests import brute_force
@@ -55,6 +56,14 @@ def test_segments_have_their_own_models_and_no_segment_has_none(problem, regress
     np.testing.assert_allclose(predictions(model, problem), expected)
 
 
+def test_a_routed_row_reaches_no_other_model(problem):
+    models = {
+        fold: Derive({"prediction": f"if(fold = {fold}, label, raise_error('wrong model'))"})
+        for fold in range(3)
+    }
+    np.testing.assert_array_equal(predictions(RoutedModel("fold", models), problem), problem.y)
+
+
 def test_averaging_any_regressors_leaves_them_unchanged(problem):
     mllib = LinearRegression(regParam=0.1)
     settings = mllib.extractParamMap()

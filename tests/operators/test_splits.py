@@ -8,6 +8,7 @@ from hearthmart.operators.splits import (
     add_consecutive_fold,
     assign_folds,
     fold_of_position,
+    stratified_fold,
 )
 from tests.brute_force import consecutive_folds
 from tests.helpers import executed_plan, one_column, values
@@ -54,7 +55,9 @@ def test_inner_folds_cut_what_the_outer_fold_leaves(keys):
 
 def test_each_stratum_is_cut_on_its_own(spark):
     table = one_column(spark, [0, 1, 0, 0, 1, 0, 0], "int", "label")
-    assert values(assign_folds(table, "id", 2, ["label"]), "fold") == [0, 0, 0, 0, 1, 1, 1]
+    expected = [0, 0, 0, 0, 1, 1, 1]
+    assert values(assign_folds(table, "id", 2, ["label"]), "fold") == expected
+    assert values(table.withColumn("fold", stratified_fold(table, "id", 2)), "fold") == expected
 
 
 @pytest.mark.parametrize(
