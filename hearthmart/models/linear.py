@@ -50,12 +50,10 @@ class LinearModel(Stage, Model):
         spread = change @ moments.feature_scatter @ change / moments.count
         return float(np.sqrt(shift**2 + max(spread, 0.0)))
 
-    def towards(self, other: "LinearModel", share: float) -> "LinearModel":
-        """The model that lies ``share`` of the way from this one to ``other``."""
-        return LinearModel(
-            (1 - share) * self.intercept + share * other.intercept,
-            (1 - share) * self.coefficients + share * other.coefficients,
-        )
+    def midpoint(self, other: "LinearModel") -> "LinearModel":
+        """The model half-way between this one and ``other``."""
+        intercept = (self.intercept + other.intercept) / 2
+        return LinearModel(intercept, (self.coefficients + other.coefficients) / 2)
 
 
 def sorted_coefficients(

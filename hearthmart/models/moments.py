@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from hearthmart.functions.sql_text import column
 from hearthmart.models.blocks import as_block
 
-# Maps a block's features and labels to the features, labels and optional row weights to summarise.
-View = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+# Maps a block's features and labels to the arguments of ``Moments.of``.
+View = Callable[[np.ndarray, np.ndarray], tuple]
 
 MERGE_FAN_IN = 16
 MAX_SUMMARY_BYTES = 256 * 1024 * 1024
@@ -34,9 +34,13 @@ _PARTIALS = "view long, cell string, slot long, moments binary"
 
 @dataclass(frozen=True)
 class Moments:
-    """A summary of weighted rows. The last entry of each vector and matrix is the label's."""
+    """A summary of weighted rows. The last entry of each vector and matrix is the label's.
+
+    ``loss`` is any total that an iterative fit wants summed in the same scan.
+    """
 
     count: float
+    loss: float
     mean: np.ndarray
     low: np.ndarray
     high: np.ndarray
@@ -44,15 +48,19 @@ class Moments:
 
     @classmethod
     def of(
-        cls, block: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None
+        cls,
+        block: np.ndarray,
+        labels: np.ndarray,
+        weights: np.ndarray | None = None,
+        loss: float = 0.0,
     ) -> "Moments":
         """The moments of a block of feature rows and their labels."""
         rows = np.column_stack([block, labels])
         weights = np.ones(len(rows)) if weights is None else weights
-        count = weights.sum()
+        count = float(weights.sum())
         mean = weights @ rows / count
         centred = (rows - mean) * np.sqrt(weights)[:, None]
-        return cls(float(count), mean, rows.min(axis=0), rows.max(axis=0), centred.T @ centred)
+        return cls(count, loss, mean, rows.min(axis=0), rows.max(axis=0), centred.T @ centred)
 
     def __add__(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows (Chan, Golub and LeVeque, 1979)."""
@@ -61,6 +69,7 @@ class Moments:
         between = np.outer(shift, shift * (self.count * other.count / count))
         return Moments(
             count,
+            self.loss + other.loss,
             self.mean + shift * (other.count / count),
             np.minimum(self.low, other.low),
             np.maximum(self.high, other.high),
@@ -93,18 +102,18 @@ class Moments:
     def to_bytes(self) -> bytes:
         """The numbers in a row, with only one triangle of the symmetric matrix."""
         triangle = self.scatter[np.tri(len(self.mean), dtype=bool)]
-        head = [len(self.mean), self.count]
+        head = [len(self.mean), self.count, self.loss]
         return np.concatenate([head, self.mean, self.low, self.high, triangle]).tobytes()
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "Moments":
         """The inverse of :meth:`to_bytes`."""
-        (side, count), numbers = np.split(np.frombuffer(data), [2])
+        (side, count, loss), numbers = np.split(np.frombuffer(data), [3])
         *vectors, triangle = np.split(numbers, int(side) * np.arange(1, 4))
         lower = np.tri(int(side), dtype=bool)
         scatter = np.empty(lower.shape)
         scatter[lower] = scatter.T[lower] = triangle
-        return cls(float(count), *vectors, scatter)
+        return cls(float(count), float(loss), *vectors, scatter)
 
 
 def _pooled(parts: Iterable[Moments]) -> Moments:

@@ -19,14 +19,16 @@ from hearthmart.stage import Stage
 MAX_SUBSETS = 256
 
 
-def add_predictions(df: DataFrame, models: Mapping[str, Transformer]) -> DataFrame:
-    """Add each model's prediction under its name. All are computed in the same scan."""
+def add_predictions(
+    df: DataFrame, models: Mapping[str, Transformer], output: str = "prediction"
+) -> DataFrame:
+    """Add each model's ``output`` under the model's name. All are computed in the same scan."""
     # A pipeline may replace the vector, so each model gets it back from a spare copy.
     spare = f"_spare_features_{len(df.columns)}"
     kept = [f"{spare} AS features" if c == "features" else identifier(c) for c in df.columns]
     df = df.withColumn(spare, F.col("features"))
     for name, model in models.items():
-        df = model.transform(df).selectExpr(spare, *kept, f"prediction AS {identifier(name)}")
+        df = model.transform(df).selectExpr(spare, *kept, f"{output} AS {identifier(name)}")
         kept.append(identifier(name))
     return df.drop(spare)
 
