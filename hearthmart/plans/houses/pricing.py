@@ -31,9 +31,9 @@ def name_fit_and_holdout(training: DataFrame) -> DataFrame:
 
 
 def export_predictions(output: JobOutput, prices: DataFrame) -> None:
-    """Write the CSV export ``predictions`` with the header ``Id,SalePrice``."""
+    """Write the CSV export ``predictions`` with the header ``Id,SalePrice``, in key order."""
     named = prices.select(F.col(KEY).alias("Id"), F.col(PREDICTED_PRICE).alias("SalePrice"))
-    output.export("predictions", named)
+    output.export("predictions", named.orderBy("Id"))
 
 
 def report_holdout(output: JobOutput, prices: DataFrame) -> None:

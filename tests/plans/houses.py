@@ -50,7 +50,7 @@ def load_houses(features_sql: str, data_dir: str) -> Houses:
 def published_prices(run) -> pd.DataFrame:
     """A job's prices, once it is seen to have exported the test ones and scored the others."""
     prices = run.frame("split", "house_id")
-    exported, test = run.export("predictions").sort_values("Id"), prices[prices.split == "test"]
+    exported, test = run.export("predictions"), prices[prices.split == "test"]
     assert list(exported) == ["Id", "SalePrice"]
     assert exported.Id.tolist() == test.house_id.tolist()
     np.testing.assert_allclose(exported.SalePrice, test.predicted_price)
