@@ -5,11 +5,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.features.columns import Projection
-from hearthmart.functions.names import feature_name, level_columns
+from hearthmart.functions.names import level_columns
 from hearthmart.functions.sql_text import identifier, literal
 from hearthmart.operators.levels import level_sql, melt_levels
 from hearthmart.operators.reshape import number_columns
@@ -102,15 +102,6 @@ class OneHotEncoder(Stage, Estimator):
         return MultiHotEncoder(groups, self.drop_first, self.flag_missing).fit(dataset)
 
 
-def indicators_that_hold(columns: Sequence[str]) -> Column:
-    """The sorted, readable names of those indicator ``columns`` that are 1 in a row."""
-    names = ", ".join(
-        f"if({identifier(name)} = 1, {literal(feature_name(name))}, NULL)"
-        for name in sorted(columns, key=feature_name)
-    )
-    return F.expr(f"array_compact(array({names}))")
-
-
 @dataclass
 class SpreadAmounts(Projection):
     """Adds columns ``prefix=level`` that sum the amounts whose type is that level."""

@@ -22,6 +22,7 @@ from hearthmart.workspace import materialize
 
 # Keeps a value that lies on a bin edge from falling below it through floating-point error.
 _EDGE_TOLERANCE = 1e-9
+_STANDARD_NORMAL = NormalDist()
 _WHISKER_REACH = 1.5
 _BANDWIDTHS_OF_MARGIN = 3
 _KOLMOGOROV_TERMS = 100
@@ -136,15 +137,19 @@ def _kolmogorov_tail(z: Column) -> Column:
     return F.when(z < _KOLMOGOROV_CERTAIN_BELOW, 1.0).when(series > 1, 1.0).otherwise(series)
 
 
-def normality_test(df: DataFrame, value: str) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance from N(0, 1), with its asymptotic p-value.
+def normality_test(df: DataFrame, value: str, against: NormalDist = _STANDARD_NORMAL) -> DataFrame:
+    """The exact Kolmogorov-Smirnov distance from normal distributions, with asymptotic p-values.
 
-    ``scaling`` is ``raw`` for the values as they are and ``standardized`` for their z-scores. One
-    distributed sort serves both, because standardising keeps the order.
+    ``scaling`` is ``raw`` for the distribution ``against`` and ``standardized`` for the one with
+    the values' own mean and deviation. One distributed sort serves both.
     """
     values = column(value)
-    mean, deviation = df.agg(F.avg(values), F.when(varies(values), F.stddev_pop(values))).first()
-    scalings = {"raw": "value", "standardized": f"(value - {literal(mean)}) / {literal(deviation)}"}
+    own = df.agg(F.avg(values), F.when(varies(values), F.stddev_pop(values))).first()
+    normals = {"raw": (against.mean, against.stdev), "standardized": own}
+    scalings = {
+        name: f"(value - {literal(mean)}) / {literal(deviation)}"
+        for name, (mean, deviation) in normals.items()
+    }
     steps = running_total(value_counts(df, value), ["value"], F.col("rows"))
     below, through = F.col("before"), F.col("before") + F.col("rows")
     expected, total = F.col("expected"), F.col("total")
@@ -161,8 +166,7 @@ def normality_test(df: DataFrame, value: str) -> DataFrame:
 def qq_table(df: DataFrame, value: str) -> DataFrame:
     """Exact percentiles 1 to 99 against normal quantiles, with the line through the quartiles."""
     probabilities = [percent / 100 for percent in range(1, 100)]
-    normal = NormalDist()
-    normal_quantiles = F.expr(literal([normal.inv_cdf(p) for p in probabilities]))
+    normal_quantiles = F.expr(literal([_STANDARD_NORMAL.inv_cdf(p) for p in probabilities]))
     percentiles = Window.partitionBy()
 
     def quartile(probability: float) -> Column:
@@ -171,7 +175,7 @@ def qq_table(df: DataFrame, value: str) -> DataFrame:
 
     percent = F.rint(F.col("probability") * 100).cast("int")
     z = F.element_at(normal_quantiles, percent)
-    z1, z3 = normal.inv_cdf(0.25), normal.inv_cdf(0.75)
+    z1, z3 = _STANDARD_NORMAL.inv_cdf(0.25), _STANDARD_NORMAL.inv_cdf(0.75)
     line = quartile(0.25) + (quartile(0.75) - quartile(0.25)) * ((z - z1) / (z3 - z1))
     return quantile_rows(value_counts(df, value), probabilities).select(
         percent.alias("percent"), z.alias("normal_quantile"), "quantile", line.alias("line_value")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 _SMALLEST_TASK_BYTES = 512 * 1024
 _FULL_TASK_BYTES = 2 * 1024 * 1024
-_SMALLEST_TASK_ROWS = 3_000
+_SMALLEST_TASK_ROWS = 5_000
 _LARGEST_TASK_ROWS = 250_000
 
 

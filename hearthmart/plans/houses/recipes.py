@@ -105,18 +105,20 @@ def category_encoder(encoding: Encoding, columns: Sequence[str]) -> Estimator:
     return encoders[encoding]
 
 
-def _merging_stages(*fitted_alongside: Estimator) -> list[Estimator | Transformer]:
+def _merging_stages(
+    *fitted_alongside: Estimator, unfinished_twice: bool = False
+) -> list[Estimator | Transformer]:
     """Merge sibling columns; estimators that do not depend on the result are fitted meanwhile."""
     fills = {
         **dict.fromkeys(MERGED_CATEGORIES, "Unknown"),
         **dict.fromkeys(MERGED_NUMBERS + FLOOR_AREAS, 0),
     }
-    # An unfinished part takes its area from a third column, which counts once if both parts are.
+    # An unfinished part takes its area from a third column.
     unfinished_areas = {
         "bsmt_fin_sf1": "if(bsmt_fin_type1 = 'Unf', bsmt_unf_sf, bsmt_fin_sf1)",
-        "bsmt_fin_sf2": """
+        "bsmt_fin_sf2": f"""
             CASE WHEN bsmt_fin_type2 != 'Unf' THEN bsmt_fin_sf2
-                 WHEN bsmt_fin_type1 != 'Unf' THEN bsmt_unf_sf
+                 WHEN bsmt_fin_type1 != 'Unf' OR {unfinished_twice} THEN bsmt_unf_sf
                  ELSE 0 END""",
     }
     return [
@@ -141,14 +143,21 @@ def merging_recipe() -> Pipeline:
 
 
 def main_recipe(
-    encoding: Encoding = "ranked", correct_skew: bool = True, keep_raw: str | None = None
+    encoding: Encoding = "ranked",
+    correct_skew: bool = True,
+    keep_raw: str | None = None,
+    unfinished_twice: bool = False,
 ) -> Pipeline:
-    """Merge, fill gaps, score grades, correct skew and encode; ``keep_raw`` is left as it came."""
+    """Merge, fill gaps, score grades, correct skew and encode; ``keep_raw`` is left as it came.
+
+    If both parts of a basement are unfinished, that area counts once unless ``unfinished_twice``.
+    """
+    learned_fills = [FillGroupMedian("lot_frontage", "neighborhood"), FillMode(MODE_FILLED)]
     final_steps = [category_encoder(encoding, without(PLAIN_CATEGORIES + SALE_DATE, keep_raw))]
     if correct_skew:
         final_steps.insert(0, SkewCorrector(*SKEW_SETTINGS["main"], exclude=[KEY, PRICE]))
     stages = [
-        *_merging_stages(FillGroupMedian("lot_frontage", "neighborhood"), FillMode(MODE_FILLED)),
+        *_merging_stages(*learned_fills, unfinished_twice=unfinished_twice),
         FillConstant({**dict.fromkeys(GARAGE_NUMBERS, 0), "functional": "Typ"}),
         OrdinalEncoder(GRADES, GRADE_SCORES),
         AsText(["ms_sub_class", *SALE_DATE]),

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hearthmart.session import build_session
-from tests.helpers import settings
-from tests.messy_tables import write_messy_tables
+from tests.helpers import run_sql, settings
+from tests.messy_tables import TABLES, write_messy_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +60,11 @@ def medium_dir() -> str:
 def messy_dir(small_dir, tmp_path_factory) -> str:
     """The small tables with odd rows added."""
     return write_messy_tables(small_dir, tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def bare_dir(small_dir, tmp_path_factory) -> str:
+    """Seven training houses, none of them held out, and no rows in any other table."""
+    tables = {name: run_sql(f"FROM {name} LIMIT 0", small_dir) for name in TABLES}
+    tables["house_train"] = run_sql("FROM house_train WHERE house_id % 5 != 0 LIMIT 7", small_dir)
+    return write_tables(tmp_path_factory.mktemp("bare"), tables)

@@ -1,3 +1,5 @@
+from statistics import NormalDist
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -95,6 +97,12 @@ def test_normality_test_counts_ties(spark, any_layout):
         assert result == pytest.approx(kolmogorov_smirnov(numbers))
 
 
+def test_values_can_be_tested_against_any_normal_distribution(spark):
+    table = one_column(spark, [1.0, 3.0, 9.0], "double")
+    raw, _ = rows(normality_test(table, "x", against=NormalDist(4, 2)))
+    assert raw[2:] == pytest.approx(kolmogorov_smirnov(np.array([-1.5, -0.5, 2.5])))
+
+
 def test_constant_values_cannot_be_standardised(spark):
     raw, standardized = rows(normality_test(one_column(spark, [0.0] * 3, "double"), "x"))
     assert raw[:3] == ("raw", 3, pytest.approx(0.5))

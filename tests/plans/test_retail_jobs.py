@@ -122,6 +122,15 @@ def test_each_fold_is_scored_by_the_optimum_of_the_others(run, medium_dir):
     assert training.accuracy[2] == pytest.approx(np.mean(((probability > 0.5) == labels)[fitting]))
 
 
+@pytest.mark.job(return_models.return_logistic_folds, "messy_dir", encoding="ranked", folds=3)
+def test_every_odd_line_gets_a_fold_of_its_class_and_a_probability(run, lines):
+    found = run.frame("row_id")
+    assert found.row_id.tolist() == lines.row_id.tolist()
+    assert found.probability.between(0, 1).all()
+    for _, members in found.groupby("label"):
+        assert members.fold.tolist() == consecutive_folds(len(members), 3).tolist()
+
+
 @pytest.mark.job(return_models.return_model_comparison, "medium_dir")
 def test_all_compared_models_find_returns_in_the_last_fifth(run, medium_dir):
     found = run.frame("model", "row_id")
