@@ -61,10 +61,12 @@ def partial_least_squares_path(gram: np.ndarray, target: np.ndarray, components:
     rotations, loadings = np.zeros_like(path), np.zeros_like(path)
     unexplained = target.copy()
     for index in range(components):
-        if np.linalg.norm(unexplained) <= _RANK_TOLERANCE * np.linalg.norm(target):
-            break
         rotation = unexplained - (loadings @ unexplained) @ rotations
-        rotation /= np.sqrt(rotation @ gram @ rotation)
+        variance = rotation @ gram @ rotation
+        explained = np.linalg.norm(unexplained) <= _RANK_TOLERANCE * np.linalg.norm(target)
+        if explained or variance <= _RANK_TOLERANCE * (rotation @ rotation):
+            break
+        rotation /= np.sqrt(variance)
         rotations[index], loadings[index] = rotation, gram @ rotation
         step = rotation @ unexplained
         path[index:] += step * rotation

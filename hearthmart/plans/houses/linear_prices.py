@@ -42,7 +42,7 @@ from hearthmart.plans.houses.pricing import (
     PriceModels,
     name_fit_and_holdout,
 )
-from hearthmart.plans.houses.tables import KEY, PRICE, SPLIT, read_houses
+from hearthmart.plans.houses.tables import KEY, PRICE, SPLIT, on_all_cores, read_houses
 from hearthmart.sources.outputs import JobOutput
 from hearthmart.sources.tables import read_table, table_of_rows, table_of_tuples
 from hearthmart.validation.penalties import PenaltyPath, fold_rmse_rows, search_penalties
@@ -192,7 +192,7 @@ def lasso_coefficient_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tier_study(spark: SparkSession, data_dir: str) -> LinearStudy:
     tiers = read_table(spark, data_dir, "neighborhood_tiers")
-    houses = lookup(read_houses(spark, data_dir), tiers, ["neighborhood"])
+    houses = lookup(on_all_cores(read_houses(spark, data_dir)), tiers, ["neighborhood"])
     return LinearStudy.of(houses, recipes.main_recipe("ranked"), LOG, by=["tier"])
 
 

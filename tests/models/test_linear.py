@@ -78,6 +78,16 @@ def test_lasso_paths_are_optimal_with_copied_columns_and_few_rows(seed, rows, fe
         assert brute_force.l1_optimality_gap(gradient, weights, alpha) < 1e-7
 
 
+@settings(max_examples=150, deadline=None, derandomize=True)
+@given(st.integers(0, 10**6), st.integers(2, 30), st.integers(1, 14))
+def test_surplus_components_never_spoil_a_partial_least_squares_fit(seed, rows, rank):
+    rng = np.random.default_rng(seed)
+    factors = rng.normal(size=(rows, rank)) * 10 ** rng.uniform(-2, 2, rank)
+    x, y = factors @ rng.normal(size=(rank, 120)) + 2000, rng.normal(size=rows)
+    model = PartialLeastSquares(19).solve(Moments.of(x, y))
+    assert np.mean((x @ model.coefficients + model.intercept - y) ** 2) <= y.var()
+
+
 @pytest.mark.parametrize("regressor", [LeastSquares(), Ridge(), Lasso(), PartialLeastSquares()])
 def test_constant_features_leave_the_mean(regressor):
     model = regressor.solve(Moments.of(np.ones((3, 2)), np.array([1.0, 2, 6])))
