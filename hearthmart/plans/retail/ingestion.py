@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmart.operators.joins import outer_merge
+from hearthmart.operators.layout import use_all_cores
 from hearthmart.operators.reshape import melt
 from hearthmart.parallel import together
 from hearthmart.plans.retail.lines import clean, read_order_lines, read_returns, unreadable_flags
@@ -61,7 +62,7 @@ def clean_order_lines(
     Writes the table ``order_lines``, which has all the original columns too, and a report of the
     unreadable values per column. With ``strict``, unreadable text stops the job.
     """
-    raw = read_order_lines(spark, data_dir)
+    raw = use_all_cores(read_order_lines(spark, data_dir), "row_id")
     with JobOutput(spark, "clean_order_lines", output_dir) as output:
         output.table("order_lines", clean(raw, strict))
     cleaned = spark.read.parquet(table_path(output.folder, "order_lines"))
