@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from hearthmart.features.columns import with_expressions
 from hearthmart.functions.sql_text import literal
-from hearthmart.operators.joins import lookup
+from hearthmart.operators.joins import broadcast_if_small, lookup, size_in_bytes
 from hearthmart.operators.levels import level_sql
+from hearthmart.operators.reshape import stack_tables
 from hearthmart.sources.tables import table_of_tuples
 from hearthmart.workspace import materialize
 
@@ -22,14 +23,14 @@ MAX_INLINED_LEVELS = 128
 class LevelTable:
     """A ``value`` for each ``level`` of each ``feature``, of which there may be any number.
 
-    Columns with few levels are held in ``inlined`` and applied without a join. The levels of the
-    others stay in the distributed table ``joined``.
+    Columns with few levels are held in ``inlined`` and applied without a join. The others have a
+    table in ``joined``, which is broadcast or shuffled according to its measured size.
     """
 
     columns: Sequence[str]
     value_type: str
     inlined: Mapping[str, Mapping[str, float | str]]
-    joined: DataFrame | None
+    joined: Mapping[str, DataFrame]
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "LevelTable":
@@ -38,14 +39,17 @@ class LevelTable:
         capacity = len(columns) * MAX_INLINED_LEVELS
         fetched = rows.limit(capacity + 1).collect()
         sizes = Counter(row.feature for row in fetched)
-        large, joined = [], None
+        joined = {}
         if any(size > MAX_INLINED_LEVELS for size in sizes.values()):
             rows = materialize(rows)
-            sizes = rows.groupBy("feature").count().collect()
-            large = [name for name, size in sizes if size > MAX_INLINED_LEVELS]
-            joined = rows.where(F.col("feature").isin(large))
-            fetched = rows.where(~F.col("feature").isin(large)).collect()
-        inlined = {name: {} for name in columns if name not in large}
+            measures = rows.groupBy("feature").agg(F.count("*"), size_in_bytes(rows))
+            joined = {
+                name: broadcast_if_small(rows.where(F.col("feature") == name), size)
+                for name, levels, size in measures.collect()
+                if levels > MAX_INLINED_LEVELS
+            }
+            fetched = rows.where(~F.col("feature").isin(list(joined))).collect()
+        inlined = {name: {} for name in columns if name not in joined}
         for feature, level, value in fetched:
             inlined[feature][level] = value
         return cls(list(columns), dict(rows.dtypes)["value"], inlined, joined)
@@ -55,7 +59,7 @@ class LevelTable:
         entries = [(name, *pair) for name, found in self.inlined.items() for pair in found.items()]
         schema = f"feature string, level string, value {self.value_type}"
         inlined = table_of_tuples(SparkSession.active(), entries, schema)
-        return inlined if self.joined is None else inlined.unionByName(self.joined)
+        return stack_tables([inlined, *self.joined.values()])
 
     def apply(self, df: DataFrame, assign: Callable[[str, str], Mapping[str, str]]) -> DataFrame:
         """Write the expressions that ``assign`` makes of each column's name and looked-up value.
@@ -66,11 +70,9 @@ class LevelTable:
         for name, values in self.inlined.items():
             found = f"try_element_at({literal(values)}, {level_sql(df, name)})"
             expressions.update(assign(name, found if values else "NULL"))
-        for name in self.columns:
-            if name not in self.inlined:
-                levels = self.joined.where(F.col("feature") == name)
-                table = levels.selectExpr("level AS _level", "value AS _value")
-                keyed = with_expressions(df, {"_level": level_sql(df, name)})
-                df = with_expressions(lookup(keyed, table, ["_level"]), assign(name, "_value"))
-                df = df.drop("_level", "_value")
+        for name, levels in self.joined.items():
+            table = levels.selectExpr("level AS _level", "value AS _value")
+            keyed = with_expressions(df, {"_level": level_sql(df, name)})
+            df = with_expressions(lookup(keyed, table, ["_level"]), assign(name, "_value"))
+            df = df.drop("_level", "_value")
         return with_expressions(df, expressions)

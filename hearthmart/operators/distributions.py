@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthmart.functions.numeric import normal_cdf, normal_density, sum_or_zero, varies
 from hearthmart.functions.sql_text import column, literal
-from hearthmart.operators.joins import lookup
+from hearthmart.operators.joins import lookup, measured
 from hearthmart.operators.ordering import running_total
 from hearthmart.operators.quantiles import (
     QUARTILES,
@@ -63,7 +63,7 @@ def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
 def box_summary(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
     """Per group: exact quartiles, whiskers within 1.5 quartile ranges, and the outliers beyond."""
     counts = materialize(value_counts(df, value, groups))
-    boxes = quantiles_of_counts(counts, QUARTILES, groups)
+    boxes = measured(quantiles_of_counts(counts, QUARTILES, groups))
     reach = _WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
     return (

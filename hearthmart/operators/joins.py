@@ -2,20 +2,46 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmart.functions.numeric import sum_or_zero
 from hearthmart.functions.sql_text import column, identifier
+from hearthmart.workspace import materialize
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+_ROW_OVERHEAD_BYTES = 32
 _MATCHED = "_matched"
 
 
+def size_in_bytes(table: DataFrame) -> Column:
+    """An aggregate for a generous measure of the memory that rows of ``table`` take."""
+    text = F.to_json(F.struct(*map(column, table.columns)))
+    return sum_or_zero(F.octet_length(text) + _ROW_OVERHEAD_BYTES)
+
+
+def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark a table for broadcast if its measured size allows it."""
+    return F.broadcast(table) if measured_bytes <= MAX_BROADCAST_BYTES else table
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """Compute a lookup table, measure it, and mark it for broadcast if it is small.
+
+    Spark takes a summary of a large table to be large, and would shuffle the other side of the join
+    before it found out otherwise.
+    """
+    stored = materialize(table)
+    return broadcast_if_small(stored, stored.agg(size_in_bytes(stored)).first()[0])
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on ``keys``; a null key matches a null key.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Nothing is hinted: Spark
-    broadcasts ``table`` only if it is below the session's size threshold, and otherwise adaptive
-    execution splits the partitions that a hot key of ``rows`` fills.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Spark broadcasts ``table`` if it
+    is known to be small (see :func:`measured`), and otherwise adaptive execution splits the
+    partitions that a hot key of ``rows`` fills.
 
     It can split them only if both inputs come straight from a shuffle. A lookup table is usually
     an aggregate on the same keys, whose partitioning a plain equality join would reuse, leaving

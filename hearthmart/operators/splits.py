@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.functions.randomness import shuffle_key, shuffle_key_sql, uniform_draw
 from hearthmart.functions.sql_text import identifier, literal
-from hearthmart.operators.joins import lookup
 from hearthmart.operators.ordering import Order, number_rows
 from hearthmart.parallel import map_together, together
 from hearthmart.workspace import materialize
@@ -121,7 +120,9 @@ def stratified_fold(labels: DataFrame, key: str, folds: int, label: str = "label
 
 
 def add_balanced_weight(df: DataFrame, label: str = "label", name: str = "weight") -> DataFrame:
-    """Add the row weight ``rows / (classes * rows of the class)``, so classes weigh the same."""
-    classes = Window.partitionBy()
-    weight = F.sum("count").over(classes) / (F.count("*").over(classes) * F.col("count"))
-    return lookup(df, df.groupBy(label).count().select(label, weight.alias(name)), [label])
+    """Add the row weight ``rows / (classes present * rows of the class)`` for a 0/1 label."""
+    positive = F.col(label) == 1
+    positives, negatives = df.agg(F.count_if(positive), F.count_if(~positive)).first()
+    class_share = (positives + negatives) / (2 if positives and negatives else 1)
+    class_rows = F.when(positive, positives).otherwise(negatives)
+    return df.withColumn(name, F.try_divide(F.lit(class_share), class_rows))

@@ -12,7 +12,7 @@ from hearthmart.features.imputers import FillGroupMedian
 from hearthmart.features.scaling import Standardizer
 from hearthmart.functions.sql_text import literal
 from hearthmart.operators import levels
-from hearthmart.operators.joins import lookup
+from hearthmart.operators.joins import lookup, measured
 from hearthmart.operators.quantiles import SKETCH_ACCURACY
 from hearthmart.operators.splits import KeyOrder
 from hearthmart.plans.houses.tables import (
@@ -60,14 +60,14 @@ def fold_safe_rank_codes(spark: SparkSession, data_dir: str, folds: int = 5) ->
     houses = on_all_cores(read_houses(spark, data_dir))
     folded = houses.withColumn("fold", F.when(F.col(SPLIT) == "train", fold))
     cells = levels.melt_levels(folded, CATEGORIES, [SPLIT, KEY, "fold"])
-    coded = lookup(cells, dictionary, ["fold", "feature", "level"]).fillna({"code": 0})
+    coded = lookup(cells, measured(dictionary), ["fold", "feature", "level"]).fillna({"code": 0})
     return coded.select(SPLIT, KEY, "feature", "fold", F.col("code").cast("int"))
 
 
 def first_seen_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the training houses, coded by its value's first appearance; null is -1."""
     houses, columns = on_all_cores(read_train(spark, data_dir)), [*FEATURES, PRICE]
-    dictionary = levels.first_seen_dictionary(houses, columns, KEY)
+    dictionary = measured(levels.first_seen_dictionary(houses, columns, KEY))
     coded = lookup(levels.melt_levels(houses, columns, [KEY]), dictionary, ["feature", "level"])
     return coded.fillna({"code": -1}).select(KEY, "feature", F.col("code").cast("int"))
 

@@ -6,6 +6,7 @@ from hearthmart.features.encoders import (
     FirstSeenEncoder,
     FrequencyIndexEncoder,
     FrequencyRankEncoder,
+    LevelCodes,
     OrdinalEncoder,
 )
 from tests.helpers import executed_plan, one_column, rows, values
@@ -51,7 +52,7 @@ def test_codes_by_first_appearance_and_by_frequency(spark):
     assert codes(spark, FrequencyIndexEncoder(["x"]), levels) == [1, 0, None, 0, 2]
 
 
-def test_few_levels_are_inlined_and_many_are_joined_and_both_decode(spark):
+def test_few_levels_are_inlined_and_many_are_joined_and_both_decode(spark, tmp_path):
     table = spark.range(600).select(
         "id",
         F.get(F.lit(list(AWKWARD_LEVELS)), (F.col("id") % 9).cast("int")).alias("few"),
@@ -63,4 +64,5 @@ def test_few_levels_are_inlined_and_many_are_joined_and_both_decode(spark):
     assert set(values(encoded, "many")) == set(range(1, 401))
     assert list(model.table.inlined) == ["few"]
     assert "Join" in executed_plan(encoded)
-    assert rows(model.decode(encoded)) == rows(table)
+    model.save(str(tmp_path / "codes"))
+    assert rows(LevelCodes.load(str(tmp_path / "codes")).decode(encoded)) == rows(table)
