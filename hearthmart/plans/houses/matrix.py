@@ -16,7 +16,7 @@ from hearthmart.operators.splits import add_consecutive_fold
 from hearthmart.plans.houses.tables import KEY, PRICE, SPLIT, on_all_cores, read_houses, without
 from hearthmart.sources import csv_files, folders
 from hearthmart.sources.outputs import JobOutput, export_path, table_path
-from hearthmart.workspace import materialize, store_by
+from hearthmart.workspace import materialize, store
 
 # Every fifth house id is held out, so that all models are compared on the same houses.
 HOLDOUT_INTERVAL = 5
@@ -67,7 +67,7 @@ class HouseMatrix:
         assemble = Assemble(columns or features)
         carried = without(prepared.columns, *features)
         vectors = assemble.transform(prepared).select(*carried, "features")
-        stored = store_by(vectors, SPLIT, "house_matrix")
+        stored = store(vectors, "house_matrix", SPLIT)
         train, test = only_split(stored, "train"), only_split(stored, "test").drop(PRICE)
         if repeatable:
             train = materialize(repeatable_layout(train, KEY, train.count()))

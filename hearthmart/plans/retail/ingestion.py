@@ -13,7 +13,7 @@ from hearthmart.sources.delivered_table import DeliveredTable
 from hearthmart.sources.outputs import JobOutput, table_path
 from hearthmart.sources.schemas import ORDER_LINES
 from hearthmart.sources.tables import read_table
-from hearthmart.workspace import new_run_folder, store_by
+from hearthmart.workspace import new_run_folder, store
 
 
 def load_order_files(
@@ -44,7 +44,7 @@ def upsert_order_deliveries(
     parsed = csv_files.parse_records(pending, ORDER_LINES)
     _, records, deliveries = together(
         lambda: table.start(read_order_lines(spark, data_dir)),
-        lambda: store_by(parsed, "delivery_no", "delivered_records"),
+        lambda: store(parsed, "delivered_records", "delivery_no"),
         pending.select("delivery_no").distinct().collect,
     )
     for (delivery_no,) in sorted(deliveries):

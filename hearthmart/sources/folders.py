@@ -31,6 +31,15 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def scratch_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Make a new, uniquely named folder in ``parent`` that goes when the application ends."""
+    folder = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all; fail if it exists."""
     file_system, location = _locate(spark, path)

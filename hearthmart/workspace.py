@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthmart.sources.folders import scratch_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _log = logging.getLogger(__name__)
@@ -46,11 +48,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store_by(df: DataFrame, column: str, purpose: str) -> DataFrame:
-    """Like :func:`materialize`, but later scans read only their values of ``column``.
+def store(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table that lasts until the application ends.
 
-    It writes a partitioned Parquet table, so they also read only the columns that they need.
+    Later scans read only the columns, and the values of ``partition_by``, that they need.
     """
-    folder = new_run_folder(df.sparkSession, purpose)
-    df.write.partitionBy(column).parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = f"{scratch_folder(spark, shared_folder(spark), purpose)}/table"
+    df.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

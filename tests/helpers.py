@@ -4,6 +4,7 @@ import glob
 import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -13,7 +14,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart.workspace import materialize
-from tests.messy_tables import TABLES
 
 
 @contextmanager
@@ -35,11 +35,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL on the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = f"{data_dir}/{name}.parquet"
-            if os.path.exists(path):
-                files = f"{path}/*.parquet" if os.path.isdir(path) else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
