@@ -108,8 +108,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
 
 def _tokens(texts: pa.Array) -> Words:
     words = Words.of(texts)
-    bare = pc.replace_substring_regex(words.vocabulary, r"[^\pL\pM\pN]+", "")
-    return words.respelt(pc.utf8_lower(bare))
+    marked = pc.invert(pc.utf8_is_alnum(words.vocabulary))
+    bare = pc.replace_substring_regex(words.vocabulary.filter(marked), r"[^\pL\pM\pN]+", "")
+    return words.respelt(pc.utf8_lower(pc.replace_with_mask(words.vocabulary, marked, bare)))
 
 
 def _with_seeds(texts: DataFrame, width: int, seed_filter: np.ndarray | None = None) -> DataFrame:

@@ -8,36 +8,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hearthmart.llm.words import Words, bounds_of, hash_strings, window_hashes
+from hearthmart.llm.words import Words, bounds_of, hash_strings, text_bytes, window_hashes
 
 WORD_BUCKETS = 128
 FIELD_BUCKETS = 64
 
-# Kinds of words whose share in a text is a feature.
-_WORD_SHAPES = (
-    r"^\p{Ll}+$",
-    r"^\p{Lu}\p{Ll}",
-    r"\p{Lu}\p{Lu}",
-    r"[.?;:]$",
-    r",$",
-    r"!",
-    r"\pN",
-    r"[^\pL\pM\pN.,;:!?'\x22()-]",
-    r"^\PL+$",
-)
+# Kinds of characters whose number per word is a feature.
+_MARKS = (b".?;:", b",", b"!", b"0123456789", b"#$%&*+/<=>@[\\]^_`{|}~")
 _LENGTH_PRIOR = 8
 _HASHED_PENALTY = 300.0
 
 
 def content_view(texts: pa.Array) -> np.ndarray:
-    """Word shapes, word length, variety and repetition, then the hashed bag of words."""
+    """Word shapes, marks, variety, repetition and word length, then the hashed bag of words."""
     words = Words.of(texts)
     rows, total = len(texts), words.counts + _LENGTH_PRIOR
-    shapes = [pc.match_substring_regex(words.vocabulary, shape) for shape in _WORD_SHAPES]
-    tokens = hash_strings(pc.utf8_lower(words.vocabulary))[words.ids]
+    shapes = pc.utf8_is_lower, pc.utf8_is_upper, pc.utf8_is_alpha
+    tokens = hash_strings(pc.ascii_lower(words.vocabulary))[words.ids]
     summary = [
-        *(words.total(shape) / total for shape in shapes),
-        *(_repeats(words, tokens, width) / total for width in (1, 2, 5)),
+        *(words.total(has_shape(words.vocabulary)) / total for has_shape in shapes),
+        np.log1p(_count_marks(texts) / total[:, None]),
+        *(_repeats(words, tokens, width) / total for width in (1, 3)),
         np.log1p(words.total(pc.utf8_length(words.vocabulary)) / np.maximum(words.counts, 1)),
     ]
     bag = _count_buckets(tokens, words.owner, rows, WORD_BUCKETS) / total[:, None]
@@ -73,6 +64,16 @@ def _count_buckets(hashes: np.ndarray, owner: np.ndarray, rows: int, buckets: in
     return np.bincount(cells, minlength=rows * buckets).reshape(rows, buckets)
 
 
+def _count_marks(texts: pa.Array) -> np.ndarray:
+    kind_of = np.full(256, -1, np.int8)
+    for kind, marks in enumerate(_MARKS):
+        kind_of[list(marks)] = kind
+    data, bounds = text_bytes(texts)
+    found = np.flatnonzero(kind_of.take(data) >= 0)
+    owner = np.searchsorted(bounds, found, side="right") - 1
+    return _count_buckets(kind_of[data[found]], owner, len(texts), len(_MARKS))
+
+
 def _repeats(words: Words, tokens: np.ndarray, width: int) -> np.ndarray:
     """How many runs of ``width`` words repeat an earlier run of their text."""
     starts = words.window_starts(width)
