@@ -129,7 +129,7 @@ class MaskedModel:
         exact_log = F.round(F.log("count") * _FIXED_POINT).cast("long")
         corrections = (
             scored.select("row", F.explode("unlisted").alias("word"))
-            .join(self.counts.where("count > 1").hint("shuffle_hash"), "word")
+            .join(self.counts.where("count > 1").hint("shuffle_hash"), "word", "left")
             .groupBy("row")
             .agg((F.sum(exact_log) / _FIXED_POINT).alias("correction"))
         )
