@@ -13,7 +13,7 @@ import numpy as np
 
 from hearthmart.llm.learning import Adam, Weights, log_softmax
 
-_SCORING_BATCH = 32_768
+_SCORING_BATCH = 8_192
 _SMALLEST_BATCH, _LARGEST_BATCH = 128, 8_192
 
 

@@ -11,7 +11,6 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -20,6 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 20
 
 _ROW_BYTES = 256
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _KARP_RABIN_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -98,9 +98,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """An unsigned 64-bit hash of each string."""
-    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+    """An unsigned 64-bit hash of each string: the sum of its scrambled lanes of eight bytes."""
+    data, bounds = text_bytes(strings)
+    lane_counts = np.diff(bounds) // 8 + 1
+    offsets = 8 * places_within(lane_counts)
+    filled = np.minimum(np.repeat(np.diff(bounds), lane_counts) - offsets, 8)
+    lane_at = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    lanes = lane_at[np.repeat(bounds[:-1], lane_counts) + offsets] & _LOW_BYTES[filled]
+    marks = scramble(lanes ^ scramble((offsets + filled + 1).view(np.uint64)))
+    return np.add.reduceat(marks, bounds_of(lane_counts)[:-1])
 
 
 def window_hashes(tokens: np.ndarray, width: int) -> np.ndarray:

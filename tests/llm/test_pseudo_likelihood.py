@@ -4,11 +4,12 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
-import xxhash
 
 from hearthmart.llm.pseudo_likelihood import MaskedTraining, train_masked_model
 from hearthmart.llm.window_network import WindowNetwork
+from hearthmart.llm.words import hash_strings
 from tests.helpers import rows, values
 from tests.llm.corpus import LONG_WORDS, documents, prose
 from tests.llm.gradients import assert_gradients
@@ -51,7 +52,7 @@ def test_scores_equal_a_word_by_word_computation(spark):
     texts = [prose(seed) for seed in range(30)]
     model = train_masked_model(documents(spark, texts), SMALL)
     counts = Counter(word for text in texts for word in text.split())
-    signed = {word: np.uint64(xxhash.xxh3_64_intdigest(word)).view(np.int64) for word in counts}
+    signed = dict(zip(counts, hash_strings(pa.array(list(counts))).view(np.int64), strict=True))
     known = sorted(counts, key=lambda word: (-counts[word], signed[word]))[:20]
     rare_total = counts.total() - sum(counts[word] for word in known) + 1
 
