@@ -4,24 +4,10 @@ import math
 
 from pyspark.sql import DataFrame
 
-_SMALLEST_TASK_BYTES = 512 * 1024
-_FULL_TASK_BYTES = 2 * 1024 * 1024
 _SMALLEST_TASK_ROWS = 5_000
 _LARGEST_TASK_ROWS = 250_000
 
 
-def use_all_cores(df: DataFrame, key: str) -> DataFrame:
-    """Spread a scan of middling size over the cores before expensive per-row work.
-
-    Such a table compresses into a few row groups, each of which only one task can read. A tiny
-    table is not worth spreading, and a large one has splits enough, so neither is shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    tasks = min(size // _SMALLEST_TASK_BYTES, cores)
-    return df.repartition(tasks, key) if tasks > 1 and size < cores * _FULL_TASK_BYTES else df
-
-
 def repeatable_layout(df: DataFrame, key: str, rows: int) -> DataFrame:
     """Lay a table of about ``rows`` rows out in a way that depends only on its unique keys.
 

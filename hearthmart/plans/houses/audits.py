@@ -18,7 +18,6 @@ from hearthmart.plans.houses.tables import (
     PRICE,
     SIBLINGS,
     SPLIT,
-    on_all_cores,
     read_houses,
     read_splits,
 )
@@ -49,7 +48,7 @@ def load_house_files(
 def house_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind, gaps, distinct values, mode and range of every feature in either table."""
     tables = read_splits(spark, data_dir)
-    profiles = {name: profile_columns(on_all_cores(df), FEATURES) for name, df in tables.items()}
+    profiles = {name: profile_columns(df, FEATURES) for name, df in tables.items()}
     is_number = F.col("feature").isin(*NUMBERS)
     most_gaps_first = Window.partitionBy(SPLIT).orderBy(F.desc("null_count"), "feature")
     return stack_tagged(profiles, SPLIT).select(

@@ -22,7 +22,6 @@ from hearthmart.plans.houses.tables import (
     NUMBERS,
     PRICE,
     SPLIT,
-    on_all_cores,
     read_houses,
     read_train,
 )
@@ -33,7 +32,7 @@ def level_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     :func:`house_codes` turns it into a stage that encodes a table and decodes it again.
     """
-    counts = levels.level_counts(on_all_cores(read_houses(spark, data_dir)), CATEGORIES)
+    counts = levels.level_counts(read_houses(spark, data_dir), CATEGORIES)
     ranked = levels.add_rank_code(counts, name="rank_code")
     return levels.add_alphabet_code(ranked, "alphabet_code").select(
         "feature",
@@ -55,9 +54,9 @@ def fold_safe_rank_codes(spark: SparkSession, data_dir: str, folds: int = 5) ->
     train = read_train(spark, data_dir)
     (fold,) = KeyOrder(train, KEY).folds(folds)
     dictionary = levels.out_of_fold_rank_dictionary(
-        on_all_cores(train).withColumn("fold", fold), CATEGORIES, "fold", folds
+        train.withColumn("fold", fold), CATEGORIES, "fold", folds
     )
-    houses = on_all_cores(read_houses(spark, data_dir))
+    houses = read_houses(spark, data_dir)
     folded = houses.withColumn("fold", F.when(F.col(SPLIT) == "train", fold))
     cells = levels.melt_levels(folded, CATEGORIES, [SPLIT, KEY, "fold"])
     coded = lookup(cells, measured(dictionary), ["fold", "feature", "level"]).fillna({"code": 0})
@@ -66,7 +65,7 @@ def fold_safe_rank_codes(spark: SparkSession, data_dir: str, folds: int = 5) ->
 
 def first_seen_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the training houses, coded by its value's first appearance; null is -1."""
-    houses, columns = on_all_cores(read_train(spark, data_dir)), [*FEATURES, PRICE]
+    houses, columns = read_train(spark, data_dir), [*FEATURES, PRICE]
     dictionary = measured(levels.first_seen_dictionary(houses, columns, KEY))
     coded = lookup(levels.melt_levels(houses, columns, [KEY]), dictionary, ["feature", "level"])
     return coded.fillna({"code": -1}).select(KEY, "feature", F.col("code").cast("int"))
@@ -99,7 +98,7 @@ def principal_components(
     steps = [Standardizer(NUMBERS), Assemble(NUMBERS), PrincipalComponents(variance_share)]
     fitted = Pipeline(stages=steps).fit(read_train(spark, data_dir))
     shares = F.expr(literal(fitted.stages[-1].variance_shares))
-    scores = fitted.transform(on_all_cores(read_houses(spark, data_dir))).select(
+    scores = fitted.transform(read_houses(spark, data_dir)).select(
         SPLIT, KEY, F.posexplode(vector_to_array("features")).alias("index", "score")
     )
     return scores.select(

@@ -31,7 +31,6 @@ from hearthmart.plans.houses.tables import (
     PORCH_AREAS,
     PRICE,
     SPLIT,
-    on_all_cores,
     read_houses,
     read_train,
 )
@@ -77,7 +76,7 @@ BASEMENT_FINISHES = ("GLQ", "ALQ", "BLQ", "Rec", "LwQ", "Unf")
 
 def skew_correction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature's skew, and what either Box-Cox setting of the recipes makes of it."""
-    return skew_profile(on_all_cores(read_houses(spark, data_dir)), NUMBERS, SKEW_SETTINGS)
+    return skew_profile(read_houses(spark, data_dir), NUMBERS, SKEW_SETTINGS)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +87,13 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the numeric features and the price, as they are and after a logarithm."""
     bins = {**dict.fromkeys(NUMBERS, FEATURE_BINS), PRICE: PRICE_BINS}
-    counted = histograms(on_all_cores(read_train(spark, data_dir)), bins)
+    counted = histograms(read_train(spark, data_dir), bins)
     return counted.withColumnRenamed("rows", "houses")
 
 
 def price_boxes(houses: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A box summary of the price for each level of ``columns``, placed by median per column."""
-    cells = melt_levels(on_all_cores(houses), columns, [PRICE]).where(F.col("level").isNotNull())
+    cells = melt_levels(houses, columns, [PRICE]).where(F.col("level").isNotNull())
     boxes = box_summary(cells, PRICE, ["feature", "level"])
     placed = add_place(boxes, ["median", "level"], ["feature"])
     return placed.withColumnRenamed("value_count", "houses")
@@ -131,7 +130,7 @@ def price_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature": [*NUMBERS, *OPTIONAL_SIZES],
         "scope": ["all"] * len(NUMBERS) + ["in_range"] * len(OPTIONAL_SIZES),
     }
-    houses = with_blank_row(on_all_cores(read_train(spark, data_dir)))
+    houses = with_blank_row(read_train(spark, data_dir))
     points = stack_cells(houses, labels, {"value": [*NUMBERS, *in_range]}, [PRICE])
     lines = trend_lines(points, "value", PRICE, ["feature", "scope"])
     return lines.withColumnRenamed("rows", "houses")

@@ -13,7 +13,7 @@ from hearthmart.models.target import IDENTITY, LabelScale
 from hearthmart.operators.layout import repeatable_layout
 from hearthmart.operators.reshape import number_columns, stack_tagged
 from hearthmart.operators.splits import add_consecutive_fold
-from hearthmart.plans.houses.tables import KEY, PRICE, SPLIT, on_all_cores, read_houses, without
+from hearthmart.plans.houses.tables import KEY, PRICE, SPLIT, read_houses, without
 from hearthmart.sources import csv_files, folders
 from hearthmart.sources.outputs import JobOutput, export_path, table_path
 from hearthmart.workspace import materialize, store
@@ -62,7 +62,7 @@ class HouseMatrix:
 
         Models that draw random numbers need ``repeatable``, which costs one shuffle.
         """
-        fitted, prepared = fit_transform(recipe, on_all_cores(houses))
+        fitted, prepared = fit_transform(recipe, houses)
         features = feature_columns(prepared)
         assemble = Assemble(columns or features)
         carried = without(prepared.columns, *features)

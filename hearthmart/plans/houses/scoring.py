@@ -19,7 +19,6 @@ from hearthmart.plans.houses.tables import (
     KEY,
     NUMBERS,
     PRICE,
-    on_all_cores,
     read_test,
     read_train,
 )
@@ -46,10 +45,10 @@ def saved_model_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn fills, codes and a model from training houses only, save them, and price from disk."""
-    train = on_all_cores(read_train(spark, data_dir)).withColumnRenamed(PRICE, "label")
+    train = read_train(spark, data_dir).withColumnRenamed(PRICE, "label")
     with JobOutput(spark, "saved_model_scoring", output_dir) as output:
         output.model("price", scoring_pipeline().fit(train))
-    priced = price_with_saved_model(on_all_cores(read_test(spark, data_dir)), output.folder)
+    priced = price_with_saved_model(read_test(spark, data_dir), output.folder)
     prices = materialize(priced.select(KEY, PREDICTED_PRICE, "unseen_levels"))
     with output:
         export_predictions(output, prices)

@@ -4,7 +4,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthmart.operators.layout import use_all_cores
 from hearthmart.operators.reshape import stack_tagged
 from hearthmart.sources.schemas import TEXT, UNSOLD_HOUSES
 from hearthmart.sources.tables import read_table
@@ -72,8 +71,3 @@ def read_splits(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def read_houses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tables stacked, with ``split`` saying ``train`` or ``test``."""
     return stack_tagged(read_splits(spark, data_dir), SPLIT)
-
-
-def on_all_cores(houses: DataFrame) -> DataFrame:
-    """Houses laid out for work that touches every column of every row."""
-    return use_all_cores(houses, KEY)

@@ -1,7 +1,6 @@
 """Stored tables that a stream keeps current, and that a repeated batch leaves unchanged."""
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,26 +9,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from hearthmart.sources import folders
 from hearthmart.sources.tables import table_of_tuples
-from hearthmart.workspace import is_local
 
 _BATCH = "batch_id"
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def _drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Process everything that has arrived, then stop.
-
-    A stream keeps a state store per shuffle partition and cannot merge them as a batch job does.
-    Spark's default of 200 swamps one machine, so a local session that has not chosen a number gets
-    one per core. The stream copies the setting when it starts.
-    """
+def _drain(writer: DataStreamWriter, folder: str) -> None:
+    """Process everything that has arrived, then stop."""
     checkpointed = writer.option("checkpointLocation", f"{folder}/checkpoint")
-    with ExitStack() as restore:
-        if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
-            spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-            restore.callback(spark.conf.unset, _PARTITIONS)
-        query = checkpointed.trigger(availableNow=True).start()
-    query.awaitTermination()
+    checkpointed.trigger(availableNow=True).start().awaitTermination()
 
 
 def _read(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -41,7 +28,7 @@ def _read(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 def append_rows(stream: DataFrame, folder: str) -> DataFrame:
     """Drain ``stream`` into a Parquet table, each row exactly once, and return the table."""
     writer = stream.writeStream.format("parquet").option("path", f"{folder}/table")
-    _drain(stream.sparkSession, writer, folder)
+    _drain(writer, folder)
     return _read(stream.sparkSession, folder, stream.schema)
 
 
@@ -50,7 +37,7 @@ def for_each_batch(
 ) -> None:
     """Drain ``stream`` into ``handle``, which gets each batch's changed rows and its number."""
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    _drain(stream.sparkSession, writer, folder)
+    _drain(writer, folder)
 
 
 class KeyedTable:
