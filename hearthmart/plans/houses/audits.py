@@ -28,7 +28,7 @@ from hearthmart.sources.tables import read_table
 
 
 def load_house_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Read the archived house files, plain or gzipped, into typed records.
 
@@ -37,10 +37,11 @@ def load_house_files(
     """
     stored = read_table(spark, data_dir, "house_csv")
     is_train = F.col("file_name").startswith("train")
+    sold, unsold = stored.where(is_train), stored.where(~is_train)
     with JobOutput(spark, "load_house_files", output_dir) as output:
         train, test = together(
-            lambda: load_files(stored.where(is_train), SOLD_HOUSES, output, "house_train"),
-            lambda: load_files(stored.where(~is_train), UNSOLD_HOUSES, output, "house_test"),
+            lambda: load_files(sold, SOLD_HOUSES, output, "house_train", strict),
+            lambda: load_files(unsold, UNSOLD_HOUSES, output, "house_test", strict),
         )
     return stack_tagged({"train": train, "test": test}, SPLIT)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmart.operators.joins import outer_merge
+from hearthmart.operators.joins import keep_matching, outer_merge
 from hearthmart.operators.reshape import melt
 from hearthmart.parallel import together
 from hearthmart.plans.retail.lines import clean, read_order_lines, read_returns, unreadable_flags
@@ -11,12 +11,12 @@ from hearthmart.sources import archive, csv_files
 from hearthmart.sources.delivered_table import DeliveredTable
 from hearthmart.sources.outputs import JobOutput, table_path
 from hearthmart.sources.schemas import ORDER_LINES
-from hearthmart.sources.tables import read_table
+from hearthmart.sources.tables import read_table, table_of_tuples
 from hearthmart.workspace import new_run_folder, store
 
 
 def load_order_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Read the archived order files into typed records, setting damaged lines aside.
 
@@ -25,31 +25,35 @@ def load_order_files(
     """
     stored = read_table(spark, data_dir, "order_csv")
     with JobOutput(spark, "load_order_files", output_dir) as output:
-        return archive.load_files(stored, ORDER_LINES, output, "order_lines")
+        return archive.load_files(stored, ORDER_LINES, output, "order_lines", strict)
 
 
 def upsert_order_deliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Merge the delivered files into the order table by ``row_id`` and return the stored table.
 
-    Run again with the same ``output_dir``, it skips the deliveries that are done, so it serves to
-    resume after a stop and to take in later deliveries.
+    Run again with the same ``output_dir``, it skips the files that are done, so it serves to resume
+    after a stop and to take in later deliveries and late files of earlier ones. An unexpected
+    header gives a warning or, if ``strict``, stops the job before anything is merged.
     """
     folder = output_dir or new_run_folder(spark, "upsert_order_deliveries")
     table = DeliveredTable(spark, folder, key="row_id")
     lines = archive.archived_lines(read_table(spark, data_dir, "order_csv"))
-    pending = lines.where(~F.col("delivery_no").isin(sorted(table.deliveries_done())))
+    files = lines.select("delivery_no", "file_name")
+    new_files = sorted(set(map(tuple, files.distinct().collect())) - table.files_done())
+    pending = keep_matching(lines, table_of_tuples(spark, new_files, files.schema), files.columns)
+    csv_files.vet_headers(pending, ORDER_LINES, strict)
     parsed = csv_files.parse_records(pending, ORDER_LINES)
-    _, records, deliveries = together(
+    _, records = together(
         lambda: table.start(read_order_lines(spark, data_dir)),
         lambda: store(parsed, "delivered_records", "delivery_no"),
-        pending.select("delivery_no").distinct().collect,
     )
-    for (delivery_no,) in sorted(deliveries):
+    for delivery_no in dict(new_files):
+        names = [name for number, name in new_files if number == delivery_no]
         delivery = records.where(F.col("delivery_no") == delivery_no)
         rows = csv_files.accepted(delivery).select(*ORDER_LINES.columns, "line_id")
-        table.merge(delivery_no, rows, "line_id", csv_files.rejected(delivery))
+        table.merge(delivery_no, names, rows, "line_id", csv_files.rejected(delivery))
     return table.read()
 
 

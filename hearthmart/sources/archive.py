@@ -62,15 +62,19 @@ def read_restored_lines(spark: SparkSession, folder: str) -> DataFrame:
     return csv_files.flag_headers(text, F.substr(source, F.lit(len(_NAME_MARK) + 1)))
 
 
-def load_files(archive: DataFrame, layout: Layout, output: JobOutput, name: str) -> DataFrame:
+def load_files(
+    archive: DataFrame, layout: Layout, output: JobOutput, name: str, strict: bool = False
+) -> DataFrame:
     """Restore an archive's CSV files into a job's output and return their checked records.
 
     Sound records go to the table ``name`` and damaged lines to ``<name>_quarantine``. The report
-    ``<name>_headers`` says for each file whether its header is the expected one.
+    ``<name>_headers`` says for each file whether its header is the expected one. Any other
+    gives a warning or, if ``strict``, stops the load before a table is written.
     """
     folder = f"{output.folder}/files/{name}"
     restore_files(archive, folder)
     lines = read_restored_lines(output.spark, folder)
+    csv_files.vet_headers(archived_lines(archive), layout, strict)
     records = materialize(csv_files.parse_records(lines, layout))
     output.report(f"{name}_headers", csv_files.check_headers(lines, layout))
     output.table(name, csv_files.accepted(records))

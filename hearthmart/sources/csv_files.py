@@ -1,5 +1,6 @@
 """Headed CSV files, plain or gzipped: trusted ones, and deliveries that need checking."""
 
+import warnings
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -90,6 +91,17 @@ def check_headers(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def vet_headers(lines: DataFrame, layout: Layout, strict: bool) -> None:
+    """Warn, or raise if ``strict``, when a header is unexpected, as fields are read by position."""
+    wrong = check_headers(lines, layout).where("NOT header_ok")
+    count, example = wrong.agg(F.count("*"), F.min("file_name")).first()
+    if count:
+        message = f"Unexpected header in {count} file(s), such as {example}."
+        if strict:
+            raise ValueError(message)
+        warnings.warn(message, stacklevel=2)
+
+
 def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
     """One typed row per non-empty line below a header, after the other columns of ``lines``.
 

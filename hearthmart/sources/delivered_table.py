@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,19 +33,27 @@ class DeliveredTable:
     def start(self, rows: DataFrame) -> None:
         """Store the starting rows, unless the table has been started before."""
         if not self._ledger():
-            self._record({"start": self._write("start", rows), "overlay": None, "rejected": {}})
-
-    def deliveries_done(self) -> set[int]:
-        """The numbers of the deliveries that have been merged."""
-        return set(map(int, self._state()["rejected"])) if self._ledger() else set()
-
-    def merge(self, delivery_no: int, rows: DataFrame, sequence: str, rejects: DataFrame) -> None:
-        """Insert or replace ``rows`` by key, and keep ``rejects`` aside.
+            self._record({"start": self._write("start", rows), "overlay": None, "merges": []})
+
+    def files_done(self) -> set[tuple[int, str]]:
+        """The delivery number and name of each file that has been merged."""
+        merges = self._state()["merges"] if self._ledger() else []
+        return {(merge["delivery_no"], name) for merge in merges for name in merge["files"]}
+
+    def merge(
+        self,
+        delivery_no: int,
+        files: Collection[str],
+        rows: DataFrame,
+        sequence: str,
+        rejects: DataFrame,
+    ) -> None:
+        """Insert or replace by key the ``rows`` of a delivery's ``files``; keep ``rejects`` aside.
 
         The highest delivery number wins, then the highest value of column ``sequence``, so
-        deliveries may come in any order. One that is done already is ignored.
+        deliveries and their files may come in any order, and merging one again changes nothing.
         """
-        if delivery_no in self.deliveries_done():
+        if {(delivery_no, name) for name in files} <= self.files_done():
             return
         state = self._state()
         versions = rows.withColumnRenamed(sequence, _SEQUENCE)
@@ -53,10 +62,11 @@ class DeliveredTable:
             versions = versions.unionByName(self._read(state["overlay"]))
         winner = F.max_by(F.struct(*versions.columns), F.struct("delivery_no", _SEQUENCE))
         winners = versions.groupBy(self._key).agg(winner.alias("winner")).select("winner.*")
-        state["overlay"], state["rejected"][str(delivery_no)] = together(
+        state["overlay"], rejected = together(
             lambda: self._write("overlay", winners), lambda: self._write("rejected", rejects)
         )
-        self._record(state)
+        merge = {"delivery_no": delivery_no, "files": sorted(files), "rejected": rejected}
+        self._record(state | {"merges": [*state["merges"], merge]})
 
     def read(self) -> DataFrame:
         """The current rows; ``delivery_no`` is null for those that no delivery has touched."""
@@ -70,15 +80,16 @@ class DeliveredTable:
 
     def read_rejected(self, delivery_no: int) -> DataFrame:
         """What was set aside from a merged delivery."""
-        return self._read(self._state()["rejected"][str(delivery_no)])
+        merges = [merge for merge in self._state()["merges"] if merge["delivery_no"] == delivery_no]
+        return self._read(*[merge["rejected"] for merge in merges])
 
     def _write(self, kind: str, rows: DataFrame) -> str:
         name = f"{kind}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._folder}/{name}")
         return name
 
-    def _read(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(f"{self._folder}/{name}")
+    def _read(self, *names: str) -> DataFrame:
+        return self._spark.read.parquet(*[f"{self._folder}/{name}" for name in names])
 
     def _ledger(self) -> list[str]:
         return folders.visible_names(self._spark, f"{self._folder}/ledger")

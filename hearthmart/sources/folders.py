@@ -55,6 +55,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def publish_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a hidden draft, which then becomes ``folder`` in one step."""
+    draft = f"{folder.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    write(draft)
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(folder)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, location = _locate(spark, path)

@@ -1,8 +1,12 @@
 """Streams of Parquet files."""
 
+import json
 import math
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthmart.sources import folders
 from hearthmart.sources.schemas import Layout
@@ -10,6 +14,7 @@ from hearthmart.sources.schemas import Layout
 BACKFILL_BATCHES = 3
 
 _SMALLEST_FILE_ROWS = 10_000
+_SOURCES = "_sources.json"
 
 
 def file_stream(
@@ -23,18 +28,47 @@ def file_stream(
 def backfill_stream(
     table: DataFrame, folder: str, layout: Layout, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, from files written to ``folder``.
+    """A Parquet table as a stream of about ``batches`` batches, from files written to ``folder``.
 
-    Only the columns of ``table`` are written, so select what the stream needs. The files are
-    written once, and a resumed stream finds the same ones.
+    Only the columns of ``table`` are written, so select what the stream needs. Every call lands the
+    rows that no earlier one has, so a resumed stream takes in what the table has gained.
     """
     spark = table.sparkSession
+    landings = [f"{folder}/{name}" for name in folders.visible_names(spark, folder)]
+    sources = {row[0] for row in table.select(_file_version()).distinct().collect()}
+    known = _landed_sources(spark, landings)
+    if not landings or sources != known:
+        if known <= sources:
+            new_rows = table.where(~_file_version().isin(sorted(known)))
+        else:
+            new_rows = _gained_rows(table, spark.read.parquet(*landings))
+        landings.append(f"{folder}/landing-{len(landings):09d}")
+        folders.publish_folder(spark, landings[-1], partial(_land, new_rows, sources, batches))
+    files = len(folders.visible_names(spark, landings[-1]))
+    return file_stream(spark, f"{folder}/landing-*", layout, math.ceil(files / batches))
 
-    def land(path: str) -> None:
-        batch_rows = math.ceil(table.count() / batches)
-        tasks = min(batch_rows // _SMALLEST_FILE_ROWS, spark.sparkContext.defaultParallelism) or 1
-        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks)).parquet(path)
 
-    landed = folders.write_once(spark, folder, land)
-    files = len(folders.visible_names(spark, landed))
-    return file_stream(spark, landed, layout, math.ceil(files / batches))
+def _file_version() -> Column:
+    changed = F.unix_millis("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed)
+
+
+def _landed_sources(spark: SparkSession, landings: Sequence[str]) -> set[str]:
+    if not landings:
+        return set()
+    return set(json.loads(folders.read_text(spark, f"{landings[-1]}/{_SOURCES}")))
+
+
+def _gained_rows(table: DataFrame, landed: DataFrame) -> DataFrame:
+    """What is new in a table whose files were rewritten, which only comparing rows can tell."""
+    if not landed.exceptAll(table).isEmpty():
+        raise ValueError("Rows that were streamed have changed; start again in a new folder.")
+    return table.exceptAll(landed)
+
+
+def _land(rows: DataFrame, sources: set[str], batches: int, path: str) -> None:
+    spark = rows.sparkSession
+    batch_rows = math.ceil(rows.count() / batches)
+    tasks = min(batch_rows // _SMALLEST_FILE_ROWS, spark.sparkContext.defaultParallelism) or 1
+    rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks)).parquet(path)
+    folders.write_text(spark, f"{path}/{_SOURCES}", json.dumps(sorted(sources)))

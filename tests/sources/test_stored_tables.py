@@ -23,7 +23,8 @@ def started_table(spark, folder) -> DeliveredTable:
 
 def deliver(spark, table: DeliveredTable, number: int) -> None:
     delivered = spark.createDataFrame(DELIVERIES[number], "id long, name string, line long")
-    table.merge(number, delivered, "line", spark.createDataFrame([(f"bad {number}",)], ["raw"]))
+    rejects = spark.createDataFrame([(f"bad {number}",)], ["raw"])
+    table.merge(number, ["a.csv"], delivered, "line", rejects)
 
 
 @pytest.mark.parametrize("order", [(1, 2, 1), (2, 1)])
@@ -32,7 +33,7 @@ def test_order_and_repeats_of_deliveries_do_not_matter(spark, tmp_path, order):
     for number in order:
         deliver(spark, table, number)
     assert rows(table.read()) == MERGED
-    assert table.deliveries_done() == {1, 2}
+    assert table.files_done() == {(1, "a.csv"), (2, "a.csv")}
     assert rows(table.read_rejected(1)) == [("bad 1",)]
 
 
@@ -48,7 +49,7 @@ def test_a_merge_that_stops_before_its_ledger_entry_leaves_no_trace(spark, tmp_p
         deliver(spark, table, 2)
 
     resumed = started_table(spark, tmp_path)
-    assert (resumed.deliveries_done(), rows(resumed.read())) == ({1}, before)
+    assert (resumed.files_done(), rows(resumed.read())) == ({(1, "a.csv")}, before)
     deliver(spark, resumed, 2)
     assert rows(resumed.read()) == MERGED
 
