@@ -1,6 +1,5 @@
 """A learned value for each level of some columns."""
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,15 +8,17 @@ from pyspark.sql import functions as F
 
 from hearthmart.features.columns import with_expressions
 from hearthmart.functions.sql_text import literal
-from hearthmart.operators.joins import broadcast_if_small, lookup, size_in_bytes
+from hearthmart.operators.joins import broadcast_if_small, lookup
 from hearthmart.operators.levels import level_sql
 from hearthmart.operators.reshape import stack_tables
 from hearthmart.sources.tables import table_of_tuples
-from hearthmart.workspace import materialize
+from hearthmart.workspace import store
 
 # Spark searches a map literal entry by entry, so a join is faster beyond this many levels.
 MAX_INLINED_LEVELS = 128
 
+_ENTRY_BYTES = "64 + octet_length(concat_ws('', level, string(value)))"
+
 
 @dataclass
 class LevelTable:
@@ -34,21 +35,15 @@ class LevelTable:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "LevelTable":
-        """Learn from ``rows``, fetching no more of them than can be inlined."""
-        rows = rows.select("feature", "level", "value")
-        capacity = len(columns) * MAX_INLINED_LEVELS
-        fetched = rows.limit(capacity + 1).collect()
-        sizes = Counter(row.feature for row in fetched)
-        joined = {}
-        if any(size > MAX_INLINED_LEVELS for size in sizes.values()):
-            rows = materialize(rows)
-            measures = rows.groupBy("feature").agg(F.count("*"), size_in_bytes(rows))
-            joined = {
-                name: broadcast_if_small(rows.where(F.col("feature") == name), size)
-                for name, levels, size in measures.collect()
-                if levels > MAX_INLINED_LEVELS
-            }
-            fetched = rows.where(~F.col("feature").isin(list(joined))).collect()
+        """Learn from ``rows``, which are computed once; only those to be inlined are fetched."""
+        rows = store(rows.select("feature", "level", "value"), "levels")
+        measures = rows.groupBy("feature").agg(F.count("*"), F.sum(F.expr(_ENTRY_BYTES)))
+        joined = {
+            name: broadcast_if_small(rows.where(F.col("feature") == name), size)
+            for name, levels, size in measures.collect()
+            if levels > MAX_INLINED_LEVELS
+        }
+        fetched = rows.where(~F.col("feature").isin(list(joined))).collect()
         inlined = {name: {} for name in columns if name not in joined}
         for feature, level, value in fetched:
             inlined[feature][level] = value

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from hearthmart.features.columns import Assemble
 from hearthmart.features.components import PrincipalComponents
-from hearthmart.features.encoders import LevelCodes
+from hearthmart.features.encoders import FirstSeenEncoder, LevelCodes
 from hearthmart.features.imputers import FillGroupMedian
 from hearthmart.features.scaling import Standardizer
 from hearthmart.functions.sql_text import literal
 from hearthmart.operators import levels
 from hearthmart.operators.joins import lookup, measured
 from hearthmart.operators.quantiles import SKETCH_ACCURACY
+from hearthmart.operators.reshape import melt
 from hearthmart.operators.splits import KeyOrder
 from hearthmart.plans.houses.tables import (
     CATEGORIES,
@@ -66,9 +67,8 @@ def fold_safe_rank_codes(spark: SparkSession, data_dir: str, folds: int = 5) ->
 def first_seen_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the training houses, coded by its value's first appearance; null is -1."""
     houses, columns = read_train(spark, data_dir), [*FEATURES, PRICE]
-    dictionary = measured(levels.first_seen_dictionary(houses, columns, KEY))
-    coded = lookup(levels.melt_levels(houses, columns, [KEY]), dictionary, ["feature", "level"])
-    return coded.fillna({"code": -1}).select(KEY, "feature", F.col("code").cast("int"))
+    coded = FirstSeenEncoder(columns, KEY).fit(houses).transform(houses)
+    return melt(coded, columns, [KEY], "feature", "code", value_type="int")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
