@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,8 @@ from hearthmart.functions.sql_text import identifier, literal
 from hearthmart.parallel import map_together
 from hearthmart.stage import Stage
 
+INDICATORS = "indicators"
+
 
 def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace columns given as SQL, in a single projection."""
@@ -92,14 +94,27 @@ class Drop(Stage, Transformer):
 
 @dataclass
 class Assemble(Stage, Transformer):
-    """Pack numeric columns into the vector ``features``; a null counts as 0."""
+    """Pack numeric columns into the vector ``features``; a null counts as 0.
+
+    After them comes a sparse entry for each name of ``indicators``, which is 1 in the rows whose
+    list of indicators has that name.
+    """
 
     columns: Sequence[str]
+    indicators: Sequence[str] = ()
+
+    @classmethod
+    def with_indicators(cls, df: DataFrame, columns: Sequence[str]) -> "Assemble":
+        """The stage for ``columns`` and for all indicators, if any, that rows of ``df`` list."""
+        if INDICATORS not in df.columns:
+            return cls(columns)
+        names = df.select(F.explode_outer(INDICATORS)).dropna().distinct().collect()
+        return cls(columns, sorted(name for (name,) in names))
 
     @property
     def names(self) -> list[str]:
         """The readable name of each entry of the vector."""
-        return [feature_name(name) for name in self.columns]
+        return [*map(feature_name, self.columns), *self.indicators]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         # MLlib takes neither nulls nor dotted names, so such columns go in as filled copies.
@@ -107,8 +122,13 @@ class Assemble(Stage, Transformer):
         copies = {c: f"_entry_{i}" for i, c in enumerate(self.columns) if c not in ready}
         filled = [f"coalesce({identifier(c)}, 0D) AS {copy}" for c, copy in copies.items()]
         entries = [copies.get(name, name) for name in self.columns]
+        if self.indicators:
+            counter = CountVectorizerModel.from_vocabulary(self.indicators, INDICATORS, "_levels")
+            dataset = counter.transform(dataset)
+            entries.append("_levels")
         assembler = VectorAssembler(inputCols=entries, outputCol="features")
-        return assembler.transform(dataset.selectExpr("*", *filled)).drop(*copies.values())
+        assembled = assembler.transform(dataset.selectExpr("*", *filled))
+        return assembled.drop("_levels", *copies.values())
 
 
 @dataclass

@@ -1,4 +1,8 @@
-"""Stages that give each level of a category a column of its own."""
+"""Stages that give each level of a category a feature of its own.
+
+:class:`SparseOneHotEncoder` suits any number of levels. The others make a column per level, for
+tables that are exported or whose level columns are processed further.
+"""
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
@@ -8,25 +12,17 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmart.features.columns import Projection
-from hearthmart.functions.names import level_columns
+from hearthmart.features.columns import INDICATORS, Projection
+from hearthmart.functions.names import MISSING_LEVEL, level_columns
 from hearthmart.functions.sql_text import identifier, literal
 from hearthmart.operators.levels import level_sql, melt_levels
 from hearthmart.operators.reshape import number_columns
 from hearthmart.stage import Stage
 
-MAX_LEVEL_COLUMNS = 10_000
-
 
 def _sorted_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each column's non-null levels, smallest first. Too many for a table's schema is an error."""
-    distinct = melt_levels(df, columns).where(F.col("level").isNotNull()).distinct()
-    found = distinct.limit(MAX_LEVEL_COLUMNS + 1).collect()
-    if len(found) > MAX_LEVEL_COLUMNS:
-        raise ValueError(
-            f"{', '.join(columns)} would need over {MAX_LEVEL_COLUMNS} columns. "
-            "FrequencyRankEncoder handles any number of levels."
-        )
+    """Each column's non-null levels, smallest first."""
+    found = melt_levels(df, columns).where(F.col("level").isNotNull()).distinct().collect()
     levels = defaultdict(list)
     for feature, level in found:
         levels[feature].append(level)
@@ -102,6 +98,45 @@ class OneHotEncoder(Stage, Estimator):
         return MultiHotEncoder(groups, self.drop_first, self.flag_missing).fit(dataset)
 
 
+@dataclass
+class IndicatorNames(Stage, Model):
+    """Replaces columns by ``indicators``, the sorted names ``column=level`` that hold for a row.
+
+    A column's baseline has no name, nor has null without ``flag_missing``.
+    """
+
+    baselines: Mapping[str, str | None]
+    flag_missing: bool
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        names, missing = [], literal(MISSING_LEVEL if self.flag_missing else None)
+        for name, baseline in self.baselines.items():
+            level = level_sql(dataset, name)
+            named = f"concat({literal(f'{name}=')}, coalesce({level}, {missing}))"
+            names.append(f"if({level} = {literal(baseline)}, NULL, {named})")
+        listed = F.expr(f"sort_array(array_compact(array({', '.join(names)})))")
+        return dataset.withColumn(INDICATORS, listed).drop(*self.baselines)
+
+
+@dataclass
+class SparseOneHotEncoder(Stage, Estimator):
+    """The features of :class:`OneHotEncoder` as a list of names per row.
+
+    Only the baselines are learned, so the cost does not depend on the number of levels.
+    """
+
+    columns: Sequence[str]
+    drop_first: bool = False
+    flag_missing: bool = False
+
+    def _fit(self, dataset: DataFrame) -> IndicatorNames:
+        baselines = dict.fromkeys(self.columns)
+        if self.drop_first:
+            smallest = [f"string(min({identifier(name)}))" for name in self.columns]
+            baselines = dict(zip(self.columns, dataset.selectExpr(*smallest).first()))
+        return IndicatorNames(baselines, self.flag_missing)
+
+
 @dataclass
 class SpreadAmounts(Projection):
     """Adds columns ``prefix=level`` that sum the amounts whose type is that level."""

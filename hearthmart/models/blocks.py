@@ -1,14 +1,62 @@
 """Feature vectors as NumPy matrices inside tasks, one Arrow batch at a time."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sparse_entries() -> list[Column]:
+    """The vector ``features``, sparse or dense, as its ``width``, ``indices`` and ``values``."""
+    parts = F.unwrap_udt("features")
+    stored = F.size(parts["values"])
+    return [
+        F.coalesce(parts["size"], stored).alias("width"),
+        F.coalesce(parts["indices"], F.sequence(F.lit(0), stored - 1)).alias("indices"),
+        parts["values"].alias("values"),
+    ]
+
+
+@dataclass(frozen=True)
+class Block:
+    """Weighted rows of ``width`` features; ``values`` holds just the ``columns`` that they use."""
+
+    width: int
+    columns: np.ndarray
+    values: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray | float = 1.0
+    loss: float = 0.0
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> "Block":
+        """The block of a non-empty batch with :func:`sparse_entries` and ``label``."""
+        indices = rows["indices"].flatten().to_numpy().astype(np.int64)
+        used = np.bincount(indices) > 0
+        values = np.zeros((len(rows), used.sum()))
+        owner = pc.list_parent_indices(rows["indices"]).to_numpy()
+        values[owner, (np.cumsum(used) - 1)[indices]] = rows["values"].flatten().to_numpy()
+        return cls(rows["width"][0].as_py(), np.flatnonzero(used), values, rows["label"].to_numpy())
+
+    @classmethod
+    def dense(
+        cls, values: np.ndarray, labels: np.ndarray, weights: np.ndarray | float = 1.0
+    ) -> "Block":
+        """The block of a full matrix."""
+        return cls(values.shape[1], np.arange(values.shape[1]), values, labels, weights)
+
+    def matrix(self) -> np.ndarray:
+        """The rows with all their columns."""
+        full = np.zeros((len(self.values), self.width))
+        full[:, self.columns] = self.values
+        return full
+
+
 def as_block(vectors: pa.Array) -> np.ndarray:
     """A non-empty batch of equally long arrays as a matrix, without copying."""
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)

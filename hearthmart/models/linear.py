@@ -146,6 +146,14 @@ class Ridge(PenalisedRegressor):
     def _penalty_mix(self, rows: float) -> tuple[float, float]:
         return 0.0, 1.0
 
+    def path(self, moments: Moments, alphas: Sequence[float]) -> np.ndarray:
+        """With ``normalize`` all features have one penalty, and all alphas share their work."""
+        if not self.normalize or len(alphas) == 1 or min(alphas) <= 0:
+            return super().path(moments, alphas)
+        problem = _UnitProblem(moments)
+        solutions = solvers.ridge_path(problem.gram, problem.target, np.asarray(alphas))
+        return problem.coefficients(solutions)
+
 
 @dataclass
 class Lasso(PenalisedRegressor):

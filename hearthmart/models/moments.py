@@ -1,35 +1,72 @@
 """Means and centred cross-products of features and label: all that a linear model needs of rows.
 
 One scan yields the moments of every fold. Any combination of folds can then be fitted and scored,
-for any number of penalties, without reading a row again. Their size depends on the number of
-features and folds, never on the number of rows.
+for any number of penalties, without reading a row again. Only the products of features that occur
+together are gathered and kept, so a category may have thousands of levels. A dense matrix is made
+for one fit at a time.
 """
 
+import itertools
 import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from hearthmart.functions.sql_text import column
-from hearthmart.models.blocks import as_block
+from hearthmart.models.blocks import Block, sparse_entries
 
-# Maps a block's features and labels to the arguments of ``Moments.of``.
-View = Callable[[np.ndarray, np.ndarray], tuple]
+# Maps rows to the rows whose moments are wanted.
+View = Callable[[Block], Block]
 
 MERGE_FAN_IN = 16
-MAX_SUMMARY_BYTES = 256 * 1024 * 1024
+HELD_PRODUCTS = 2_000_000
 
+_BLOCK_ROWS = 2_048
 _TASKS_PER_CORE = 2
-_PARTIALS = "view long, cell string, slot long, moments binary"
+_ROUNDING = 1e-13
+_PARTIALS = "view long, cell string, part long, sums binary"
+_PRODUCT = np.dtype([("pair", np.int64), ("sum", np.float64)])
+_LOSS = -1
+
+
+def _products(block: Block, origin: np.ndarray) -> np.ndarray:
+    """The weighted sums, where not 0, of the products of features, label and the constant 1.
+
+    Features are measured from ``origin``, any one row, so that centring later loses few digits.
+    """
+    used = np.union1d(block.columns, np.flatnonzero(origin))
+    rows = np.tile(np.append(-origin[used], [0.0, 1.0]), (len(block.labels), 1))
+    rows[:, np.searchsorted(used, block.columns)] += block.values
+    rows[:, -2] = block.labels
+    rows *= np.sqrt(block.weights).reshape(-1, 1)
+    sums = np.tril(rows.T @ rows)
+    first, second = np.nonzero(sums)
+    names = np.append(used, [block.width, block.width + 1]).astype(np.int64)
+    pairs = names[first] * (block.width + 2) + names[second]
+    return _table(np.append(_LOSS, pairs), np.append(block.loss, sums[first, second]))
+
+
+def _table(pairs: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    table = np.empty(len(pairs), _PRODUCT)
+    table["pair"], table["sum"] = pairs, sums
+    return table
+
+
+def _added(*parts: np.ndarray) -> np.ndarray:
+    stacked = np.concatenate(parts)
+    stacked = stacked[np.argsort(stacked["pair"], kind="stable")]
+    starts = np.flatnonzero(np.diff(stacked["pair"], prepend=_LOSS - 1))
+    return _table(stacked["pair"][starts], np.add.reduceat(stacked["sum"], starts))
 
 
 @dataclass(frozen=True)
@@ -42,39 +79,28 @@ class Moments:
     count: float
     loss: float
     mean: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
     scatter: np.ndarray
 
     @classmethod
-    def of(
-        cls,
-        block: np.ndarray,
-        labels: np.ndarray,
-        weights: np.ndarray | None = None,
-        loss: float = 0.0,
-    ) -> "Moments":
-        """The moments of a block of feature rows and their labels."""
-        rows = np.column_stack([block, labels])
-        weights = np.ones(len(rows)) if weights is None else weights
-        count = float(weights.sum())
-        mean = weights @ rows / count
-        centred = (rows - mean) * np.sqrt(weights)[:, None]
-        return cls(count, loss, mean, rows.min(axis=0), rows.max(axis=0), centred.T @ centred)
-
-    def __add__(self, other: "Moments") -> "Moments":
-        """The moments of both sets of rows (Chan, Golub and LeVeque, 1979)."""
-        count = self.count + other.count
-        shift = other.mean - self.mean
-        between = np.outer(shift, shift * (self.count * other.count / count))
-        return Moments(
-            count,
-            self.loss + other.loss,
-            self.mean + shift * (other.count / count),
-            np.minimum(self.low, other.low),
-            np.maximum(self.high, other.high),
-            self.scatter + other.scatter + between,
-        )
+    def of(cls, features: np.ndarray, labels: np.ndarray) -> "Moments":
+        """The moments of a matrix of feature rows and their labels."""
+        return cls.of_products([_products(Block.dense(features, labels), features[0])], features[0])
+
+    @classmethod
+    def of_products(cls, parts: Iterable[np.ndarray], origin: np.ndarray) -> "Moments":
+        """Pool and centre sums of products. A constant column gets a scatter of exactly 0."""
+        parts = list(parts)
+        if not parts:
+            raise ValueError("There are no rows to fit a model on.")
+        (loss,), products = np.split(_added(*parts), [1])
+        first, second = np.divmod(products["pair"], len(origin) + 2)
+        sums = np.zeros((len(origin) + 2,) * 2)
+        sums[first, second] = sums[second, first] = products["sum"]
+        count, totals = float(sums[-1, -1]), sums[-1, :-1]
+        scatter = sums[:-1, :-1] - np.outer(totals, totals) / count
+        constant = np.diag(scatter) <= _ROUNDING * np.diag(sums)[:-1]
+        scatter[constant] = scatter[:, constant] = 0
+        return cls(count, float(loss["sum"]), np.append(origin, 0) + totals / count, scatter)
 
     @property
     def feature_mean(self) -> np.ndarray:
@@ -87,7 +113,7 @@ class Moments:
     @property
     def varying(self) -> np.ndarray:
         """Which features take more than one value."""
-        return self.low[:-1] < self.high[:-1]
+        return np.diag(self.feature_scatter) > 0
 
     def intercepts(self, coefficients: np.ndarray) -> np.ndarray:
         """The best intercept for each row of ``coefficients``."""
@@ -99,39 +125,17 @@ class Moments:
         spread = ((directions @ self.scatter) * directions).sum(axis=1) / self.count
         return spread.clip(min=0) + (self.intercepts(coefficients) - intercepts) ** 2
 
-    def to_bytes(self) -> bytes:
-        """The numbers in a row, with only one triangle of the symmetric matrix."""
-        triangle = self.scatter[np.tri(len(self.mean), dtype=bool)]
-        head = [len(self.mean), self.count, self.loss]
-        return np.concatenate([head, self.mean, self.low, self.high, triangle]).tobytes()
-
-    @classmethod
-    def from_bytes(cls, data: bytes) -> "Moments":
-        """The inverse of :meth:`to_bytes`."""
-        (side, count, loss), numbers = np.split(np.frombuffer(data), [3])
-        *vectors, triangle = np.split(numbers, int(side) * np.arange(1, 4))
-        lower = np.tri(int(side), dtype=bool)
-        scatter = np.empty(lower.shape)
-        scatter[lower] = scatter.T[lower] = triangle
-        return cls(float(count), float(loss), *vectors, scatter)
-
-
-def _pooled(parts: Iterable[Moments]) -> Moments:
-    parts = list(parts)
-    if not parts:
-        raise ValueError("There are no rows to fit a model on.")
-    return reduce(Moments.__add__, parts)
-
 
 @dataclass(frozen=True)
 class GroupedMoments:
-    """The moments of each cell, a cell being one combination of values of the grouping columns."""
+    """The products of each cell, a cell being one combination of values of the grouping columns."""
 
-    cells: Sequence[tuple[dict[str, Any], Moments]]
+    cells: Sequence[tuple[dict[str, Any], np.ndarray]]
+    origin: np.ndarray
 
     def total(self) -> Moments:
         """The moments of all rows."""
-        return _pooled(moments for _, moments in self.cells)
+        return Moments.of_products((products for _, products in self.cells), self.origin)
 
     def values(self, name: str) -> list[Any]:
         """The sorted non-null values of a grouping column."""
@@ -139,7 +143,7 @@ class GroupedMoments:
 
     def only(self, name: str, value: Any) -> "GroupedMoments":
         """The cells in which a grouping column has ``value``."""
-        return GroupedMoments([cell for cell in self.cells if cell[0].get(name) == value])
+        return GroupedMoments([c for c in self.cells if c[0].get(name) == value], self.origin)
 
     def within(self, name: str, value: Any) -> Moments:
         """The moments of the rows where a grouping column has ``value``."""
@@ -147,45 +151,49 @@ class GroupedMoments:
 
     def outside(self, name: str, value: Any) -> Moments:
         """The moments of the rows where a grouping column has another, non-null value."""
-        return _pooled(moments for key, moments in self.cells if key.get(name, value) != value)
+        others = (products for key, products in self.cells if key.get(name, value) != value)
+        return Moments.of_products(others, self.origin)
 
-    def packed(self) -> list[tuple[dict[str, Any], bytes]]:
-        """The cells as plain values, which an executor can unpickle without this package."""
-        return [(key, moments.to_bytes()) for key, moments in self.cells]
 
-    @classmethod
-    def unpacked(cls, packed: Sequence[tuple[dict[str, Any], bytes]]) -> "GroupedMoments":
-        """The inverse of :meth:`packed`."""
-        return cls([(key, Moments.from_bytes(data)) for key, data in packed])
+def _partial(view: int, cell: str, part: int, products: np.ndarray) -> pa.RecordBatch:
+    row = {"view": view, "cell": cell, "part": part, "sums": products.tobytes()}
+    return pa.RecordBatch.from_pylist([row])
 
 
-def _partial(view: int, cell: str, slot: int, moments: Moments) -> pa.RecordBatch:
-    row = {"view": view, "cell": cell, "slot": slot, "moments": moments.to_bytes()}
-    return pa.RecordBatch.from_pylist([row])
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Block]]:
+    for batch in batches:
+        cells = batch["cell"].dictionary_encode()
+        for index, cell in enumerate(cells.dictionary.to_pylist()):
+            rows = batch.filter(cells.indices.to_numpy() == index)
+            for start in range(0, len(rows), _BLOCK_ROWS):
+                yield cell, rows["part"][0].as_py(), Block.of(rows.slice(start, _BLOCK_ROWS))
 
 
 def _summarise(
-    views: Sequence[View], batches: Iterator[pa.RecordBatch]
+    views: Sequence[tuple[View, np.ndarray]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    sums, slot = {}, 0
-    for batch in batches:
-        block, labels = as_block(batch["features"]), batch["label"].to_numpy()
-        cells, slot = batch["cell"].dictionary_encode(), batch["slot"][0].as_py()
-        for index, cell in enumerate(cells.dictionary.to_pylist()):
-            members = cells.indices.to_numpy() == index
-            rows = block[members], labels[members]
-            for number, view in enumerate(views):
-                moments, earlier = Moments.of(*view(*rows)), sums.get((number, cell))
-                sums[number, cell] = moments if earlier is None else earlier + moments
-                if len(sums) * moments.scatter.nbytes > MAX_SUMMARY_BYTES:
-                    raise ValueError("Too many features or groups to summarise by their moments.")
-    for key, moments in sums.items():
-        yield _partial(*key, slot, moments)
+    """Sum a task's rows, handing over what it holds whenever that reaches ``HELD_PRODUCTS``."""
+    held, size = defaultdict(list), 0
+    for cell, part, block in _blocks(batches):
+        for number, (view, origin) in enumerate(views):
+            products = _products(view(block), origin)
+            held[number, cell, part].append(products)
+            size += len(products)
+        if size >= HELD_PRODUCTS:
+            yield from (_partial(*key, _added(*parts)) for key, parts in held.items())
+            held, size = defaultdict(list), 0
+    yield from (_partial(*key, _added(*parts)) for key, parts in held.items())
+
+
+def _sum_runs(rows: Iterable[dict], *keys: str) -> Iterator[tuple]:
+    """The key and summed products of each run of partial results with equal ``keys``."""
+    for key, run in itertools.groupby(rows, itemgetter(*keys)):
+        yield *key, reduce(_added, (np.frombuffer(row["sums"], _PRODUCT) for row in run))
 
 
-def _merge(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
-    merged = _pooled(map(Moments.from_bytes, partials.sort_by("slot")["moments"].to_pylist()))
-    return pa.Table.from_batches([_partial(*(part.as_py() for part in key), merged)])
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return itertools.starmap(_partial, _sum_runs(rows, "view", "cell", "slot"))
 
 
 def collect_views(
@@ -196,28 +204,27 @@ def collect_views(
     It takes one scan. Each task reduces its rows where they lie, so a large cell is no hot key.
     Partial results are merged in a tree, and at most ``MERGE_FAN_IN`` per cell are fetched.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism * _TASKS_PER_CORE
     key = F.to_json(F.struct(*map(column, by)), {"ignoreNullFields": "true"}) if by else F.lit("{}")
-    rows = df.select(
-        vector_to_array("features").alias("features"),
-        F.col("label").cast("double"),
-        key.alias("cell"),
-    )
-    slotted = rows.coalesce(slots).withColumn("slot", F.spark_partition_id())
-    partials = slotted.mapInArrow(partial(_summarise, views), _PARTIALS)
+    rows = df.select(*sparse_entries(), F.col("label").cast("double"), key.alias("cell"))
+    first = rows.first()
+    if first is None:
+        return [GroupedMoments([], np.empty(0)) for _ in views]
+    sample = Block.of(pa.RecordBatch.from_pylist([first.asDict()], to_arrow_schema(rows.schema)))
+    origins = [view(sample).matrix()[0] for view in views]
+    summarise = partial(_summarise, list(zip(views, origins)))
+    partials = rows.withColumn("part", F.spark_partition_id()).mapInArrow(summarise, _PARTIALS)
+    slots = df.sparkSession.sparkContext.defaultParallelism * _TASKS_PER_CORE * MERGE_FAN_IN
     while slots > MERGE_FAN_IN:
-        slots = math.ceil(slots / MERGE_FAN_IN)
-        branches = partials.withColumn("next_slot", F.col("slot") % slots)
-        partials = branches.groupBy("view", "cell", "next_slot").applyInArrow(_merge, _PARTIALS)
-    parts = [defaultdict(list) for _ in views]
-    for row in partials.toArrow().sort_by("slot").to_pylist():
-        parts[row["view"]][row["cell"]].append(Moments.from_bytes(row["moments"]))
-    return [
-        GroupedMoments([(json.loads(cell), _pooled(cells[cell])) for cell in sorted(cells)])
-        for cells in parts
-    ]
+        slots, branch = math.ceil(slots / MERGE_FAN_IN), ["view", "cell", "slot"]
+        dealt = partials.withColumn("slot", F.col("part") % slots).repartition(*branch)
+        partials = dealt.sortWithinPartitions(*branch, "part").mapInArrow(_merge, _PARTIALS)
+    fetched = sorted(partials.toArrow().to_pylist(), key=itemgetter("view", "cell", "part"))
+    cells = [[] for _ in views]
+    for view, cell, products in _sum_runs(fetched, "view", "cell"):
+        cells[view].append((json.loads(cell), products))
+    return list(map(GroupedMoments, cells, origins))
 
 
 def collect_moments(df: DataFrame, by: Sequence[str] = ()) -> GroupedMoments:
     """:func:`collect_views` of ``features`` and ``label`` as they are."""
-    return collect_views(df, [lambda block, labels: (block, labels)], by)[0]
+    return collect_views(df, [lambda block: block], by)[0]

@@ -14,6 +14,12 @@ def least_norm_solution(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.linalg.pinv(gram, _RANK_TOLERANCE, hermitian=True) @ target
 
 
+def ridge_path(gram: np.ndarray, target: np.ndarray, alphas: np.ndarray) -> np.ndarray:
+    """The minimiser of ``w'(G + alpha)w/2 - target'w`` per positive alpha, from one factorising."""
+    values, vectors = np.linalg.eigh(gram)
+    return (target @ vectors) / (values.clip(min=0) + alphas[:, None]) @ vectors.T
+
+
 def penalised_solution(
     gram: np.ndarray, target: np.ndarray, l1: np.ndarray, l2: np.ndarray, start: np.ndarray
 ) -> np.ndarray:

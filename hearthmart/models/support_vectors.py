@@ -6,6 +6,7 @@ scan per step. The Gaussian kernel is approximated by random Fourier features (R
 2007).
 """
 
+import warnings
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +14,7 @@ import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
-from hearthmart.models.blocks import map_features
+from hearthmart.models.blocks import Block, map_features
 from hearthmart.models.linear import Ridge
 from hearthmart.models.moments import Moments, View, collect_moments, collect_views
 from hearthmart.stage import Stage
@@ -51,6 +52,7 @@ class SupportVectorModel(Stage, Model):
     feature_map: FeatureMap
     intercept: float
     coefficients: np.ndarray
+    converged: bool = True
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         feature_map, coefficients = self.feature_map, self.coefficients
@@ -65,19 +67,19 @@ def _quadratic_bound(
     coefficients: np.ndarray,
     epsilon: float,
     smoothing: float,
-    block: np.ndarray,
-    labels: np.ndarray,
-) -> tuple[np.ndarray, ...]:
+    block: Block,
+) -> Block:
     """The weighted squares that touch the loss from above at the current residuals.
 
     The loss is (|r - epsilon| + |r + epsilon|) / 2 up to a constant, and each absolute value is
     bounded by a parabola.
     """
-    mapped = feature_map(block)
+    mapped, labels = feature_map(block.matrix()), block.labels
     residuals = labels - intercept - mapped @ coefficients
     upper = np.maximum(np.abs(residuals - epsilon), smoothing)
     lower = np.maximum(np.abs(residuals + epsilon), smoothing)
-    return mapped, labels - epsilon * (lower - upper) / (lower + upper), (1 / upper + 1 / lower) / 4
+    targets = labels - epsilon * (lower - upper) / (lower + upper)
+    return Block.dense(mapped, targets, (1 / upper + 1 / lower) / 4)
 
 
 @dataclass
@@ -102,7 +104,7 @@ class SupportVectorRegressor(Stage, Estimator):
             raise ValueError(f"kernel must be one of {KERNELS}, not {self.kernel!r}.")
         plain = collect_moments(dataset).total()
         deviations = np.sqrt(np.diag(plain.scatter) / plain.count)
-        *scale, label_scale = np.where(plain.low < plain.high, deviations, 1.0)
+        *scale, label_scale = np.where(deviations > 0, deviations, 1.0)
         draws = np.random.default_rng(self.seed).normal(size=(len(scale), self.frequencies))
         feature_map = FeatureMap(
             self.kernel, plain.feature_mean, np.array(scale), draws * np.sqrt(2 * self.gamma)
@@ -112,12 +114,13 @@ class SupportVectorRegressor(Stage, Estimator):
         def summarise(view: View) -> Moments:
             return collect_views(dataset, [view])[0].total()
 
-        start = summarise(lambda block, labels: (feature_map(block), labels))
+        start = summarise(lambda block: Block.dense(feature_map(block.matrix()), block.labels))
         fit = ridge.solve(start)
         for _ in range(self.max_steps):
             settings = fit.intercept, fit.coefficients, self.epsilon, _SMOOTHING * label_scale
             bound = partial(_quadratic_bound, feature_map, *settings)
             previous, fit = fit, ridge.solve(summarise(bound))
             if fit.distance(previous, start) < self.tolerance * label_scale:
-                break
-        return SupportVectorModel(feature_map, fit.intercept, fit.coefficients)
+                return SupportVectorModel(feature_map, fit.intercept, fit.coefficients)
+        warnings.warn(f"The kernel fit did not converge in {self.max_steps} steps.", stacklevel=2)
+        return SupportVectorModel(feature_map, fit.intercept, fit.coefficients, converged=False)

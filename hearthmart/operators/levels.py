@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from hearthmart.functions.names import MISSING_LEVEL
 from hearthmart.functions.sql_text import identifier, literal
 from hearthmart.operators.ordering import number_rows
 from hearthmart.operators.reshape import stack_cells
@@ -87,18 +86,3 @@ def modes(df: DataFrame, columns: Sequence[str], numbers: Sequence[str] = ()) ->
     preference = F.struct(-F.col("rows"), *level_order(numbers))
     counts = level_counts(df, columns)
     return counts.groupBy("feature").agg(F.min_by("level", preference).alias("level"))
-
-
-def indicator_names(df: DataFrame, columns: Sequence[str]) -> Column:
-    """Each row of ``df`` in sparse one-hot form: the sorted names ``column=level`` that hold.
-
-    A column's smallest level is its baseline and has no name. Only those baselines are fetched, so
-    the cost does not depend on the number of levels.
-    """
-    baselines = df.selectExpr(*[f"string(min({identifier(name)}))" for name in columns]).first()
-    names = []
-    for name, baseline in zip(columns, baselines):
-        level = level_sql(df, name)
-        named = f"concat({literal(f'{name}=')}, coalesce({level}, {literal(MISSING_LEVEL)}))"
-        names.append(f"if({level} = {literal(baseline)}, NULL, {named})")
-    return F.expr(f"sort_array(array_compact(array({', '.join(names)})))")

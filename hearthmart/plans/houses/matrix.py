@@ -7,7 +7,7 @@ from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmart.features.columns import Assemble, fit_transform
+from hearthmart.features.columns import INDICATORS, Assemble, fit_transform
 from hearthmart.functions.sql_text import identifier
 from hearthmart.models.target import IDENTITY, LabelScale
 from hearthmart.operators.layout import repeatable_layout
@@ -64,8 +64,8 @@ class HouseMatrix:
         """
         fitted, prepared = fit_transform(recipe, houses)
         features = feature_columns(prepared)
-        assemble = Assemble(columns or features)
-        carried = without(prepared.columns, *features)
+        assemble = Assemble(columns) if columns else Assemble.with_indicators(prepared, features)
+        carried = without(prepared.columns, INDICATORS, *features)
         vectors = assemble.transform(prepared).select(*carried, "features")
         stored = store(vectors, "house_matrix", SPLIT)
         train, test = only_split(stored, "train"), only_split(stored, "test").drop(PRICE)

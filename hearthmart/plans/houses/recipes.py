@@ -13,7 +13,12 @@ from pyspark.ml import Estimator, Pipeline, Transformer
 from hearthmart.features.columns import AsText, Derive, Drop, Respell, SideBySide, WeightedSums
 from hearthmart.features.encoders import AlphabeticalEncoder, FrequencyRankEncoder, OrdinalEncoder
 from hearthmart.features.imputers import FillConstant, FillGroupMedian, FillMedian, FillMode
-from hearthmart.features.indicators import AmountSpreader, MultiHotEncoder, OneHotEncoder
+from hearthmart.features.indicators import (
+    AmountSpreader,
+    MultiHotEncoder,
+    OneHotEncoder,
+    SparseOneHotEncoder,
+)
 from hearthmart.features.scaling import SkewCorrector
 from hearthmart.plans.houses.tables import (
     BASEMENT_AREAS,
@@ -95,12 +100,16 @@ LABEL_CODED = (
 )
 
 
-def category_encoder(encoding: Encoding, columns: Sequence[str]) -> Estimator:
-    """Frequency ranks, or indicators with a flag for nulls and without or with the first level."""
+def category_encoder(encoding: Encoding, columns: Sequence[str], wide: bool = False) -> Estimator:
+    """Frequency ranks, or indicators with a flag for nulls and without or with the first level.
+
+    Indicators are listed by name in each row or, if ``wide``, get a column each.
+    """
+    one_hot = OneHotEncoder if wide else SparseOneHotEncoder
     encoders = {
         "ranked": FrequencyRankEncoder(columns),
-        "onehot": OneHotEncoder(columns, drop_first=True, flag_missing=True),
-        "onehot_full": OneHotEncoder(columns, flag_missing=True),
+        "onehot": one_hot(columns, drop_first=True, flag_missing=True),
+        "onehot_full": one_hot(columns, flag_missing=True),
     }
     return encoders[encoding]
 
@@ -245,7 +254,7 @@ def label_coded_recipe() -> Pipeline:
             SideBySide(
                 [
                     SkewCorrector(*SKEW_SETTINGS["mild"], exclude=[KEY, PRICE]),
-                    OneHotEncoder(without(CATEGORIES, "utilities", *LABEL_CODED)),
+                    SparseOneHotEncoder(without(CATEGORIES, "utilities", *LABEL_CODED)),
                 ]
             ),
         ]

@@ -43,8 +43,8 @@ def score_paths(
     """One row per ``fold_column``, ``path`` number and ``step``, with errors averaged over folds.
 
     ``train_mse`` and ``test_mse`` average the folds' mean squared errors and ``test_rmse`` their
-    roots. Paths are solved on the executors, one per fold, from the broadcast moments, whose size
-    was checked when they were gathered.
+    roots. Paths are solved on the executors, one per fold, from the cells' sparse products,
+    which Spark ships with the tasks and releases with the plan.
     """
     work = [
         (name, fold, number)
@@ -52,16 +52,14 @@ def score_paths(
         for fold in cells.values(name)
         for number in range(len(paths))
     ]
-    shared = spark.sparkContext.broadcast(cells.packed())
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = GroupedMoments.unpacked(shared.value)
         for batch in batches:
             for index in batch["id"].to_pylist():
                 name, fold, number = work[index]
-                path, fitting = paths[number], moments.outside(name, fold)
+                path, fitting = paths[number], cells.outside(name, fold)
                 coefficients = path.regressor.path(fitting, path.alphas)
-                train, test = split_errors(coefficients, fitting, moments.within(name, fold))
+                train, test = split_errors(coefficients, fitting, cells.within(name, fold))
                 yield pa.record_batch(
                     {
                         "fold_column": [name] * len(train),

@@ -1,9 +1,12 @@
-import pytest
-
-from hearthmart.features import indicators
-from hearthmart.features.indicators import AmountSpreader, MultiHotEncoder, OneHotEncoder
+from hearthmart.features.columns import Assemble
+from hearthmart.features.indicators import (
+    AmountSpreader,
+    MultiHotEncoder,
+    OneHotEncoder,
+    SparseOneHotEncoder,
+)
 from hearthmart.functions.names import feature_name
-from tests.helpers import one_column, rows
+from tests.helpers import one_column, rows, values
 from tests.messy_tables import AWKWARD_LEVELS
 
 
@@ -37,10 +40,14 @@ def test_awkward_levels_stay_apart_in_a_saved_table(spark, tmp_path):
     }
 
 
-def test_too_many_levels_is_an_error_and_not_a_cut(spark, monkeypatch):
-    monkeypatch.setattr(indicators, "MAX_LEVEL_COLUMNS", 5)
-    with pytest.raises(ValueError, match="FrequencyRankEncoder"):
-        OneHotEncoder(["id"]).fit(spark.range(6))
+def test_sparse_indicators_assemble_to_the_features_of_the_wide_ones(spark):
+    known = one_column(spark, ["b", "a", None], "string")
+    model = SparseOneHotEncoder(["x"], drop_first=True, flag_missing=True).fit(known)
+    assemble = Assemble.with_indicators(model.transform(known), ["id"])
+    later = model.transform(one_column(spark, ["a", "b", None, "unseen"], "string"))
+    vectors = [list(vector) for vector in values(assemble.transform(later), "features")]
+    assert assemble.names == ["id", "x=<null>", "x=b"]
+    assert vectors == [[0, 0, 0], [1, 0, 1], [2, 1, 0], [3, 0, 0]]
 
 
 def test_siblings_share_indicators_that_never_exceed_one(spark):

@@ -33,10 +33,10 @@ def test_moments_match_numpy_however_deep_the_merge(problem, monkeypatch, fan_in
         assert found.varying.tolist() == [True] * 5 + [False, True]
 
 
-def test_a_summary_that_would_grow_with_the_rows_is_refused(problem, monkeypatch):
-    monkeypatch.setattr(moments_module, "MAX_SUMMARY_BYTES", 10_000)
-    with pytest.raises(Exception, match="Too many features or groups"):
-        collect_moments(problem.table, ["id"])
+def test_a_task_that_holds_too_much_hands_it_over_and_goes_on(problem, monkeypatch):
+    monkeypatch.setattr(moments_module, "HELD_PRODUCTS", 100)
+    found, expected = collect_moments(problem.table, ["id"]).total(), np.cov(problem.x.T) * 120
+    np.testing.assert_allclose(found.feature_scatter, expected, atol=1e-9)
 
 
 def test_fitting_no_rows_is_an_error(problem):
