@@ -4,7 +4,6 @@ Jobs that return ``holdout`` and ``test`` prices export the latter as CSV, and r
 scores and residuals, the RMSE of ten folds, and the sorted coefficients.
 """
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,10 +24,8 @@ from hearthmart.models.linear import (
     sorted_coefficients,
 )
 from hearthmart.models.moments import GroupedMoments, collect_moments
-from hearthmart.models.subsets import RoutedModel
 from hearthmart.models.support_vectors import KERNELS, SupportVectorRegressor
 from hearthmart.models.target import LOG, LOG1P, LabelScale
-from hearthmart.operators.joins import lookup
 from hearthmart.operators.metrics import score
 from hearthmart.operators.reshape import stack_tagged
 from hearthmart.operators.splits import KeyOrder
@@ -44,7 +41,7 @@ from hearthmart.plans.houses.pricing import (
 )
 from hearthmart.plans.houses.tables import KEY, PRICE, SPLIT, read_houses
 from hearthmart.sources.outputs import JobOutput
-from hearthmart.sources.tables import read_table, table_of_rows, table_of_tuples
+from hearthmart.sources.tables import table_of_rows
 from hearthmart.validation.penalties import PenaltyPath, fold_rmse_rows, search_penalties
 from hearthmart.workspace import materialize
 
@@ -75,15 +72,14 @@ class LinearStudy:
         recipe: Pipeline,
         scale: LabelScale,
         search_folds: int = 5,
-        by: Sequence[str] = (),
     ) -> "LinearStudy":
-        """Prepare ``houses`` and summarise them, also per value of the extra columns ``by``."""
+        """Prepare ``houses`` and summarise them."""
         matrix, (search_fold, fold) = together(
             lambda: HouseMatrix.prepare(houses, recipe),
             lambda: KeyOrder(only_split(houses, "train"), KEY).folds(search_folds, REPORT_FOLDS),
         )
         training = matrix.training(scale).withColumns({"search_fold": search_fold, "fold": fold})
-        cells = collect_moments(training, ["search_fold", "fold", "held_out", *by])
+        cells = collect_moments(training, ["search_fold", "fold", "held_out"])
         return cls(matrix, scale, cells)
 
     def tune(self, paths: Sequence[PenaltyPath], output: JobOutput) -> PenalisedRegressor:
@@ -190,56 +186,6 @@ def lasso_coefficient_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _tier_study(spark: SparkSession, data_dir: str) -> LinearStudy:
-    tiers = read_table(spark, data_dir, "neighborhood_tiers")
-    houses = lookup(read_houses(spark, data_dir), tiers, ["neighborhood"])
-    return LinearStudy.of(houses, recipes.main_recipe("ranked"), LOG, by=["tier"])
-
-
-def price_by_tier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Whole-dollar prices by a least-squares model of the house's own market tier.
-
-    Houses in no tier, or in a tier without houses to learn from, get no price.
-    """
-    study, regressor = _tier_study(spark, data_dir), LeastSquares()
-
-    def fit_tiers(cells: GroupedMoments) -> RoutedModel:
-        models = {t: regressor.solve(cells.within("tier", t)) for t in cells.values("tier")}
-        return RoutedModel("tier", models)
-
-    fitting = study.cells.only("held_out", False)
-    models = PriceModels(study.matrix, LOG, fit_tiers(fitting), fit_tiers(study.cells))
-    scores = [
-        {"tier": tier, **row}
-        for tier in study.cells.values("tier")
-        for row in fold_rmse_rows(regressor, study.cells.only("tier", tier), "fold")
-    ]
-    with JobOutput(spark, "price_by_tier", output_dir) as output:
-        output.report("fold_scores", scores)
-        prices = models.publish(output, whole_dollars=True)
-    return prices.select(SPLIT, KEY, "tier", PREDICTED_PRICE)
-
-
-def tier_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each market tier, the best lasso, ridge and elastic net and their held-out RMSE."""
-    cells = _tier_study(spark, data_dir).cells
-    by_tier = {tier: cells.only("tier", tier) for tier in cells.values("tier")}
-    families = {"lasso": LASSO_PATHS, "ridge": RIDGE_PATHS, "elastic_net": ELASTIC_NET_PATHS}
-
-    def best_of(tier: str, family: str) -> tuple:
-        own = by_tier[tier]
-        _, scores = search_penalties(spark, own, families[family], "search_fold")
-        (best,) = [row for row in scores if row["is_best"]]
-        errors = best["train_mse"] ** 0.5, best["test_mse"] ** 0.5
-        return tier, family, int(own.total().count), best["alpha"], best.get("l1_ratio"), *errors
-
-    tiers = [tier for tier, own in by_tier.items() if len(own.values("search_fold")) > 1]
-    rows = map_together(lambda pair: best_of(*pair), itertools.product(tiers, families))
-    schema = """tier string, model string, houses bigint, alpha double, l1_ratio double,
-        train_rmse double, test_rmse double"""
-    return table_of_tuples(spark, rows, schema)
-
-
 def price_pca_ridge(
     spark: SparkSession,
     data_dir: str,

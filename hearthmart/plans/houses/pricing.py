@@ -30,10 +30,10 @@ def name_fit_and_holdout(training: DataFrame) -> DataFrame:
     return training.withColumn(SPLIT, F.when(F.col("held_out"), "holdout").otherwise("fit"))
 
 
-def export_predictions(output: JobOutput, prices: DataFrame) -> None:
-    """Write the CSV export ``predictions`` with the header ``Id,SalePrice``, in key order."""
+def export_predictions(output: JobOutput, prices: DataFrame, name: str = "predictions") -> None:
+    """Write a CSV export with the header ``Id,SalePrice``, in key order."""
     named = prices.select(F.col(KEY).alias("Id"), F.col(PREDICTED_PRICE).alias("SalePrice"))
-    output.export("predictions", named.orderBy("Id"))
+    output.export(name, named.orderBy("Id"))
 
 
 def report_holdout(output: JobOutput, prices: DataFrame) -> None:
@@ -45,11 +45,15 @@ def report_holdout(output: JobOutput, prices: DataFrame) -> None:
 
 
 def save_price_model(
-    output: JobOutput, matrix: HouseMatrix, model: Transformer, scale: LabelScale
+    output: JobOutput,
+    matrix: HouseMatrix,
+    model: Transformer,
+    scale: LabelScale,
+    name: str = "price",
 ) -> None:
-    """Save preparation and model as one ``PipelineModel`` named ``price``, which gives dollars."""
+    """Save preparation and model as one ``PipelineModel``, which gives dollars."""
     stages = [*fitted_stages(matrix.preparation), RescaledModel(model, scale)]
-    output.model("price", PipelineModel(stages))
+    output.model(name, PipelineModel(stages))
 
 
 def price_with_saved_model(houses: DataFrame, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from hearthmart.plans.houses import features_sql, linear_prices
+from hearthmart.plans.houses import features_sql, linear_prices, tier_prices
 from hearthmart.plans.houses.pricing import price_with_saved_model
 from hearthmart.plans.houses.tables import read_test
 from tests import brute_force
@@ -103,11 +103,14 @@ def test_the_baseline_sees_only_four_columns(run, onehot, medium_dir):
     assert (alike.predicted_price.nunique() == 1).all()
 
 
-@pytest.mark.job(linear_prices.price_by_tier, "medium_dir")
+@pytest.mark.job(tier_prices.price_by_tier, "medium_dir")
 def test_each_tier_learns_from_its_own_houses(run, medium_dir):
     houses = load_houses(features_sql.HOUSE_FEATURES_RANKED_SQL, medium_dir)
     prices = published_prices(run)
     assert prices.tier.isna().any()
+    assert run.report("fold_scores").groupby("tier").size().tolist() == [12] * 3
+    known = run.table("holdout_residuals").dropna()
+    assert brute_force.r_squared(known.label.values, known.prediction.values) > 0.75
     assert prices.predicted_price.isna().equals(prices.tier.isna())
     listed = "FROM house_train LEFT JOIN neighborhood_tiers USING (neighborhood) ORDER BY house_id"
     tiers = run_sql(listed, medium_dir).to_pandas().tier.values
@@ -117,7 +120,30 @@ def test_each_tier_learns_from_its_own_houses(run, medium_dir):
         np.testing.assert_allclose(found.predicted_price, np.exp(predict(houses.x[unseen])), 1e-4)
 
 
-@pytest.mark.job(linear_prices.tier_penalty_search, "medium_dir")
+@pytest.mark.job(tier_prices.price_tuned_by_tier, "medium_dir")
+def test_each_tier_is_tuned_on_its_own_folds_and_priced_by_its_winner(run, medium_dir):
+    houses = load_houses(features_sql.HOUSE_FEATURES_RANKED_SQL, medium_dir)
+    prices = run.frame("model", "split", "house_id")
+    assert prices.alpha.isna().equals(prices.tier.isna())
+    assert prices.groupby("model").l1_ratio.max().tolist()[1:] == [1, 0]
+    assert len(run.export("lasso/predictions")) == len(houses.new)
+    listed = "FROM house_train LEFT JOIN neighborhood_tiers USING (neighborhood) ORDER BY house_id"
+    own = run_sql(listed, medium_dir).to_pandas().tier.values == "best"
+    x, y, held_out = houses.x[own], np.log(houses.price[own]), houses.held_out[own]
+    found = prices.query("model == 'ridge' and split == 'holdout' and tier == 'best'")
+    fold, alpha = brute_force.consecutive_folds(len(y), 5), found.alpha.iloc[0]
+
+    def error(penalty: float) -> float:
+        fit = partial(brute_force.ridge, alpha=penalty, normalize=True)
+        return brute_force.fold_mse(y, brute_force.out_of_fold(fit, x, y, fold), fold).mean()
+
+    step = 10 ** (9 / 99)
+    assert error(alpha) <= min(map(error, [alpha * step, max(alpha / step, 1e-7), 1e-7, 100]))
+    predict = brute_force.ridge(x[~held_out], y[~held_out], alpha, True)
+    np.testing.assert_allclose(found.predicted_price, np.exp(predict(x[held_out])), 1e-6)
+
+
+@pytest.mark.job(tier_prices.tier_penalty_search, "medium_dir")
 def test_each_tier_gets_its_own_penalties(run):
     best = run.frame("tier", "model")
     assert best.model.tolist() == ["elastic_net", "lasso", "ridge"] * 3
