@@ -1,8 +1,12 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
+from hearthmart.models.boosting import BoostedModel, BoostedTrees, drawn_features
+from hearthmart.models.importances import ranked_importances
 from hearthmart.models.support_vectors import SupportVectorModel, SupportVectorRegressor
-from hearthmart.models.trees import boosted_trees, random_forest, ranked_importances, staged_mse
+from hearthmart.models.trees import boosted_trees, random_forest, staged_mse
 from hearthmart.operators.layout import repeatable_layout
 from hearthmart.workspace import materialize
 from tests.brute_force import r_squared
@@ -32,6 +36,42 @@ def test_importances_are_shares_of_the_error_removed(two_steps):
         assert [row["relative"] for row in ranked] == pytest.approx(np.array(removed) * 25)
 
 
+def split_features(tree) -> set[int]:
+    return set() if isinstance(tree, float) else {tree[0]}.union(*map(split_features, tree[2:]))
+
+
+def test_each_boosted_tree_keeps_to_its_own_features_and_the_model_reloads(problem, tmp_path):
+    regressor = BoostedTrees(4, depth=2, rate=0.5, row_share=0.7, feature_share=0.4, seed=3)
+    model = regressor.fit(problem.table)
+    drawn = [set(drawn_features(7, 0.4, 3, number)) for number in range(4)]
+    assert all(set() < split_features(tree) <= own for tree, own in zip(model.trees, drawn))
+    assert len(set.union(*drawn)) > 3 and regressor.fit(problem.table) == model
+    model.save(str(tmp_path / "model"))
+    reloaded = BoostedModel.load(str(tmp_path / "model")).transform(problem.table)
+    assert values(reloaded, "prediction") == values(model.transform(problem.table), "prediction")
+
+
+def test_boosting_from_the_mean_removes_each_step_in_turn(two_steps):
+    model = BoostedTrees(2, depth=1, rate=1.0).fit(two_steps)
+    assert values(model.transform(two_steps), "prediction") == values(two_steps, "label")
+    assert model.importances(two_steps, 3) == pytest.approx([0.8, 0.2, 0])
+
+
+def test_boosting_stops_where_twice_the_trees_no_longer_help(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(1_500, 3))
+    y = x @ [2, 1, 0] + rng.normal(size=1_500)
+    table, regressor = labelled_vectors(spark, x, y), BoostedTrees(depth=2, rate=0.5)
+    fitting, unseen = table.where("id >= 500").coalesce(1), table.where("id < 500")
+    enough = regressor.with_enough_trees(fitting).trees
+    model = replace(regressor, trees=2 * enough).fit(fitting)
+    few, stopped, doubled = (
+        r_squared(y[:500], values(cut.transform(unseen), "prediction"))
+        for cut in [replace(model, trees=model.trees[:n]) for n in (2, enough, 2 * enough)]
+    )
+    assert few + 0.05 < stopped > doubled - 0.01
+
+
 def test_a_repeatable_layout_makes_a_seeded_forest_ignore_the_input_layout(problem):
     def fit_and_predict(table, seed):
         laid_out = materialize(repeatable_layout(table, "id", rows=20_000))
