@@ -56,9 +56,9 @@ def save_price_model(
     output.model(name, PipelineModel(stages))
 
 
-def price_with_saved_model(houses: DataFrame, folder: str) -> DataFrame:
+def price_with_saved_model(houses: DataFrame, folder: str, name: str = "price") -> DataFrame:
     """Raw houses with the ``predicted_price`` of the model that a job saved to ``folder``."""
-    model = PipelineModel.load(model_path(folder, "price"))
+    model = PipelineModel.load(model_path(folder, name))
     return model.transform(houses).withColumnRenamed("prediction", PREDICTED_PRICE)
 
 
