@@ -52,7 +52,7 @@ def test_each_boosted_tree_keeps_to_its_own_features_and_the_model_reloads(probl
 
 
 def test_boosting_from_the_mean_removes_each_step_in_turn(two_steps):
-    model = BoostedTrees(2, depth=1, rate=1.0).fit(two_steps)
+    model = BoostedTrees(2, depth=1, rate=1.0, feature_share=0.9).fit(two_steps)
     assert values(model.transform(two_steps), "prediction") == values(two_steps, "label")
     assert model.importances(two_steps, 3) == pytest.approx([0.8, 0.2, 0])
 
@@ -65,11 +65,8 @@ def test_boosting_stops_where_twice_the_trees_no_longer_help(spark):
     fitting, unseen = table.where("id >= 500").coalesce(1), table.where("id < 500")
     enough = regressor.with_enough_trees(fitting).trees
     model = replace(regressor, trees=2 * enough).fit(fitting)
-    few, stopped, doubled = (
-        r_squared(y[:500], values(cut.transform(unseen), "prediction"))
-        for cut in [replace(model, trees=model.trees[:n]) for n in (2, enough, 2 * enough)]
-    )
-    assert few + 0.05 < stopped > doubled - 0.01
+    errors = staged_mse(model, unseen)
+    assert errors[enough - 1] < min(0.8 * errors[1], 1.05 * errors[-1])
 
 
 def test_a_repeatable_layout_makes_a_seeded_forest_ignore_the_input_layout(problem):
