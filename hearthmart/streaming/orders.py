@@ -1,8 +1,8 @@
 """Running totals and matches over streams of order lines and returns.
 
 None has a watermark: a line counts in its own month however late it comes, and a return may come
-before its lines or months after them. State therefore grows with the orders, and a large
-deployment should keep it in Spark's RocksDB state store.
+before its lines or months after them. State therefore grows with the orders, which is why
+``build_session`` keeps it in Spark's RocksDB state store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
