@@ -57,6 +57,12 @@ def test_boosting_from_the_mean_removes_each_step_in_turn(two_steps):
     assert model.importances(two_steps, 3) == pytest.approx([0.8, 0.2, 0])
 
 
+def test_boosting_with_drawn_features_stops_at_once_on_noise(spark):
+    rng = np.random.default_rng(4)
+    noise = labelled_vectors(spark, rng.normal(size=(200, 4)), rng.normal(size=200)).coalesce(1)
+    assert BoostedTrees(depth=1, rate=0.01, feature_share=0.5).with_enough_trees(noise).trees == 20
+
+
 def test_boosting_stops_where_twice_the_trees_no_longer_help(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(1_500, 3))
