@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,18 +105,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     )
 
 
-def _tokens(texts: pa.Array) -> Words:
-    words = Words.of(texts)
-    marked = pc.invert(pc.utf8_is_alnum(words.vocabulary))
-    bare = pc.replace_substring_regex(words.vocabulary.filter(marked), r"[^\pL\pM\pN]+", "")
-    return words.respelt(pc.utf8_lower(pc.replace_with_mask(words.vocabulary, marked, bare)))
-
-
 def _with_seeds(texts: DataFrame, width: int, seed_filter: np.ndarray | None = None) -> DataFrame:
     """Add ``n_tokens`` and, in text order, all ``seeds`` or those that pass a filter."""
 
     def measure(batch: pa.Array) -> dict:
-        tokens = _tokens(batch)
+        tokens = Words.bare(batch)
         starts = tokens.window_starts(width)
         seeds = window_hashes(tokens.hashes(), width).view(np.int64)
         for shift in _FILTER_SHIFTS if seed_filter is not None else ():
@@ -183,7 +175,7 @@ def _suspects(docs: DataFrame, seed_filter: np.ndarray, overlap: Overlap) -> Dat
 
 def _tiled(pairs: DataFrame, overlap: Overlap) -> DataFrame:
     def measure(texts: pa.Array, item_texts: pa.Array) -> dict:
-        docs, items = _tokens(texts), _tokens(item_texts)
+        docs, items = Words.bare(texts), Words.bare(item_texts)
         sides = zip(items.by_text(items.hashes()), docs.by_text(docs.hashes()), strict=True)
         tilings = [sorted(greedy_tiles(item, doc, overlap.min_match)) for item, doc in sides]
         covered = np.array([sum(tile.length for tile in tiles) for tiles in tilings])

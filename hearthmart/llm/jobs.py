@@ -29,10 +29,13 @@ _log = logging.getLogger(__name__)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a classifier that is co-trained from ``labels``."""
+    """Score every document with a classifier that is co-trained from ``labels``.
+
+    A document is ``kept`` if it is likely good and unlikely to be toxic.
+    """
     docs = read_table(spark, data_dir, "documents")
     scored = co_train(docs, read_table(spark, data_dir, "labels")).score(docs)
-    return scored.select("doc_id", "score", "kept", "content_score", "metadata_score")
+    return scored.select("doc_id", "score", "kept", "content_score", "metadata_score", "veto_score")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

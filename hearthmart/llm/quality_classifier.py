@@ -4,7 +4,8 @@ One logistic model sees a document's content and another its metadata
 (:mod:`hearthmart.llm.quality_views`). Both start from a bounded sample of the labels. In each round
 both score the whole corpus, and each hands the other the documents that it is surest about as
 pseudo-labelled examples. Labelled rows that neither model is fitted on calibrate them and decide
-how much each counts in the final score.
+how much each counts in the final score. Where the labels also flag abuse, a document that reads well
+is still rejected for it (:mod:`hearthmart.llm.quality_veto`).
 """
 
 import logging
@@ -22,6 +23,7 @@ from hearthmart.functions.sql_text import column
 from hearthmart.llm import quality_views
 from hearthmart.llm.frames import add_fields, lowest_draws
 from hearthmart.llm.learning import fit_logistic, sigmoid
+from hearthmart.llm.quality_veto import Veto, learn_veto
 from hearthmart.llm.words import WORD, measure_texts, text_bytes
 from hearthmart.workspace import store
 
@@ -29,7 +31,8 @@ VIEWS = ("content", "metadata")
 
 _HASHED_COLUMNS = {"content": quality_views.WORD_BUCKETS, "metadata": quality_views.FIELD_BUCKETS}
 _FEATURES = pa.schema(dict.fromkeys(VIEWS, pa.binary()))
-_SCORES = pa.schema(dict.fromkeys(["score", "content_score", "metadata_score"], pa.float64()))
+_CHANCES = ["score", "content_score", "metadata_score", "veto_score"]
+_SCORES = pa.schema(dict.fromkeys(_CHANCES, pa.float64()) | {"kept": pa.bool_()})
 _NOMINEES = "key long, content binary, metadata binary, teacher string, label int, margin double"
 _CALIBRATION_STRIDE = 3
 _PSEUDO_LABEL_WEIGHT = 0.5
@@ -46,6 +49,9 @@ class CoTraining:
     At most ``max_labelled`` labelled documents are used. In each of ``rounds`` rounds each view
     passes on up to ``per_round`` documents, in the labels' class proportions, whose calibrated
     probability is at least ``confidence``. Nothing beyond these bounds is collected.
+
+    ``veto`` is a 0/1 column that flags documents which must go whatever their quality. It is used
+    if the labels have it; with ``None`` the verdict rests on ``label`` alone.
     """
 
     label: str = "quality"
@@ -55,6 +61,7 @@ class CoTraining:
     per_round: int = 400
     confidence: float = 0.9
     seed: int = 0
+    veto: str | None = "toxic"
 
 
 @dataclass(frozen=True)
@@ -80,21 +87,22 @@ class QualityModel:
     views: dict[str, ViewModel]
     content_weight: float = 0.5
     pseudo_labels: Sequence[dict[str, int]] = ()
+    veto: Veto | None = None
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``score``, the chance of being good, each view's own chance, and ``kept``.
 
+        A document is kept if it reaches ``threshold`` and its ``veto_score`` is below one half.
         A null or wordless text scores 0. Any other is judged whole and on its own, so repeated rows
         agree; a null field is a value like any other. An empty table gives no rows.
         """
-        scored = add_fields(docs, self._scores(), _SCORES.names)
-        return scored.withColumn("kept", F.col("score") >= threshold)
+        return add_fields(docs, self._scores(threshold), _SCORES.names)
 
     def keep(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows, unchanged, that :meth:`score` keeps."""
-        return docs.where(self._scores()["score"] >= threshold)
+        return docs.where(self._scores(threshold)["kept"])
 
-    def _scores(self) -> Column:
+    def _scores(self, threshold: float) -> Column:
         def measure(texts: pa.Array, fields: pa.Array) -> dict[str, np.ndarray]:
             has_word = np.asarray(pc.match_substring_regex(texts, WORD))
             content, metadata = (
@@ -102,7 +110,9 @@ class QualityModel:
                 for view, features in _views(texts, fields).items()
             )
             score = self.content_weight * content + (1 - self.content_weight) * metadata
-            return {"score": score, "content_score": content, "metadata_score": metadata}
+            veto = self.veto.chances(texts) if self.veto else np.zeros(len(texts))
+            kept = (score >= threshold) & (veto < 0.5)
+            return dict(zip(_SCORES.names, [score, content, metadata, veto, kept], strict=True))
 
         return measure_texts(measure, _SCORES, _field_hashes(self.fields))
 
@@ -114,12 +124,15 @@ def co_train(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()
     text and fields are one example, with the majority of their labels (good in a tie). Without two
     examples of each class nothing can be learned, and every text with a word then scores 0.5.
     """
+    veto = None
+    if plan.veto in labels.columns:
+        veto = learn_veto(docs, labels, plan.veto, plan.max_labelled, plan.seed)
     features = store(_features(docs, plan), "features")
     labelled = _labelled_sample(features, labels, plan)
     good = labelled["label"].to_numpy() == 1
     if min(good.sum(), (~good).sum()) < 2:
         _log.warning("Too few labels of one class to learn %s", plan.label)
-        return QualityModel(plan.fields, {})
+        return QualityModel(plan.fields, {}, veto=veto)
     held_out = np.where(good, np.cumsum(good), np.cumsum(~good)) % _CALIBRATION_STRIDE == 1
     calibration = labelled.filter(held_out)
     lessons = dict.fromkeys(VIEWS, _weighted(labelled.filter(~held_out), 1.0))
@@ -137,7 +150,7 @@ def co_train(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()
             models[view] = _fit_view(view, lessons[view], calibration)
         used = np.append(used, nominees["key"].to_numpy())
         history.append({view: len(new) for view, new in received.items()})
-    return QualityModel(plan.fields, models, _content_weight(models, calibration), history)
+    return QualityModel(plan.fields, models, _content_weight(models, calibration), history, veto)
 
 
 def _views(texts: pa.Array, fields: pa.Array) -> dict[str, np.ndarray]:

@@ -152,6 +152,14 @@ class Words:
         counts = np.bincount(owner, minlength=len(texts))
         return cls(encoded.dictionary, encoded.indices.to_numpy().astype(np.int64), owner, counts)
 
+    @classmethod
+    def bare(cls, texts: pa.Array) -> "Words":
+        """Split texts into words in lower case and without their punctuation."""
+        words = cls.of(texts)
+        marked = pc.invert(pc.utf8_is_alnum(words.vocabulary))
+        bare = pc.replace_substring_regex(words.vocabulary.filter(marked), r"[^\pL\pM\pN]+", "")
+        return words.respelt(pc.utf8_lower(pc.replace_with_mask(words.vocabulary, marked, bare)))
+
     def respelt(self, vocabulary: pa.Array) -> "Words":
         """The same words in another spelling; those that became empty are left out."""
         stays = (pc.binary_length(vocabulary).to_numpy() > 0)[self.ids]
