@@ -10,6 +10,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from hearthmart.sources import folders
 from hearthmart.sources.tables import table_of_tuples
 
+SNAPSHOT_BATCHES = 32
+
 _BATCH = "batch_id"
 
 
@@ -19,17 +21,17 @@ def _drain(writer: DataStreamWriter, folder: str) -> None:
     checkpointed.trigger(availableNow=True).start().awaitTermination()
 
 
-def _read(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    if not folders.visible_names(spark, f"{folder}/table"):
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    if not folders.visible_names(spark, path):
         return table_of_tuples(spark, [], schema)
-    return spark.read.schema(schema).parquet(f"{folder}/table")
+    return spark.read.schema(schema).parquet(path)
 
 
 def append_rows(stream: DataFrame, folder: str) -> DataFrame:
     """Drain ``stream`` into a Parquet table, each row exactly once, and return the table."""
     writer = stream.writeStream.format("parquet").option("path", f"{folder}/table")
     _drain(writer, folder)
-    return _read(stream.sparkSession, folder, stream.schema)
+    return _read(stream.sparkSession, f"{folder}/table", stream.schema)
 
 
 def for_each_batch(
@@ -45,6 +47,9 @@ class KeyedTable:
 
     A key's current row is that of the latest batch. A batch that runs twice appends the same
     versions twice, which changes nothing, so no file ever has to be replaced.
+
+    Every ``SNAPSHOT_BATCHES`` batches a new *generation* starts from a snapshot of the current
+    rows. Readers open one generation only, so their cost does not grow with the stream's age.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType):
@@ -52,18 +57,33 @@ class KeyedTable:
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
         """Store the versions that a batch has produced."""
-        versions = rows.withColumn(_BATCH, F.lit(batch_id).cast("long"))
-        versions.write.mode("append").parquet(f"{self._folder}/table")
+        start = self._generation(batch_id)
+        if batch_id - start >= SNAPSHOT_BATCHES:
+            start, snapshot = batch_id, _versions(self.current(batch_id), batch_id - 1)
+            folders.publish_folder(self._spark, self._path(start), snapshot.write.parquet)
+        _versions(rows, batch_id).write.mode("append").parquet(self._path(start))
 
     def current(self, before_batch: int | None = None) -> DataFrame:
         """Each key's latest row, or its latest before a given batch."""
         stored = StructType([*self._schema, StructField(_BATCH, LongType())])
-        versions = _read(self._spark, self._folder, stored)
+        versions = _read(self._spark, self._path(self._generation(before_batch)), stored)
         if before_batch is not None:
             versions = versions.where(F.col(_BATCH) < before_batch)
         latest = [F.max_by(c, _BATCH).alias(c) for c in self._schema.names if c not in self._keys]
         return versions.groupBy(*self._keys).agg(*latest).select(*self._schema.names)
 
+    def _generation(self, batch_id: int | None) -> int:
+        """The first batch of the generation that holds ``batch_id``, by default of the latest."""
+        starts = map(int, folders.visible_names(self._spark, f"{self._folder}/generations"))
+        return max((start for start in starts if batch_id is None or start <= batch_id), default=0)
+
+    def _path(self, start: int) -> str:
+        return f"{self._folder}/generations/{start}" if start else f"{self._folder}/table"
+
+
+def _versions(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+
 
 def update_rows(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     """Drain a streaming aggregate into a :class:`KeyedTable` and return its current rows."""
