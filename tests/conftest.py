@@ -44,16 +44,22 @@ def any_layout(request) -> None:
         request.getfixturevalue("like_a_cluster")
 
 
+def _data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Hundreds of houses and about a thousand order lines."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Enough rows for models to be accurate."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
