@@ -1,10 +1,12 @@
 """Turning chat records of many layouts into canonical turns, with built-in functions only.
 
 A record is a JSON text. Its *fingerprint* is the hash of its nested field paths, such as
-``messages[].role``. Each distinct fingerprint is matched once against declarative layouts, and
-every record is converted by the layout of its fingerprint.
+``messages[].role``. Every declarative layout registers the fingerprint of its own paths, and a record
+is converted by the layout of its fingerprint. One with further fields, whose fingerprint is
+therefore not registered, gets the first layout whose paths it has.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -12,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.functions.sql_text import column
-from hearthmart.llm.frames import attach, let, spare_name
+from hearthmart.llm.frames import add_fields, let
 
 TURNS = "array<struct<role: string, text: string>>"
 MAX_DEPTH = 3
 
+_PATH_STEP = re.compile(r"(\[\])?\.")
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -105,16 +109,12 @@ def schema_catalog(
     records: DataFrame, record: str = "record", layouts: Layouts = LAYOUTS
 ) -> DataFrame:
     """Per ``fingerprint``: its sorted ``paths``, its ``layout`` or null, and ``n_records``."""
-    schemas = records.groupBy(_field_paths(column(record)).alias("paths")).count()
-    required = {
-        name: F.lit([path for part in parts for path in part.paths()]).cast("array<string>")
-        for name, parts in layouts.items()
-    }
-    fits = [F.when(F.size(F.array_except(paths, "paths")) == 0, n) for n, paths in required.items()]
+    paths = _field_paths(F.try_parse_json(column(record)))
+    schemas = records.groupBy(paths.alias("paths")).count()
     return schemas.select(
         F.xxhash64("paths").alias("fingerprint"),
         "paths",
-        F.coalesce(*fits).alias("layout"),
+        _first_fit(F.col("paths"), layouts).alias("layout"),
         F.col("count").alias("n_records"),
     )
 
@@ -127,21 +127,25 @@ def canonical_turns(
     A record that is null, no JSON, or of no known layout keeps its row, with null layout and turns.
     A null role or text becomes empty, unknown roles stay as they are, unused fields are ignored,
     and texts of any length are kept whole. Repeated rows are converted alike, and an empty table
-    gives no rows. Records are shuffled only if there are too many schemas to broadcast.
+    gives no rows. Each record is read once, and nothing is shuffled.
     """
-    schema = spare_name(records, "schema")
-    catalog = schema_catalog(records, record, layouts).select("fingerprint", "layout")
-    fingerprint = F.xxhash64(_field_paths(column(record)))
-    matched = attach(records, fingerprint, catalog.toDF("key", "layout"), schema)
-    layout = F.col(schema)["layout"]
 
     def convert(parsed: Column) -> Column:
-        cases = [F.when(layout == name, _turns(parts, parsed)) for name, parts in layouts.items()]
-        return F.coalesce(*cases)
+        def with_turns(schema: Column) -> Column:
+            layout = schema["layout"]
+            cases = [F.when(layout == name, _turns(p, parsed)) for name, p in layouts.items()]
+            return schema.withField("turns", F.coalesce(*cases).cast(TURNS))
+
+        return let(let(_field_paths(parsed), identify), with_turns)
 
-    turns = let(F.try_parse_json(column(record)), convert).cast(TURNS)
-    added = {"fingerprint": F.col(schema)["key"], "layout": layout, "turns": turns}
-    return matched.withColumns(added).drop(schema)
+    def identify(paths: Column) -> Column:
+        fingerprint = F.xxhash64(paths)
+        registered = F.try_element_at(_registry(layouts), fingerprint)
+        layout = F.coalesce(registered, _first_fit(paths, layouts))
+        return F.struct(fingerprint.alias("fingerprint"), layout.alias("layout"))
+
+    converted = let(F.try_parse_json(column(record)), convert)
+    return add_fields(records, converted, ["fingerprint", "layout", "turns"])
 
 
 def collect_turns(rows: DataFrame) -> DataFrame:
@@ -172,9 +176,36 @@ def _list_at(record: Column, path: str) -> Column:
     return F.try_variant_get(record, f"$.{path}", "array<variant>")
 
 
-def _field_paths(record: Column) -> Column:
-    paths = _paths_below(F.try_parse_json(record), F.lit(""), MAX_DEPTH)
-    return F.sort_array(F.array_distinct(paths))
+def _required_paths(parts: Sequence[Part]) -> list[str]:
+    return [path for part in parts for path in part.paths()]
+
+
+def _first_fit(paths: Column, layouts: Layouts) -> Column:
+    """The name of the first layout that requires no more than ``paths``, or null."""
+
+    def fits(parts: Sequence[Part]) -> Column:
+        required = F.lit(_required_paths(parts)).cast("array<string>")
+        return F.size(F.array_except(required, paths)) == 0
+
+    return F.coalesce(*[F.when(fits(parts), name) for name, parts in layouts.items()])
+
+
+def _registry(layouts: Layouts) -> Column:
+    """A constant map from the fingerprint of each layout's own paths to the layout to use."""
+
+    def own_paths(parts: Sequence[Part]) -> tuple[str, ...]:
+        paths = _required_paths(parts)
+        parents = {path[: step.start()] for path in paths for step in _PATH_STEP.finditer(path)}
+        return tuple(sorted({*paths, *parents}))
+
+    schemas = sorted(set(map(own_paths, layouts.values())))
+    arrays = [F.lit(list(paths)).cast("array<string>") for paths in schemas]
+    names = [_first_fit(paths, layouts) for paths in arrays]
+    return F.map_from_arrays(F.array(*map(F.xxhash64, arrays)), F.array(*names))
+
+
+def _field_paths(parsed: Column) -> Column:
+    return F.sort_array(F.array_distinct(_paths_below(parsed, F.lit(""), MAX_DEPTH)))
 
 
 def _paths_below(value: Column, prefix: Column, depth: int) -> Column:
