@@ -19,7 +19,7 @@ from hearthmart.workspace import store
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained classifier rejects, which includes null and wordless texts."""
+    """Drop what the co-trained classifier rejects: poor, toxic, null and wordless texts."""
     return co_train(docs, read_table(spark, sf_dir, "labels")).keep(docs)
 
 
