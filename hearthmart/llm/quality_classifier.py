@@ -3,8 +3,8 @@
 One logistic model sees a document's content and another its metadata
 (:mod:`hearthmart.llm.quality_views`). Both start from a bounded sample of the labels. In each round
 both score the whole corpus, and each hands the other the documents that it is surest about as
-pseudo-labelled examples. Labelled rows that neither model is fitted on calibrate them and decide
-how much each counts in the final score. Where the labels also flag abuse, a document that reads well
+pseudo-labelled examples. Labelled rows that neither model is fitted on calibrate them, and the
+final score multiplies their odds. Where the labels also flag abuse, a document that reads well
 is still rejected for it (:mod:`hearthmart.llm.quality_veto`).
 """
 
@@ -37,6 +37,7 @@ _NOMINEES = "key long, content binary, metadata binary, teacher string, label in
 _CALIBRATION_STRIDE = 3
 _PSEUDO_LABEL_WEIGHT = 0.5
 _MAX_DEVIATIONS = 6
+_MAX_LOGIT = 30
 
 _log = logging.getLogger(__name__)
 
@@ -81,11 +82,14 @@ class ViewModel:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Both views' models, or none if nothing could be learned, and the weight of the content."""
+    """Both views' models, or none if nothing could be learned, and the ``prior`` log-odds.
+
+    The views count as independent evidence, so one that is sure outweighs one that is not.
+    """
 
     fields: Sequence[str]
     views: dict[str, ViewModel]
-    content_weight: float = 0.5
+    prior: float = 0.0
     pseudo_labels: Sequence[dict[str, int]] = ()
     veto: Veto | None = None
 
@@ -105,11 +109,12 @@ class QualityModel:
     def _scores(self, threshold: float) -> Column:
         def measure(texts: pa.Array, fields: pa.Array) -> dict[str, np.ndarray]:
             has_word = np.asarray(pc.match_substring_regex(texts, WORD))
-            content, metadata = (
-                has_word * (sigmoid(self.views[view].logits(features)) if self.views else 0.5)
+            logits = [
+                self.views[view].logits(features) if self.views else 0.0
                 for view, features in _views(texts, fields).items()
-            )
-            score = self.content_weight * content + (1 - self.content_weight) * metadata
+            ]
+            joint = np.clip(sum(logits) - self.prior, -_MAX_LOGIT, _MAX_LOGIT)
+            score, content, metadata = (has_word * sigmoid(z) for z in [joint, *logits])
             veto = self.veto.chances(texts) if self.veto else np.zeros(len(texts))
             kept = (score >= threshold) & (veto < 0.5)
             return dict(zip(_SCORES.names, [score, content, metadata, veto, kept], strict=True))
@@ -150,7 +155,8 @@ def co_train(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()
             models[view] = _fit_view(view, lessons[view], calibration)
         used = np.append(used, nominees["key"].to_numpy())
         history.append({view: len(new) for view, new in received.items()})
-    return QualityModel(plan.fields, models, _content_weight(models, calibration), history, veto)
+    prior = math.log(good.sum() / (~good).sum())
+    return QualityModel(plan.fields, models, prior, history, veto)
 
 
 def _views(texts: pa.Array, fields: pa.Array) -> dict[str, np.ndarray]:
@@ -217,15 +223,6 @@ def _fit_view(view: str, lessons: pa.Table, calibration: pa.Table) -> ViewModel:
     return ViewModel(mean, scale, slopes * stretch, intercept * stretch + shift)
 
 
-def _content_weight(models: dict[str, ViewModel], calibration: pa.Table) -> float:
-    """The share of the content view in the mean of both chances that has the best log loss."""
-    sign = 2 * calibration["label"].to_numpy() - 1
-    content, metadata = (sigmoid(sign * models[v].logits(_matrix(calibration[v]))) for v in VIEWS)
-    weights = np.linspace(0.05, 0.95, 19)
-    chances = np.outer(weights, content) + np.outer(1 - weights, metadata)
-    return float(weights[np.log(chances + 1e-12).sum(axis=1).argmax()])
-
-
 def _surest(
     features: DataFrame,
     models: dict[str, ViewModel],
