@@ -2,13 +2,16 @@
 
 Jobs that return ``holdout`` and ``test`` prices export the latter as CSV, and report holdout
 scores and residuals, the RMSE of ten folds, and the sorted coefficients.
+
+Given ``features_dir``, the one-hot models start from the features that ``house_features_onehot``
+saved there, so that several of them share one preparation.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,7 @@ from hearthmart.operators.splits import KeyOrder
 from hearthmart.parallel import map_together, together
 from hearthmart.plans.houses import recipes
 from hearthmart.plans.houses.audits import report_new_gaps
+from hearthmart.plans.houses.features import read_onehot_features
 from hearthmart.plans.houses.matrix import HouseMatrix, house_matrix, only_split
 from hearthmart.plans.houses.pricing import (
     PREDICTED_PRICE,
@@ -97,27 +101,42 @@ class LinearStudy:
         return PriceModels(self.matrix, self.scale, holdout, final)
 
 
-def _onehot_study(spark: SparkSession, data_dir: str, search_folds: int = 5) -> LinearStudy:
-    houses = read_houses(spark, data_dir)
-    return LinearStudy.of(houses, recipes.main_recipe("onehot"), LOG1P, search_folds)
+def _onehot_study(
+    spark: SparkSession, data_dir: str, features_dir: str | None, search_folds: int = 5
+) -> LinearStudy:
+    if features_dir is None:
+        houses = read_houses(spark, data_dir)
+        return LinearStudy.of(houses, recipes.main_recipe("onehot"), LOG1P, search_folds)
+    recipe, prepared = read_onehot_features(spark, features_dir)
+    study = LinearStudy.of(prepared, Pipeline(stages=[]), LOG1P, search_folds)
+    from_raw_houses = PipelineModel([recipe, study.matrix.preparation])
+    return replace(study, matrix=replace(study.matrix, preparation=from_raw_houses))
 
 
 def price_least_squares(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Whole-dollar prices by ordinary least squares on the one-hot features."""
     with JobOutput(spark, "price_least_squares", output_dir) as output:
         report_new_gaps(output, data_dir)
-        models = _onehot_study(spark, data_dir).models(LeastSquares(), output)
+        models = _onehot_study(spark, data_dir, features_dir).models(LeastSquares(), output)
         prices = models.publish(output, whole_dollars=True)
     return prices.select(SPLIT, KEY, PREDICTED_PRICE)
 
 
-def price_lasso(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def price_lasso(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
+) -> DataFrame:
     """Whole-dollar prices by the best of 100 lassos over five folds. Saves the model."""
     with JobOutput(spark, "price_lasso", output_dir) as output:
         report_new_gaps(output, data_dir)
-        study = _onehot_study(spark, data_dir)
+        study = _onehot_study(spark, data_dir, features_dir)
         lasso = study.tune(LASSO_PATHS, output)
         models = study.models(lasso, output)
         models.save(output)
@@ -125,21 +144,29 @@ def price_lasso(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return prices.select(SPLIT, KEY, F.lit(lasso.alpha).alias("alpha"), PREDICTED_PRICE)
 
 
-def price_ridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def price_ridge(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
+) -> DataFrame:
     """Prices by the best of 100 ridge models over five folds."""
     with JobOutput(spark, "price_ridge", output_dir) as output:
-        study = _onehot_study(spark, data_dir)
+        study = _onehot_study(spark, data_dir, features_dir)
         ridge = study.tune(RIDGE_PATHS, output)
         prices = study.models(ridge, output).publish(output)
     return prices.select(SPLIT, KEY, F.lit(ridge.alpha).alias("alpha"), PREDICTED_PRICE)
 
 
 def price_elastic_net(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Prices by the best of 500 elastic nets over ten folds."""
     with JobOutput(spark, "price_elastic_net", output_dir) as output:
-        study = _onehot_study(spark, data_dir, search_folds=10)
+        study = _onehot_study(spark, data_dir, features_dir, search_folds=10)
         net = study.tune(ELASTIC_NET_PATHS, output)
         prices = study.models(net, output).publish(output)
     chosen = [F.lit(net.alpha).alias("alpha"), F.lit(net.l1_ratio).alias("l1_ratio")]
@@ -147,12 +174,16 @@ def price_elastic_net(
 
 
 def price_partial_least_squares(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, components: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    components: int = 2,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Prices from a few directions of the one-hot features that covary most with the price."""
     with JobOutput(spark, "price_partial_least_squares", output_dir) as output:
-        models = _onehot_study(spark, data_dir).models(PartialLeastSquares(components), output)
-        prices = models.publish(output)
+        study = _onehot_study(spark, data_dir, features_dir)
+        prices = study.models(PartialLeastSquares(components), output).publish(output)
     return prices.select(SPLIT, KEY, PREDICTED_PRICE)
 
 
@@ -167,9 +198,11 @@ def price_four_column_baseline(
     return prices.select(SPLIT, KEY, F.lit(lasso.alpha).alias("alpha"), PREDICTED_PRICE)
 
 
-def lasso_coefficient_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def lasso_coefficient_report(
+    spark: SparkSession, data_dir: str, features_dir: str | None = None
+) -> DataFrame:
     """The sorted coefficients of the model of :func:`price_lasso`, and how many it has kept."""
-    study = _onehot_study(spark, data_dir)
+    study = _onehot_study(spark, data_dir, features_dir)
     lasso, _ = search_penalties(spark, study.cells, LASSO_PATHS, "search_fold")
     everything = study.cells.total()
     model = lasso.solve(everything)
