@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from hearthmart.operators.drift import Coverage, drift_columns, flag_gaps, one_sided_levels
 from hearthmart.operators.history import add_history
+from hearthmart.operators.joins import measured
 from tests.helpers import rows, values
 
 
@@ -15,6 +16,20 @@ def test_prior_events_exclude_the_same_day_and_undated_rows(spark, any_layout):
     assert values(history, "prior_returns") == [0, 1, 1, 2, 0, 0]
 
 
+def test_only_rows_with_an_event_feed_the_history(spark, monkeypatch):
+    joined = []
+
+    def watch(table):
+        joined.append(table)
+        return measured(table)
+
+    monkeypatch.setattr("hearthmart.operators.history.measured", watch)
+    lines = spark.range(1_000).selectExpr("id % 10 AS product", "id AS day")
+    add_history(lines, "product", "day", {"returns": F.expr("int(day IN (3, 13, 24))")})
+    (history,) = joined
+    assert rows(history.select("product", "_steps._day")) == [(3, [3, 13]), (4, [24])]
+
+
 def test_one_gap_in_the_baseline_clears_a_column(spark):
     schema = "id int, a int, b string, c int"
     baseline = spark.createDataFrame([(0, 1, "NA", None)], schema)

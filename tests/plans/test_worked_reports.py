@@ -70,6 +70,42 @@ def test_each_oddity_lists_a_house(run):
     }
 
 
+@pytest.mark.job(audits.most_missing_features, "worked_dir", top=3)
+def test_features_with_equally_many_gaps_come_by_name(run):
+    missing = run.frame("place")
+    assert missing.feature.tolist() == ["alley", "bedroom_abv_gr", "bldg_type"]
+    assert missing.null_count.tolist() == [7, 7, 7]
+
+
+@pytest.mark.job(audits.basement_finish_summary, "worked_dir")
+def test_a_house_without_a_basement_has_no_finished_share(run):
+    assert by_key(run, 1) == {
+        ("train",): (5, 1, 1, 0, 0, 0.1875),
+        ("test",): (2, 0, 2, 0, None, None),
+    }
+
+
+@pytest.mark.job(exploration.basement_area_by_finish, "worked_dir")
+def test_an_area_without_a_finish_counts_as_other(run):
+    areas = run.frame("neighborhood").set_index("neighborhood")
+    assert areas.other[["Dale", "Hill"]].tolist() == [75, 0]
+    assert areas.glq.isna().all()
+
+
+@pytest.mark.job(exploration.price_boxes_by_number, "worked_dir")
+def test_each_rating_gets_its_own_box(run):
+    boxes = run.frame("place")
+    assert set(boxes.feature) == {"overall_qual"}
+    assert boxes.level.tolist() == ["2", "4", "6", "8", "10"]
+    assert boxes["median"].tolist() == [100, 200, 300, 400, 500]
+
+
+@pytest.mark.job(exploration.price_boxes_by_optional_part, "worked_dir")
+def test_houses_without_a_fence_share_a_box(run):
+    boxes = run.frame("feature").query("feature == 'fence'")
+    assert boxes[["level", "houses", "median"]].values.tolist() == [["(absent)", 5, 300]]
+
+
 @pytest.mark.job(exploration.neighborhood_summary, "worked_dir")
 def test_frontage_comes_from_both_tables_and_quality_from_training(run):
     assert by_key(run, 1) == {
