@@ -84,8 +84,7 @@ def _group(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
     nodes = store(nodes, "nodes")
     members = store(_circles(nodes, likeness), "circles")
-    wanted = with_ids(docs, members.select("node").distinct())
-    sets = store(_full_sets(wanted, likeness), "shingles")
+    sets = store(_full_sets(docs, members, likeness), "shingles")
     components = connected_components(_links(members, sets, likeness))
     labels = nodes.join(components, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")
@@ -111,13 +110,21 @@ def _sketches(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return add_fields(docs, measure_texts(measure, _SKETCH), _SKETCH.names).drop("text")
 
 
-def _full_sets(docs: DataFrame, likeness: Likeness) -> DataFrame:
+def _full_sets(docs: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each member's ``sketch`` and ``shingles``, and those of its ``circles`` that fit in a task.
+
+    A node has at most a circle per band. With that list, its set reaches them in a single shuffle.
+    """
+
     def measure(texts: pa.Array) -> dict[str, list]:
         sets = hyperminhash.shingle_sets(texts, likeness.shingle_words)
         return {"shingles": sets, "sketch": [row.tobytes() for row in hyperminhash.sketch(sets)]}
 
-    sets = add_fields(docs, measure_texts(measure, _FULL_SET), _FULL_SET.names)
-    return sets.select(F.col("doc_id").cast("long").alias("node"), *_FULL_SET.names)
+    circles = F.collect_list(F.when(F.col("fits"), F.col("circle"))).alias("circles")
+    wanted = measured(members.groupBy("node").agg(circles))
+    texts = docs.join(wanted, F.col("doc_id") == F.col("node"))
+    sets = add_fields(texts, measure_texts(measure, _FULL_SET), _FULL_SET.names)
+    return sets.select("node", "circles", *_FULL_SET.names)
 
 
 def _registers(sketches: pa.Array) -> np.ndarray:
@@ -125,7 +132,7 @@ def _registers(sketches: pa.Array) -> np.ndarray:
 
 
 def _circles(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """``circle``, ``node``, its ``size`` and the circle's ``load``; every bucket is in a circle."""
+    """``circle``, ``node``, its ``size`` and whether the circle ``fits`` in a task."""
     width = hyperminhash.band_width(likeness.similarity, likeness.miss_rate)
 
     @F.arrow_udf("array<long>")
@@ -140,22 +147,23 @@ def _circles(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     leader = F.max(F.struct("neighbours", "node"))["node"].alias("circle")
     led = lookup(entries, ranked.groupBy("bucket").agg(leader), ["bucket"], "inner")
     members = led.select("circle", "node").distinct().join(nodes.select("node", "size"), "node")
-    return with_group_totals(members, ["circle"], F.sum(F.col("size") + _NODE_LOAD).alias("load"))
+    fits = F.sum(F.col("size") + _NODE_LOAD) <= likeness.block_shingles
+    return with_group_totals(members, ["circle"], fits.alias("fits"))
 
 
 def _links(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Enough confirmed links to connect whatever all links within the circles would connect."""
-    fits = F.col("load") <= likeness.block_shingles
-    whole = members.where(fits).selectExpr("node", "circle AS cell", "0 AS block")
-    links = _link_cells(whole, sets, likeness)
-    crowded = members.where(~fits)
+    whole = sets.selectExpr("node", *_FULL_SET.names, "explode(circles) AS cell", "0 AS block")
+    links = _link_cells(whole, likeness)
+    crowded = members.where("NOT fits")
     if crowded.isEmpty():
         return links
     rest = store(_compare_with_leader(_linkable(crowded, sets, likeness), sets, likeness), "crowds")
     spokes = rest.where("in_core AND node != circle").select(
         F.greatest("node", "circle"), F.least("node", "circle")
     )
-    return links.union(spokes).union(_link_cells(_block_cells(rest, likeness), sets, likeness))
+    blocks = _block_cells(rest, likeness).join(sets.drop("circles"), "node")
+    return links.union(spokes).union(_link_cells(blocks, likeness))
 
 
 def _linkable(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -207,14 +215,14 @@ def _block_cells(members: DataFrame, likeness: Likeness) -> DataFrame:
     return meetings.select("node", cell.alias("cell"), "block")
 
 
-def _link_cells(cells: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+def _link_cells(cells: DataFrame, likeness: Likeness) -> DataFrame:
     def link(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("node")
         nodes = cell["node"].to_numpy()
         roots = nodes[_connect(cell, likeness)]
         return pa.table({"high": nodes[roots != nodes], "low": roots[roots != nodes]})
 
-    return cells.join(sets, "node").groupBy("cell").applyInArrow(link, "high long, low long")
+    return cells.groupBy("cell").applyInArrow(link, "high long, low long")
 
 
 def _connect(cell: pa.Table, likeness: Likeness) -> np.ndarray:
