@@ -5,6 +5,7 @@ falls below it, and encoded or random data rises above it. Short texts compress
 depends on the length. Fixed chunks are judged too, as junk of both kinds can average out.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,16 +21,21 @@ from pyspark.sql import functions as F
 
 from hearthmart.llm.frames import add_fields
 from hearthmart.llm.words import WORD, Words, measure_texts, text_bytes
+from hearthmart.workspace import store
 
 SYMBOLS = b"#*$%&|<>"
 
 _REPEAT_WORDS = 3
+_GROUP_TEXTS = 20
+_BEYOND = 16
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bytes")
 _MEASURES = pa.schema(
     dict.fromkeys(_COUNTS, pa.int64())
     | {"ratio": pa.float64(), "chunk_ratios": pa.list_(pa.float64())}
 )
 
+_log = logging.getLogger(__name__)
+
 
 class Band(NamedTuple):
     """The ratios that are acceptable for a text of ``n_bytes``."""
@@ -39,7 +45,8 @@ class Band(NamedTuple):
     highest: float
 
 
-# Ratios at level 3 that leave a wide margin around prose in alphabetic scripts.
+# Ratios at level 3 that leave a wide margin around prose in alphabetic scripts. They stop only
+# gross junk; `learn_bands` gives limits that fit a corpus.
 PROSE_BANDS = (
     Band(64, 0.50, 1.30),
     Band(256, 0.40, 0.92),
@@ -101,19 +108,61 @@ def learn_bands(
     tail: float = 0.01,
     margin: float = 0.1,
 ) -> list[Band]:
-    """Bands for another script or kind of text, from all distinct texts of a trusted corpus.
+    """Bands for one corpus, from all its distinct trusted texts that pass the rules on words.
 
-    Lengths are grouped by their nearest power of two. A group's band leaves out the share ``tail``
-    of its ratios on each side and is then widened by the share ``margin``.
+    Lengths are grouped by their nearest power of two, and thin groups are merged. A group's ratios
+    are carried along their trend to its middle length, so that length does not blur the band. That
+    leaves out the share ``tail`` of them on each side and is then widened by the share ``margin``.
+    Past the trusted lengths the bands open up. Too few texts give ``rules.bands`` and a warning.
     """
-    texts = _measured(trusted.select("text"), rules).where("n_bytes > 0")
-    power = F.round(F.log2("n_bytes")).cast("int").alias("power")
-    distinct = texts.select(F.xxhash64("text"), power, "ratio").distinct()
-    groups = distinct.groupBy("power").agg(F.percentile_approx("ratio", [tail, 1 - tail]))
-    return [
-        Band(2**power, low * (1 - margin), high * (1 + margin))
-        for power, (low, high) in sorted(groups.collect())
-    ]
+    usable = apply_rules(trusted.select("text"), rules).where("n_bytes > 0 AND NOT base_failed")
+    distinct = usable.select(F.xxhash64("text"), "n_bytes", "ratio").distinct()
+    texts = store(distinct.select("n_bytes", "ratio"), "ratios")
+    power = F.round(F.log2("n_bytes")).cast("int")
+    ends = _group_ends(texts.groupBy(power).count().collect())
+    if not ends:
+        _log.warning("Fewer than %d trusted texts; no bands are learned", _GROUP_TEXTS)
+        return list(rules.bands)
+    grouped = texts.withColumn("group", sum(((power > e).cast("int") for e in ends[:-1]), F.lit(0)))
+    slope = F.coalesce(F.regr_slope(F.log("ratio"), F.log("n_bytes")), F.lit(0.0))
+    trends = grouped.groupBy("group").agg(
+        F.round(F.exp(F.avg(F.log("n_bytes")))).cast("long").alias("middle"),
+        F.round(F.greatest(F.least(slope, F.lit(0.0)), F.lit(-1.0)), 4).alias("slope"),
+    )
+    # Rounding bounds the number of values that the exact percentiles have to hold.
+    carried = F.round(F.col("ratio") * (F.col("middle") / F.col("n_bytes")) ** F.col("slope"), 4)
+    summaries = (
+        grouped.join(F.broadcast(trends), "group")
+        .groupBy("middle", "slope")
+        .agg(F.min("n_bytes"), F.max("n_bytes"), F.percentile(carried, [tail, 1 - tail]))
+    )
+    return _bands_of(sorted(summaries.collect()), margin)
+
+
+def _group_ends(counts: Sequence[tuple[int, int]]) -> list[int]:
+    """The powers of two at which, going up, another group has become large enough."""
+    ends, waiting = [], 0
+    for power, count in sorted(counts):
+        waiting += count
+        if waiting >= _GROUP_TEXTS:
+            ends.append(power)
+            waiting = 0
+    return ends
+
+
+def _bands_of(groups: Sequence[tuple], margin: float) -> list[Band]:
+    """A band at each group's middle, at both ends of the trusted lengths, and well past those."""
+    bands = {}
+    for index, (middle, slope, shortest, longest, (low, high)) in enumerate(groups):
+        low, high = low * (1 - margin), high * (1 + margin)
+        edges = [(shortest, math.ceil(shortest / _BEYOND))] if index == 0 else []
+        edges += [(longest, longest * _BEYOND)] if index == len(groups) - 1 else []
+        for edge, beyond in edges:
+            near, far = (edge / middle) ** slope, (beyond / middle) ** slope
+            bands[beyond] = Band(beyond, low * min(near, far), high * max(near, far))
+            bands[edge] = Band(edge, low * near, high * near)
+        bands[middle] = Band(middle, low, high)
+    return sorted(bands.values())
 
 
 def _limits(n_bytes: Column, bands: Sequence[Band]) -> tuple[Column, Column]:

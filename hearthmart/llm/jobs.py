@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmart.llm.compression_rules import apply_rules
+from hearthmart.llm.compression_rules import CompressionRules, apply_rules, learn_bands
 from hearthmart.llm.decontamination import flag_contaminated
+from hearthmart.llm.frames import with_ids
 from hearthmart.llm.language_id import learn_languages
 from hearthmart.llm.mixing import Mixture, plan_mix
 from hearthmart.llm.near_duplicates import Likeness, group_near_duplicates
@@ -20,6 +21,7 @@ from hearthmart.workspace import store
 
 TRAINING_MIXTURE = Mixture(weights=(3, 1, 2), budget=1.5, max_passes=2)
 SHARDS = 24
+BAND_MARGIN = 0.02
 PII_KEY_SETTING = "spark.hearthmart.pii.secret"
 
 _RECORD_HEADER_BYTES = 8
@@ -96,10 +98,16 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
 
 
 def compression_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each document by its word counts and by how well it compresses."""
+    """Judge each document by its word counts and by how well it compresses.
+
+    The limits for documents and chunks are learned from all texts that ``labels`` calls good.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    rules = CompressionRules(learn_bands(with_ids(docs, good), margin=BAND_MARGIN))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return apply_rules(docs).select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
+    judged = apply_rules(docs, rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

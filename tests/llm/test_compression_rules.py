@@ -58,6 +58,17 @@ def test_bands_can_be_learned_from_trusted_texts(spark):
     assert values(judged, "kept", "doc_id") == [True, False]
 
 
+def test_narrow_bands_keep_prose_longer_than_any_trusted_text(spark):
+    trusted = documents(spark, [prose(seed, 100 + 10 * seed) for seed in range(150)])
+    rules = CompressionRules(learn_bands(trusted, margin=0.02))
+    assert apply_rules(documents(spark, [prose(999, 20_000)]), rules).first().kept
+
+
+def test_too_few_trusted_texts_leave_the_bands_as_they_are(spark, no_docs):
+    for trusted in (no_docs, documents(spark, [prose(1)] * 30)):
+        assert learn_bands(trusted) == list(CompressionRules().bands)
+
+
 def test_odd_documents_get_their_stated_verdicts(odd_docs, no_docs):
     judged = rows(apply_rules(odd_docs).select("doc_id", "n_words", "base_failed", "kept"))
     blank = [(doc_id, 0, True, False) for doc_id in (1, 2, 3)]
