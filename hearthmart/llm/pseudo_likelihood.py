@@ -1,9 +1,10 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al. 2020) under a model of the corpus.
 
 Every word, as it is spelt, is predicted from its neighbours on both sides, and a document's score
-is the sum of these log-probabilities. The network (:mod:`hearthmart.llm.window_network`) tells the
-most frequent words apart and has one token for all others. That token's probability is shared
-among the rare words by their counts, so every word of the corpus has its own probability.
+is the sum of these log-probabilities. The network (:mod:`hearthmart.llm.window_network`) has a
+token for each of the most frequent words, and one for each *class* of the others: words that end
+and begin alike. Classes grow in number with the corpus, and each is embedded and predicted like a
+frequent word. Its probability is shared among its words by their counts.
 
 The counts cover the whole vocabulary and stay a distributed table. Training covers all documents:
 tasks improve their own copy of the weights on a share of them, and the copies are averaged.
@@ -35,6 +36,8 @@ from hearthmart.workspace import store
 
 _FIXED_POINT = 2.0**24
 _EXAMPLES_PER_ROW = 4_096
+_WEIGHTS_PER_ROW = 1_024
+_KEY_BYTES, _KEY_HASH_BITS = 5, 14
 _SCORES = pa.schema(
     {"n_tokens": pa.int64(), "known_part": pa.float64(), "unlisted": pa.list_(pa.int64())}
 )
@@ -44,10 +47,11 @@ _SCORES = pa.schema(
 class MaskedTraining:
     """The model's shape and how it is trained.
 
-    The network reads ``reach`` words on each side and knows ``network_words`` words (below 65,535).
-    Each document has the share ``mask_rate`` of its words masked. Each of ``epochs`` passes over
-    them is cut into ``rounds`` averagings, in which a task takes about ``task_examples``. Tasks get
-    the counts of ``listed_words`` words and all others are joined, which changes no score.
+    The network reads ``reach`` words on each side. ``network_words`` words have a token each, and N
+    occurrences of other words are divided into about sqrt(N) classes. Each document has the share
+    ``mask_rate`` of its words masked. Each of ``epochs`` passes over them is cut into ``rounds``
+    averagings, in which a task takes about ``task_examples`` per ``network_words`` tokens. Tasks
+    get the counts of ``listed_words`` words and all others are joined, which changes no score.
     """
 
     reach: int = 2
@@ -65,16 +69,23 @@ class MaskedTraining:
 
 @dataclass(frozen=True)
 class WordList:
-    """The most frequent words by ascending hash, with each one's token and its share of that token.
+    """The most frequent words by ascending hash, with their ranks and counts, and all tokens.
 
-    A word that is not listed has the ``rare`` token, and here the share of a word seen once.
+    A rank below ``own_tokens`` is the word's token. Any other word, listed or not, has the token of
+    the class in which its spelling key falls; ``cuts`` has the keys at which a new class begins.
     """
 
     hashes: np.ndarray
-    tokens: np.ndarray
-    log_shares: np.ndarray
-    rare: int
-    unit_log_share: float
+    ranks: np.ndarray
+    log_counts: np.ndarray
+    own_tokens: int
+    cuts: np.ndarray
+    token_counts: np.ndarray
+
+    @property
+    def token_type(self) -> np.dtype:
+        """The smallest type for all tokens and the one that stands beyond a text."""
+        return np.min_scalar_type(len(self.token_counts))
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each vocabulary entry's hash, and its place in the list or else -1."""
@@ -84,11 +95,18 @@ class WordList:
         listed[listed] = self.hashes[places[listed]] == hashes[listed]
         return hashes, np.where(listed, places, -1)
 
-    def examples(self, words: Words, places: np.ndarray, reach: int) -> np.ndarray:
+    def tokens(self, words: Words, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Each vocabulary entry's token, given what :meth:`find` says of it."""
+        ranks = _pick(self.ranks, places, self.own_tokens)
+        classes = np.searchsorted(self.cuts, spelling_keys(words.vocabulary, hashes), "right")
+        return np.where(ranks < self.own_tokens, ranks, self.own_tokens + classes)
+
+    def examples(self, words: Words, tokens: np.ndarray, reach: int) -> np.ndarray:
         """For every word, its token between those of its neighbours in the same text."""
         spaced = np.arange(len(words.ids)) + reach * words.owner
-        padded = np.full(len(spaced) + reach * (len(words.counts) + 2), self.rare + 1, np.uint16)
-        padded[spaced + reach] = _pick(self.tokens, places, self.rare)[words.ids]
+        length = len(spaced) + reach * (len(words.counts) + 2)
+        padded = np.full(length, len(self.token_counts), self.token_type)
+        padded[spaced + reach] = tokens[words.ids]
         return sliding_window_view(padded, 2 * reach + 1)[spaced]
 
 
@@ -113,8 +131,10 @@ class MaskedModel:
         def measure(texts: pa.Array) -> dict:
             words = Words.of(texts)
             hashes, places = word_list.find(words)
-            logs = network.log_probabilities(word_list.examples(words, places, reach))
-            logs += _pick(word_list.log_shares, places, word_list.unit_log_share)[words.ids]
+            tokens = word_list.tokens(words, hashes, places)
+            shares = _pick(word_list.log_counts, places, 0) - np.log(word_list.token_counts[tokens])
+            logs = network.log_probabilities(word_list.examples(words, tokens, reach))
+            logs += shares[words.ids]
             unlisted = (places < 0)[words.ids]
             owner = words.owner[unlisted]
             return {
@@ -152,19 +172,36 @@ def train_masked_model(docs: DataFrame, plan: MaskedTraining = MaskedTraining())
     texts = docs.select(readable_text().alias("text"))
     counts = store(_word_counts(texts), "words")
     total = counts.agg(F.sum("count")).first()[0] or 0
-    word_list, token_counts = _word_list(counts, total, plan)
+    word_list = _word_list(counts, total, plan)
     network = WindowNetwork.untrained(
-        token_counts, plan.reach, plan.embedding, plan.hidden, plan.seed
+        word_list.token_counts, plan.reach, plan.embedding, plan.hidden, plan.seed
     )
     examples = store(_masked_examples(texts, word_list, plan), "examples", "round")
-    tasks = math.ceil(total * plan.mask_rate / plan.rounds / plan.task_examples)
+    # Shares grow with the network, so that the copies to average stay in proportion to the corpus.
+    per_task = plan.task_examples * max(1, len(word_list.token_counts) / (plan.network_words + 1))
+    tasks = math.ceil(total * plan.mask_rate / plan.rounds / per_task)
     steps = plan.epochs * plan.rounds if total else 0
     for step in range(steps):
         share = examples.where(F.col("round") == step % plan.rounds)
-        network = _averaged_pass(network, share, tasks, plan.rate * (1 - step / steps), step)
+        rate = plan.rate * (1 - step / steps)
+        network = _averaged_pass(network, share, word_list.token_type, tasks, rate, step)
     return MaskedModel(network, word_list, counts, plan.reach)
 
 
+def spelling_keys(vocabulary: pa.Array, hashes: np.ndarray) -> np.ndarray:
+    """Numbers that order words by their last byte, then their first bytes, then their hash.
+
+    Words with close keys tend to share punctuation, case and language, which context can predict.
+    """
+    data, bounds = text_bytes(vocabulary)
+    starts, stops = bounds[:-1], bounds[1:]
+    keys = data[stops - 1].astype(np.int64)
+    for offset in range(_KEY_BYTES):
+        at = starts + offset
+        keys = keys << 8 | data.take(at, mode="clip") * (at < stops)
+    return keys << _KEY_HASH_BITS | hashes & (2**_KEY_HASH_BITS - 1)
+
+
 def _pick(values: np.ndarray, places: np.ndarray, default: float) -> np.ndarray:
     picked = np.full(len(places), default, values.dtype)
     picked[places >= 0] = values[places[places >= 0]]
@@ -179,30 +216,58 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     def count_slice(part: pa.Array) -> pa.Table:
         words = Words.of(part)
         hashes = hash_strings(words.vocabulary).view(np.int64)
-        return pa.table({"word": hashes, "count": np.bincount(words.ids)})
+        keys = spelling_keys(words.vocabulary, hashes)
+        return pa.table({"word": hashes, "key": keys, "count": np.bincount(words.ids)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = pa.concat_tables(map(count_slice, _sliced_texts([batch])))
-            summed = parts.group_by("word", use_threads=False).aggregate([("count", "sum")])
-            yield from summed.rename_columns(["word", "count"]).to_batches()
+            by_word = parts.group_by("word", use_threads=False)
+            summed = by_word.aggregate([("key", "min"), ("count", "sum")])
+            yield from summed.rename_columns(["word", "key", "count"]).to_batches()
 
-    partial = texts.mapInArrow(count, "word long, count long")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+    partial = texts.mapInArrow(count, "word long, key long, count long")
+    return partial.groupBy("word").agg(F.min("key").alias("key"), F.sum("count").alias("count"))
 
 
-def _word_list(counts: DataFrame, total: int, plan: MaskedTraining) -> tuple[WordList, np.ndarray]:
-    """The list for the tasks, and the count of each of the network's tokens."""
+def _word_list(counts: DataFrame, total: int, plan: MaskedTraining) -> WordList:
     length = max(plan.listed_words, plan.network_words)
     frequent = counts.where(F.col("count") >= _least_listed_count(counts, length))
     top = frequent.orderBy(F.desc("count"), "word").limit(length).toArrow()
     hashes, tallies = top["word"].to_numpy(), top["count"].to_numpy()
-    rare = min(plan.network_words, len(top))
-    token_counts = np.append(tallies[:rare], total - tallies[:rare].sum() + 1)
-    tokens = np.minimum(np.arange(len(top)), rare).astype(np.uint16)
-    log_shares, order = np.log(tallies / token_counts[tokens]), np.argsort(hashes)
-    unit = -math.log(token_counts[rare])
-    return WordList(hashes[order], tokens[order], log_shares[order], rare, unit), token_counts
+    own = min(plan.network_words, len(top))
+    others = counts
+    if own:
+        least, last = int(tallies[own - 1]), int(hashes[own - 1])
+        tied_after = (F.col("count") == least) & (F.col("word") > last)
+        others = counts.where((F.col("count") < least) | tied_after)
+    cuts, class_counts = _classes(others, total - int(tallies[:own].sum()))
+    ranks, token_counts = np.argsort(hashes), np.append(tallies[:own], class_counts)
+    log_counts = np.log(tallies[ranks])
+    return WordList(hashes[ranks], ranks.astype(np.int32), log_counts, own, cuts, token_counts)
+
+
+def _classes(counts: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that cut words into classes of about sqrt(total) occurrences, and their counts.
+
+    A word's hash decides, with a chance in proportion to its count, whether it begins a class. One
+    that would fill a class stays alone in it. An empty class counts as a word seen once.
+    """
+    fill = F.col("count") / math.sqrt(max(total, 1))
+    firsts = counts.where(F.xxhash64("word") / 2.0**64 + 0.5 <= fill)
+    found = firsts.select("key", (fill >= 1).alias("alone")).toArrow()
+    keys = found["key"].to_numpy()
+    cuts = np.union1d(keys, keys[found["alone"].to_numpy()] + 1)
+
+    @F.arrow_udf("long")
+    def class_of(keys: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(cuts, keys.to_numpy(), "right"))
+
+    sums = counts.select(class_of("key").alias("class"), "count").groupBy("class").sum("count")
+    classes, tallies = (column.to_numpy() for column in sums.toArrow().columns)
+    class_counts = np.ones(len(cuts) + 1, np.int64)
+    class_counts[classes] = tallies
+    return cuts, class_counts
 
 
 def _least_listed_count(counts: DataFrame, length: int) -> int:
@@ -228,7 +293,8 @@ def _masked_examples(texts: DataFrame, word_list: WordList, plan: MaskedTraining
             salts = scramble(hash_strings(part) + np.uint64(plan.seed))
             draws = scramble(salts[words.owner] + places_within(words.counts).view(np.uint64))
             masked = np.flatnonzero(draws / 2.0**64 <= plan.mask_rate)
-            examples = word_list.examples(words, word_list.find(words)[1], plan.reach)[masked]
+            tokens = word_list.tokens(words, *word_list.find(words))
+            examples = word_list.examples(words, tokens, plan.reach)[masked]
             place = places_within(words.count_by_text(words.owner[masked]))
             firsts = np.flatnonzero(place % _EXAMPLES_PER_ROW == 0)
             packed = [rows.tobytes() for rows in np.split(examples, firsts)[1:]]
@@ -240,22 +306,30 @@ def _masked_examples(texts: DataFrame, word_list: WordList, plan: MaskedTraining
 
 
 def _averaged_pass(
-    network: WindowNetwork, examples: DataFrame, tasks: int, rate: float, seed: int
+    network: WindowNetwork, examples: DataFrame, dtype: np.dtype, tasks: int, rate: float, seed: int
 ) -> WindowNetwork:
     """Train a copy per task and average them, in whole numbers so that order cannot matter."""
     width = len(network.weights["hidden"]) // network.weights["embedding"].shape[1] + 1
 
     def train(share: pa.Table) -> pa.Table:
         packed = share.sort_by("draw")["examples"].combine_chunks()
-        rows = text_bytes(packed)[0].view(np.uint16).reshape(-1, width)
+        rows = text_bytes(packed)[0].view(dtype).reshape(-1, width)
         copy = network.with_flat(network.flat())
         copy.train(rows[np.random.default_rng(seed).permutation(len(rows))], rate)
-        values = np.rint(copy.flat() * _FIXED_POINT).astype(np.int64)
-        return pa.table({"index": np.arange(len(values)), "value": values})
-
+        flat = copy.flat()
+        starts = np.arange(0, len(flat), _WEIGHTS_PER_ROW)
+        pieces = [piece.tobytes() for piece in np.split(flat, starts[1:])]
+        return pa.table({"start": starts, "weights": pieces})
+
+    def average(pieces: pa.Table) -> pa.Table:
+        values = text_bytes(pieces["weights"].combine_chunks())[0].view(np.float32)
+        whole = np.rint(values.reshape(len(pieces), -1) * _FIXED_POINT).astype(np.int64)
+        mean = (whole.sum(axis=0) / len(pieces) / _FIXED_POINT).astype(np.float32)
+        return pa.table({"start": pieces["start"][:1], "weights": [mean.tobytes()]})
+
+    schema = "start long, weights binary"
     dealt = examples.withColumn("task", F.pmod(F.xxhash64("draw"), F.lit(tasks)).cast("int"))
-    copies = dealt.repartitionById(tasks, "task").groupBy("task")
-    mean = F.sum("value") / F.count("*") / _FIXED_POINT
-    averaged = copies.applyInArrow(train, "index long, value long").groupBy("index").agg(mean)
-    weights = averaged.toArrow().sort_by("index").column(1).to_numpy()
+    copies = dealt.repartitionById(tasks, "task").groupBy("task").applyInArrow(train, schema)
+    averaged = copies.groupBy("start").applyInArrow(average, schema).toArrow().sort_by("start")
+    weights = np.frombuffer(b"".join(averaged["weights"].to_pylist()), np.float32)
     return network.with_flat(weights) if len(weights) else network

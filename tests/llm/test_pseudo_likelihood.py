@@ -1,5 +1,6 @@
 import math
 import random
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import replace
 
@@ -48,20 +49,48 @@ def test_held_out_text_scores_above_its_own_words_in_another_order(spark):
     assert usual < 2 < 20 < backwards
 
 
+def test_the_order_of_words_beyond_the_most_frequent_counts(spark):
+    def counting(seed: int) -> list[str]:
+        starts = random.Random(seed).choices(range(20), k=10)
+        return [f"w{(start + step) % 20}" for start in starts for step in range(8)]
+
+    texts = [" ".join(["the", "of"] * 10 + counting(n)) for n in range(2_000)]
+    model = train_masked_model(documents(spark, texts), MaskedTraining(network_words=2, rate=0.02))
+    unseen = documents(spark, [" ".join(counting(-1)), " ".join(reversed(counting(-1)))])
+    usual, backwards = values(model.score(unseen), "pseudo_perplexity", "doc_id")
+    assert usual < 2 < 20 < backwards
+
+
+def test_classes_grow_in_number_with_the_corpus(spark):
+    corpora = [documents(spark, [prose(seed) for seed in range(size)]) for size in (10, 160)]
+    few, many = (len(train_masked_model(docs, SMALL).word_list.cuts) for docs in corpora)
+    assert many > 3 * few > 0
+
+
 def test_scores_equal_a_word_by_word_computation(spark):
     texts = [prose(seed) for seed in range(30)]
     model = train_masked_model(documents(spark, texts), SMALL)
     counts = Counter(word for text in texts for word in text.split())
-    signed = dict(zip(counts, hash_strings(pa.array(list(counts))).view(np.int64), strict=True))
-    known = sorted(counts, key=lambda word: (-counts[word], signed[word]))[:20]
-    rare_total = counts.total() - sum(counts[word] for word in known) + 1
+
+    def signed(word: str) -> int:
+        return int(hash_strings(pa.array([word])).view(np.int64)[0])
+
+    known = sorted(counts, key=lambda word: (-counts[word], signed(word)))[:20]
+    cuts = model.word_list.cuts.tolist()
+
+    def token(word: str) -> int:
+        spelt = word.encode()
+        key = int.from_bytes(spelt[-1:] + spelt[:5].ljust(5, b"\0")) * 2**14 + signed(word) % 2**14
+        return known.index(word) if word in known else 20 + bisect_right(cuts, key)
+
+    totals, beyond = Counter(map(token, counts.elements())), [21 + len(cuts)] * 2
 
     def score(text: str) -> float:
         said = text.split()
-        tokens = [21, 21, *(known.index(word) if word in known else 20 for word in said), 21, 21]
+        tokens = [*beyond, *map(token, said), *beyond]
         return sum(
             model.network.log_probabilities(np.array([tokens[at : at + 5]]))[0]
-            + (0 if word in known else math.log(max(counts[word], 1) / rare_total))
+            + math.log(max(counts[word], 1) / max(totals[token(word)], 1))
             for at, word in enumerate(said)
         )
 
