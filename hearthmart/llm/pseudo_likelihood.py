@@ -6,7 +6,7 @@ token for each of the most frequent words, and one for each *class* of the other
 and begin alike. Classes grow in number with the corpus, and each is embedded and predicted like a
 frequent word. Its probability is shared among its words by their counts.
 
-The counts cover the whole vocabulary and stay a distributed table. Training covers all documents:
+The counts cover the whole vocabulary and stay a distributed table. Training covers all positions:
 tasks improve their own copy of the weights on a share of them, and the copies are averaged.
 """
 
@@ -48,17 +48,16 @@ class MaskedTraining:
     """The model's shape and how it is trained.
 
     The network reads ``reach`` words on each side. ``network_words`` words have a token each, and N
-    occurrences of other words are divided into about sqrt(N) classes. Each document has the share
-    ``mask_rate`` of its words masked. Each of ``epochs`` passes over them is cut into ``rounds``
-    averagings, in which a task takes about ``task_examples`` per ``network_words`` tokens. Tasks
-    get the counts of ``listed_words`` words and all others are joined, which changes no score.
+    occurrences of other words are divided into about sqrt(N) classes. Each of ``epochs`` passes
+    masks every word once and is cut into ``rounds`` averagings, in which a task takes about
+    ``task_examples`` per ``network_words`` tokens. Tasks get the counts of ``listed_words`` words
+    and all others are joined, which changes no score.
     """
 
     reach: int = 2
     network_words: int = 4_096
     embedding: int = 16
     hidden: int = 24
-    mask_rate: float = 0.15
     epochs: int = 1
     rounds: int = 3
     rate: float = 0.005
@@ -101,13 +100,13 @@ class WordList:
         classes = np.searchsorted(self.cuts, spelling_keys(words.vocabulary, hashes), "right")
         return np.where(ranks < self.own_tokens, ranks, self.own_tokens + classes)
 
-    def examples(self, words: Words, tokens: np.ndarray, reach: int) -> np.ndarray:
-        """For every word, its token between those of its neighbours in the same text."""
+    def padded(self, words: Words, tokens: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """All words' tokens with padding around each text, and where each word's window starts."""
         spaced = np.arange(len(words.ids)) + reach * words.owner
         length = len(spaced) + reach * (len(words.counts) + 2)
         padded = np.full(length, len(self.token_counts), self.token_type)
         padded[spaced + reach] = tokens[words.ids]
-        return sliding_window_view(padded, 2 * reach + 1)[spaced]
+        return padded, spaced
 
 
 @dataclass(frozen=True)
@@ -133,7 +132,8 @@ class MaskedModel:
             hashes, places = word_list.find(words)
             tokens = word_list.tokens(words, hashes, places)
             shares = _pick(word_list.log_counts, places, 0) - np.log(word_list.token_counts[tokens])
-            logs = network.log_probabilities(word_list.examples(words, tokens, reach))
+            padded, starts = word_list.padded(words, tokens, reach)
+            logs = network.log_probabilities(sliding_window_view(padded, 2 * reach + 1)[starts])
             logs += shares[words.ids]
             unlisted = (places < 0)[words.ids]
             owner = words.owner[unlisted]
@@ -163,7 +163,7 @@ class MaskedModel:
 
 
 def train_masked_model(docs: DataFrame, plan: MaskedTraining = MaskedTraining()) -> MaskedModel:
-    """Count all words of the column ``text`` and train on masked words of every document.
+    """Count all words of the column ``text`` and train on every word of every document.
 
     Null texts are empty. Copies all add to the counts but are trained on once. Without any word the
     model gives every word probability 1. The same texts and seed give the same weights under any
@@ -179,7 +179,7 @@ def train_masked_model(docs: DataFrame, plan: MaskedTraining = MaskedTraining())
     examples = store(_masked_examples(texts, word_list, plan), "examples", "round")
     # Shares grow with the network, so that the copies to average stay in proportion to the corpus.
     per_task = plan.task_examples * max(1, len(word_list.token_counts) / (plan.network_words + 1))
-    tasks = math.ceil(total * plan.mask_rate / plan.rounds / per_task)
+    tasks = math.ceil(total / plan.rounds / per_task)
     steps = plan.epochs * plan.rounds if total else 0
     for step in range(steps):
         share = examples.where(F.col("round") == step % plan.rounds)
@@ -284,27 +284,37 @@ def _least_listed_count(counts: DataFrame, length: int) -> int:
 def _masked_examples(texts: DataFrame, word_list: WordList, plan: MaskedTraining) -> DataFrame:
     """Packed ``examples`` of each text, under a ``draw`` that decides their round, task and order.
 
-    Copies of a text mask the same words. Their rows collapse, so that no task gets them all.
+    A row holds a run of tokens, and its windows are the examples; every word is the middle of one.
+    The rows of a text's copies collapse, so that no task gets them all.
     """
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _sliced_texts(batches):
             words = Words.of(part)
             salts = scramble(hash_strings(part) + np.uint64(plan.seed))
-            draws = scramble(salts[words.owner] + places_within(words.counts).view(np.uint64))
-            masked = np.flatnonzero(draws / 2.0**64 <= plan.mask_rate)
             tokens = word_list.tokens(words, *word_list.find(words))
-            examples = word_list.examples(words, tokens, plan.reach)[masked]
-            place = places_within(words.count_by_text(words.owner[masked]))
+            padded, starts = word_list.padded(words, tokens, plan.reach)
+            place = places_within(words.counts)
             firsts = np.flatnonzero(place % _EXAMPLES_PER_ROW == 0)
-            packed = [rows.tobytes() for rows in np.split(examples, firsts)[1:]]
-            columns = [draws[masked[firsts]].view(np.int64), pa.array(packed, pa.binary())]
+            stops = starts[firsts] + np.diff(firsts, append=len(place)) + 2 * plan.reach
+            packed = [padded[a:b].tobytes() for a, b in zip(starts[firsts], stops, strict=True)]
+            draws = scramble(salts[words.owner[firsts]] + place[firsts].view(np.uint64))
+            columns = [draws.view(np.int64), pa.array(packed, pa.binary())]
             yield pa.record_batch(columns, ["draw", "examples"])
 
     rows = texts.mapInArrow(mask, "draw long, examples binary").distinct()
     return rows.withColumn("round", F.pmod("draw", F.lit(plan.rounds)))
 
 
+def _unpacked(packed: pa.Array, dtype: np.dtype, width: int) -> np.ndarray:
+    """The windows of ``width`` tokens within each packed run."""
+    data, bounds = text_bytes(packed)
+    bounds = bounds // dtype.itemsize
+    windows = np.diff(bounds) - width + 1
+    starts = np.repeat(bounds[:-1], windows) + places_within(windows)
+    return sliding_window_view(data.view(dtype), width)[starts]
+
+
 def _averaged_pass(
     network: WindowNetwork, examples: DataFrame, dtype: np.dtype, tasks: int, rate: float, seed: int
 ) -> WindowNetwork:
@@ -312,8 +322,7 @@ def _averaged_pass(
     width = len(network.weights["hidden"]) // network.weights["embedding"].shape[1] + 1
 
     def train(share: pa.Table) -> pa.Table:
-        packed = share.sort_by("draw")["examples"].combine_chunks()
-        rows = text_bytes(packed)[0].view(dtype).reshape(-1, width)
+        rows = _unpacked(share.sort_by("draw")["examples"].combine_chunks(), dtype, width)
         copy = network.with_flat(network.flat())
         copy.train(rows[np.random.default_rng(seed).permutation(len(rows))], rate)
         flat = copy.flat()

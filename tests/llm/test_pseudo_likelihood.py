@@ -7,8 +7,14 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
-
-from hearthmart.llm.pseudo_likelihood import MaskedTraining, train_masked_model
+from numpy.lib.stride_tricks import sliding_window_view
+
+from hearthmart.llm.pseudo_likelihood import (
+    MaskedTraining,
+    _masked_examples,
+    _unpacked,
+    train_masked_model,
+)
 from hearthmart.llm.window_network import WindowNetwork
 from hearthmart.llm.words import hash_strings
 from tests.helpers import rows, values
@@ -42,7 +48,7 @@ def test_held_out_text_scores_above_its_own_words_in_another_order(spark):
         starts = random.Random(seed).choices(range(20), k=10)
         return [f"w{(start + step) % 20}" for start in starts for step in range(8)]
 
-    plan = MaskedTraining(mask_rate=1.0, rounds=2, rate=0.02, task_examples=6_000)
+    plan = MaskedTraining(rounds=2, rate=0.02, task_examples=6_000)
     model = train_masked_model(documents(spark, [" ".join(counting(n)) for n in range(300)]), plan)
     unseen = documents(spark, [" ".join(counting(-1)), " ".join(reversed(counting(-1)))])
     usual, backwards = values(model.score(unseen), "pseudo_perplexity", "doc_id")
@@ -67,6 +73,31 @@ def test_classes_grow_in_number_with_the_corpus(spark):
     assert many > 3 * few > 0
 
 
+def test_every_word_of_short_and_long_texts_is_trained_on(spark):
+    lengths = [1, 2, 10] * 40 + [4_200]
+    texts = [" ".join(f"w{n}.{at}" for at in range(length)) for n, length in enumerate(lengths)]
+    plan = MaskedTraining(network_words=sum(lengths))
+    docs = documents(spark, ["", *texts]).select("text")
+    word_list = train_masked_model(docs, replace(plan, epochs=0)).word_list
+    packed = _masked_examples(docs, word_list, plan).toArrow()["examples"].combine_chunks()
+    examples = _unpacked(packed, word_list.token_type, 5).tolist()
+
+    ranks, expected = dict(zip(word_list.hashes, word_list.ranks.tolist(), strict=True)), []
+    for text in texts:
+        said = [ranks[word] for word in hash_strings(pa.array(text.split())).view(np.int64)]
+        beyond = [len(word_list.token_counts)] * 2
+        expected += sliding_window_view(beyond + said + beyond, 5).tolist()
+    assert sorted(examples) == sorted(expected)
+
+
+def test_training_moves_the_embedding_of_every_word(spark):
+    # Each word has one neighbour, and its embedding moves only if that neighbour is masked.
+    docs = documents(spark, [f"left{n} right{n}" for n in range(100)])
+    plans = [MaskedTraining(epochs=epochs, rounds=1) for epochs in (0, 2)]
+    before, after = (train_masked_model(docs, plan).network.weights["embedding"] for plan in plans)
+    assert (np.abs(after - before)[:200].max(axis=1) > 1e-5).sum() == 200
+
+
 def test_scores_equal_a_word_by_word_computation(spark):
     texts = [prose(seed) for seed in range(30)]
     model = train_masked_model(documents(spark, texts), SMALL)
