@@ -17,7 +17,6 @@ from hearthmart.llm.quality_classifier import co_train
 from hearthmart.llm.sharding import shuffle_into_shards
 from hearthmart.llm.words import word_count
 from hearthmart.sources.tables import read_table
-from hearthmart.workspace import store
 
 TRAINING_MIXTURE = Mixture(weights=(3, 1, 2), budget=1.5, max_passes=2)
 SHARDS = 24
@@ -81,15 +80,14 @@ def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
     """List each document's shard and slot with its stored size and checksum.
 
-    The shards hold equally many rows (``law``). Another number of shards reshuffles everything, so
-    no ``grown_shard`` can be named.
+    Both are taken from the text as it arrives in its shard. The shards hold equally many rows
+    (``law``). Another number of shards reshuffles everything, so no ``grown_shard`` can be named.
     """
     size = F.coalesce(F.octet_length("text").cast("long"), F.lit(0)) + _RECORD_HEADER_BYTES
-    entries = read_table(spark, data_dir, "documents").select(
-        "doc_id", size.alias("size"), F.crc32(F.col("text").cast("binary")).alias("text_crc32")
-    )
-    return shuffle_into_shards(store(entries, "manifest"), shards).select(
-        *entries.columns,
+    return shuffle_into_shards(read_table(spark, data_dir, "documents"), shards).select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",
