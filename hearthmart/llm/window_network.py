@@ -11,12 +11,24 @@ from itertools import pairwise
 
 import numpy as np
 
-from hearthmart.llm.learning import Adam, Weights, log_softmax
+from hearthmart.llm.learning import Adam, Weights
 
 _SCORING_BATCH = 8_192
 _SMALLEST_BATCH, _LARGEST_BATCH = 128, 8_192
 
 
+class _WorkArrays:
+    """Named matrices whose memory serves batch after batch, since fresh pages are slow to touch."""
+
+    def __init__(self, dtype: np.dtype):
+        self._dtype, self._memory = dtype, {}
+
+    def get(self, name: str, rows: int, columns: int) -> np.ndarray:
+        if len(self._memory.get(name, ())) < rows * columns:
+            self._memory[name] = np.empty(2 * rows * columns, self._dtype)
+        return self._memory[name][: rows * columns].reshape(rows, columns)
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
     """Class ``c`` holds the tokens from ``class_bounds[c]`` up to ``class_bounds[c + 1]``."""
@@ -61,66 +73,105 @@ class WindowNetwork:
 
     def log_probabilities(self, examples: np.ndarray) -> np.ndarray:
         """The log-probability of each example's middle token given the others."""
-        result = np.zeros(len(examples))
+        result, arrays = np.zeros(len(examples)), self._arrays()
         by_token = np.argsort(_middle(examples), kind="stable")
         for start in range(0, len(examples), _SCORING_BATCH):
             rows = by_token[start : start + _SCORING_BATCH]
-            batch = examples[rows]
-            hidden = self._hidden(self._inputs(batch))
+            batch, logs = examples.take(rows, axis=0), np.zeros(len(rows))
+            _, hidden = self._forward(_neighbours(batch), arrays)
             for layer, own, units, chosen in self._choices(_middle(batch)):
-                log_chances = self._log_chances(layer, units, hidden[own])
-                result[rows[own]] += log_chances[chosen, np.arange(len(chosen))]
+                shifted, log_total = self._logits(layer, units, hidden[own], arrays)
+                logs[own] += shifted.take(chosen) - log_total
+            result[rows] = logs
         return result
 
     def gradients(self, examples: np.ndarray) -> Weights:
         """The gradient of the mean negative log-probability."""
-        batch = examples[np.argsort(_middle(examples), kind="stable")]
-        inputs = self._inputs(batch)
-        hidden = self._hidden(inputs)
-        slopes = {name: np.zeros_like(array) for name, array in self.weights.items()}
-        hidden_error = np.zeros_like(hidden)
-        for layer, own, units, chosen in self._choices(_middle(batch)):
-            error = np.exp(self._log_chances(layer, units, hidden[own]))
-            error[chosen, np.arange(len(chosen))] -= 1
-            slopes[layer][units] = error @ hidden[own]
-            slopes[f"{layer}_bias"][units] = error.sum(axis=1)
-            hidden_error[own] += error.T @ self.weights[layer][units]
-        hidden_error *= 1 - hidden * hidden
-        slopes["hidden"], slopes["hidden_bias"] = inputs.T @ hidden_error, hidden_error.sum(axis=0)
-        size = slopes["embedding"].shape[1]
-        cells = _neighbours(batch).astype(np.int64)[..., None] * size + np.arange(size)
-        input_error = hidden_error @ self.weights["hidden"].T
-        np.add.at(slopes["embedding"].reshape(-1), cells.ravel(), input_error.ravel())
-        return {name: slope / len(batch) for name, slope in slopes.items()}
+        return self._gradients(examples, self._arrays())
 
     def train(self, examples: np.ndarray, rate: float) -> None:
         """Make one pass over ``examples`` in place, in batches that grow as the pass goes on."""
-        optimiser, done = Adam(self.weights), 0
+        optimiser, arrays, done = Adam(self.weights), self._arrays(), 0
         while done < len(examples):
             size = int(np.clip(done // 16, _SMALLEST_BATCH, _LARGEST_BATCH))
-            optimiser.step(self.gradients(examples[done : done + size]), rate)
+            optimiser.step(self._gradients(examples[done : done + size], arrays), rate)
             done += size
 
-    def _inputs(self, examples: np.ndarray) -> np.ndarray:
-        embedded = self.weights["embedding"].take(_neighbours(examples), axis=0)
-        return embedded.reshape(len(examples), -1)
+    def _arrays(self) -> _WorkArrays:
+        return _WorkArrays(self.weights["embedding"].dtype)
 
-    def _hidden(self, inputs: np.ndarray) -> np.ndarray:
-        return np.tanh(inputs @ self.weights["hidden"] + self.weights["hidden_bias"])
+    def _gradients(self, examples: np.ndarray, arrays: _WorkArrays) -> Weights:
+        batch = examples.take(np.argsort(_middle(examples), kind="stable"), axis=0)
+        neighbours = _neighbours(batch)
+        inputs, hidden = self._forward(neighbours, arrays)
+        slopes = {name: np.zeros_like(array) for name, array in self.weights.items()}
+        hidden_error = arrays.get("hidden_error", *hidden.shape)
+        for layer, own, units, chosen in self._choices(_middle(batch)):
+            seen = hidden[own]
+            error, log_total = self._logits(layer, units, seen, arrays)
+            error -= log_total
+            np.exp(error, out=error).ravel()[chosen] -= 1
+            np.matmul(error, seen, out=slopes[layer][units])
+            np.add.reduce(error, axis=1, out=slopes[f"{layer}_bias"][units])
+            if layer == "class":
+                np.matmul(error.T, self.weights[layer], out=hidden_error)
+            else:
+                hidden_error[own] += error.T @ self.weights[layer][units]
+        hidden_error *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        slopes["hidden"], slopes["hidden_bias"] = inputs.T @ hidden_error, hidden_error.sum(axis=0)
+        input_error = np.matmul(hidden_error, self.weights["hidden"].T, out=inputs)
+        _add_rows(slopes["embedding"], neighbours.ravel(), input_error)
+        for slope in slopes.values():
+            slope /= len(batch)
+        return slopes
+
+    def _forward(self, neighbours: np.ndarray, arrays: _WorkArrays) -> tuple[np.ndarray, ...]:
+        """The neighbours' embeddings side by side, and the hidden layer."""
+        width, units = self.weights["hidden"].shape
+        inputs = arrays.get("inputs", len(neighbours), width)
+        embedded = inputs.reshape(*neighbours.shape, -1)
+        # In its default mode, take fills a buffer first.
+        self.weights["embedding"].take(neighbours, axis=0, out=embedded, mode="clip")
+        hidden = arrays.get("hidden", len(neighbours), units)
+        np.matmul(inputs, self.weights["hidden"], out=hidden)
+        hidden += self.weights["hidden_bias"]
+        return inputs, np.tanh(hidden, out=hidden)
 
     def _choices(self, tokens: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-        """Each softmax that sorted tokens pass: its layer, their rows, its units, their picks."""
-        starts = np.searchsorted(tokens, self.class_bounds)
-        classes = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-        yield "class", slice(None), slice(None), classes
-        for rows, units in zip(pairwise(starts), pairwise(self.class_bounds), strict=True):
-            if rows[1] > rows[0] and units[1] - units[0] > 1:
-                yield "token", slice(*rows), slice(*units), tokens[slice(*rows)] - units[0]
-
-    def _log_chances(self, layer: str, units: slice, hidden: np.ndarray) -> np.ndarray:
-        logits = self.weights[layer][units] @ hidden.T
+        """Each softmax that sorted tokens pass: its layer, their rows, its units, their picks.
+
+        A pick is a position in the flattened matrix of units by rows. The classes come first.
+        """
+        bounds, rows = self.class_bounds, np.arange(len(tokens))
+        starts = np.searchsorted(tokens, bounds)
+        sizes = np.diff(starts)
+        classes = np.repeat(np.arange(len(sizes)), sizes)
+        yield "class", slice(None), slice(None), classes * len(tokens) + rows
+        picks = (tokens - bounds[classes]) * sizes[classes] + rows - starts[classes]
+        for own, units in zip(pairwise(starts.tolist()), pairwise(bounds.tolist()), strict=True):
+            if own[1] > own[0] and units[1] - units[0] > 1:
+                yield "token", slice(*own), slice(*units), picks[slice(*own)]
+
+    def _logits(
+        self, layer: str, units: slice, hidden: np.ndarray, arrays: _WorkArrays
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Logits as units by rows, and what to subtract from them to get log-probabilities."""
+        weights = self.weights[layer][units]
+        logits = np.matmul(weights, hidden.T, out=arrays.get("logits", len(weights), len(hidden)))
         logits += self.weights[f"{layer}_bias"][units, None]
-        return log_softmax(logits, axis=0)
+        logits -= np.maximum.reduce(logits)
+        return logits, np.log(np.add.reduce(np.exp(logits, out=arrays.get("odds", *logits.shape))))
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each run of ``values`` to the row of ``table`` that ``rows`` names, repeats included."""
+    values = values.reshape(len(rows), -1)
+    if table.shape[1] % 2 == 0:
+        # Two columns at a time, as the parts of a complex number.
+        pair = np.result_type(table, np.complex64)
+        table, values = table.view(pair), values.view(pair)
+    for column in range(table.shape[1]):
+        np.add.at(table[:, column], rows, values[:, column])
 
 
 def _middle(examples: np.ndarray) -> np.ndarray:
@@ -128,4 +179,4 @@ def _middle(examples: np.ndarray) -> np.ndarray:
 
 
 def _neighbours(examples: np.ndarray) -> np.ndarray:
-    return np.delete(examples, examples.shape[1] // 2, axis=1)
+    return np.delete(examples, examples.shape[1] // 2, axis=1).astype(np.intp)

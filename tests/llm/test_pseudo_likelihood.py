@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from bisect import bisect_right
 from collections import Counter
 from dataclasses import replace
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
+from hearthmart.llm.learning import Adam
 from hearthmart.llm.pseudo_likelihood import (
     MaskedTraining,
     _masked_examples,
@@ -43,6 +45,33 @@ def test_gradients_equal_finite_differences(network):
     assert_gradients(network.weights, gradients, lambda: -network.log_probabilities(batch).mean())
 
 
+def test_gradients_of_an_even_embedding_equal_finite_differences():
+    fresh = WindowNetwork.untrained(np.arange(30, 0, -1), 2, embedding=4, hidden=5, seed=0)
+    draw = np.random.default_rng(2)
+    weights = {name: draw.normal(size=array.shape) for name, array in fresh.weights.items()}
+    even, batch = WindowNetwork(weights, fresh.class_bounds), draw.integers(30, size=(50, 5))
+    assert_gradients(weights, even.gradients(batch), lambda: -even.log_probabilities(batch).mean())
+
+
+def test_later_training_batches_reuse_their_large_arrays(monkeypatch):
+    fresh = WindowNetwork.untrained(np.ones(900), 2, embedding=16, hidden=24, seed=0)
+    examples, passing = np.random.default_rng(3).integers(900, size=(170_000, 5)), []
+
+    def note_memory(*_) -> None:
+        kept, peak = tracemalloc.get_traced_memory()
+        passing.append(peak - kept)
+        tracemalloc.reset_peak()
+
+    monkeypatch.setattr(Adam, "step", note_memory)
+    tracemalloc.start()
+    try:
+        fresh.train(examples, rate=0.01)
+    finally:
+        tracemalloc.stop()
+    inputs_of_a_batch = 8_192 * 4 * 16 * 4
+    assert passing[-2] < inputs_of_a_batch
+
+
 def test_held_out_text_scores_above_its_own_words_in_another_order(spark):
     def counting(seed: int) -> list[str]:
         starts = random.Random(seed).choices(range(20), k=10)
