@@ -18,3 +18,12 @@ def problem(spark) -> SimpleNamespace:
     segments = rng.choice(np.array(["a", "b", None]), 121)
     table = labelled_vectors(spark, x, y, fold=folds, segment=segments)
     return SimpleNamespace(x=x, y=y, folds=folds, segments=segments, table=table)
+
+
+@pytest.fixture(scope="session")
+def large(spark):
+    """Enough rows to be packed, with so few levels that any sample gives the same thresholds."""
+    rng = np.random.default_rng(1)
+    x = rng.integers(0, [2, 2, 3, 9, 20, 1, 30], (24_000, 7)).astype(float)
+    y = 9 + np.sin(x).sum(axis=1) + rng.normal(size=len(x))
+    return labelled_vectors(spark, x, y, fold=consecutive_folds(len(x), 2))
