@@ -14,6 +14,7 @@ from hearthmart.operators.layout import repeatable_layout
 from hearthmart.operators.reshape import number_columns, stack_tagged
 from hearthmart.operators.splits import add_consecutive_fold
 from hearthmart.plans.houses.tables import KEY, PRICE, SPLIT, read_houses, without
+from hearthmart.session import compilable_methods
 from hearthmart.sources import csv_files, folders
 from hearthmart.sources.outputs import JobOutput, export_path, table_path
 from hearthmart.workspace import materialize, store
@@ -67,7 +68,8 @@ class HouseMatrix:
         assemble = Assemble(columns) if columns else Assemble.with_indicators(prepared, features)
         carried = without(prepared.columns, INDICATORS, *features)
         vectors = assemble.transform(prepared).select(*carried, "features")
-        stored = store(vectors, "house_matrix", SPLIT)
+        with compilable_methods(houses.sparkSession):
+            stored = store(vectors, "house_matrix", SPLIT)
         train, test = only_split(stored, "train"), only_split(stored, "test").drop(PRICE)
         if repeatable:
             train = materialize(repeatable_layout(train, KEY, train.count()))

@@ -1,9 +1,11 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -11,7 +13,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM does not compile longer methods, so generated code beyond this size is better split.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    METHOD_LIMIT: "8000",
     # Recording the Python call site of every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Stream state grows with the orders, so it is kept on disk instead of on the heap.
@@ -32,3 +34,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def compilable_methods(spark: SparkSession) -> Iterator[None]:
+    """Within a block, split the generated code of wide tables, unless the session has a limit."""
+    if spark.conf.get(METHOD_LIMIT, None) is not None:
+        yield
+        return
+    spark.conf.set(METHOD_LIMIT, DEFAULT_SETTINGS[METHOD_LIMIT])
+    try:
+        yield
+    finally:
+        spark.conf.unset(METHOD_LIMIT)
