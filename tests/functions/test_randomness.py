@@ -1,6 +1,7 @@
+import numpy as np
 from pyspark.sql import functions as F
 
-from hearthmart.functions.randomness import uniform_draw, uniform_draws
+from hearthmart.functions.randomness import draws_in_task, uniform_draw, uniform_draws
 from tests.helpers import executed_plan
 
 
@@ -11,3 +12,9 @@ def test_the_draws_of_many_seeds_compute_their_key_once(spark):
     assert looped.collect() == single.collect()
     before_loop, _, loop = executed_plan(looped).partition("lambdafunction")
     assert "hash(id" in before_loop and "hash(id" not in loop
+
+
+def test_draws_in_a_task_are_those_of_the_column(spark):
+    seeds, keyed = [-1, 0, 1, 2_000], spark.range(50).select(F.xxhash64("id").alias("key"))
+    keys, draws = map(np.array, zip(*keyed.select("key", uniform_draws("key", seeds)).collect()))
+    np.testing.assert_array_equal([draws_in_task(keys, seed) for seed in seeds], draws.T)

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from hearthmart.models import shared_rows
 from tests.brute_force import consecutive_folds
 from tests.helpers import labelled_vectors
 
@@ -27,3 +28,13 @@ def large(spark):
     x = rng.integers(0, [2, 2, 3, 9, 20, 1, 30], (24_000, 7)).astype(float)
     y = 9 + np.sin(x).sum(axis=1) + rng.normal(size=len(x))
     return labelled_vectors(spark, x, y, fold=consecutive_folds(len(x), 2))
+
+
+@pytest.fixture
+def codings(monkeypatch) -> list:
+    """An entry for each time that the vectors of a table are turned into codes."""
+    calls, coded = [], shared_rows._SharedTable.coded
+    monkeypatch.setattr(
+        shared_rows._SharedTable, "coded", lambda *own: calls.append(own) or coded(*own)
+    )
+    return calls
