@@ -21,3 +21,13 @@ def test_vectors_are_built_by_compilable_methods_and_the_session_is_left_as_it_w
             spark.conf.unset(LIMIT)
         assert matrix.HouseMatrix.prepare(houses, Pipeline(stages=[])).train.count() == 3
         assert limits == [used] and spark.conf.get(LIMIT, None) == own
+
+
+def test_training_vectors_that_are_laid_out_anew_are_written_only_once(spark, monkeypatch):
+    stored, store = [], matrix.store
+    monkeypatch.setattr(matrix, "store", lambda *own: stored.append(own[0].count()) or store(*own))
+    split = "if(id < 5, 'train', 'test') AS split"
+    houses = spark.range(7).selectExpr("id AS house_id", split, "id AS lot_area")
+    prepared = matrix.HouseMatrix.prepare(houses, Pipeline(stages=[]), repeatable=True)
+    assert sorted(row.features[0] for row in prepared.train.collect()) == [0, 1, 2, 3, 4]
+    assert stored == [prepared.test.count()] == [2]
