@@ -4,6 +4,14 @@ import numpy as np
 
 Weights = dict[str, np.ndarray]
 
+_CACHED_NUMBERS = 1 << 15
+
+
+def cached_runs(array: np.ndarray) -> list[slice]:
+    """Runs of rows so short that one stays in the CPU's cache from each operation to the next."""
+    rows = max(_CACHED_NUMBERS * len(array) // max(array.size, 1), 1)
+    return [slice(start, start + rows) for start in range(0, len(array), rows)]
+
 
 class Adam:
     """The Adam optimiser (Kingma and Ba 2015), updating named arrays in place."""
@@ -19,10 +27,25 @@ class Adam:
         self.steps += 1
         size = rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
         for name, gradient in gradients.items():
-            mean, square = self.means[name], self.squares[name]
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            self.weights[name] -= size * mean / (np.sqrt(square) + 1e-8)
+            arrays = self.weights[name], self.means[name], self.squares[name], gradient
+            for run in cached_runs(gradient):
+                _move(*(array[run] for array in arrays), size)
+
+
+def _move(
+    weights: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, size: float
+) -> None:
+    change = gradient - mean
+    change *= 0.1
+    mean += change
+    np.square(gradient, out=change)
+    change -= square
+    change *= 0.01
+    square += change
+    spread, move = np.sqrt(square), size * mean
+    spread += 1e-8
+    move /= spread
+    weights -= move
 
 
 def log_softmax(logits: np.ndarray, axis: int = -1) -> np.ndarray:

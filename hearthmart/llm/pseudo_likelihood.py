@@ -89,7 +89,7 @@ class WordList:
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each vocabulary entry's hash, and its place in the list or else -1."""
         hashes = hash_strings(words.vocabulary).view(np.int64)
-        places = np.searchsorted(self.hashes, hashes)
+        places = _search_in_order(self.hashes, hashes, "left")
         listed = places < len(self.hashes)
         listed[listed] = self.hashes[places[listed]] == hashes[listed]
         return hashes, np.where(listed, places, -1)
@@ -97,7 +97,7 @@ class WordList:
     def tokens(self, words: Words, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Each vocabulary entry's token, given what :meth:`find` says of it."""
         ranks = _pick(self.ranks, places, self.own_tokens)
-        classes = np.searchsorted(self.cuts, spelling_keys(words.vocabulary, hashes), "right")
+        classes = _search_in_order(self.cuts, spelling_keys(words.vocabulary, hashes), "right")
         return np.where(ranks < self.own_tokens, ranks, self.own_tokens + classes)
 
     def padded(self, words: Words, tokens: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
@@ -202,6 +202,13 @@ def spelling_keys(vocabulary: pa.Array, hashes: np.ndarray) -> np.ndarray:
     return keys << _KEY_HASH_BITS | hashes & (2**_KEY_HASH_BITS - 1)
 
 
+def _search_in_order(table: np.ndarray, keys: np.ndarray, side: str) -> np.ndarray:
+    """``searchsorted`` by ascending key, so that a search finds the last one's path in cache."""
+    order, places = keys.argsort(), np.empty(len(keys), np.intp)
+    places[order] = table.searchsorted(keys.take(order), side)
+    return places
+
+
 def _pick(values: np.ndarray, places: np.ndarray, default: float) -> np.ndarray:
     picked = np.full(len(places), default, values.dtype)
     picked[places >= 0] = values[places[places >= 0]]
@@ -324,7 +331,7 @@ def _averaged_pass(
     def train(share: pa.Table) -> pa.Table:
         rows = _unpacked(share.sort_by("draw")["examples"].combine_chunks(), dtype, width)
         copy = network.with_flat(network.flat())
-        copy.train(rows[np.random.default_rng(seed).permutation(len(rows))], rate)
+        copy.train(rows.take(np.random.default_rng(seed).permutation(len(rows)), axis=0), rate)
         flat = copy.flat()
         starts = np.arange(0, len(flat), _WEIGHTS_PER_ROW)
         pieces = [piece.tobytes() for piece in np.split(flat, starts[1:])]

@@ -5,16 +5,16 @@ token's frequency class, then the token within its class, so that a prediction c
 of the vocabulary's size. An *example* is a row of token numbers with the masked one in the middle.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 
-from hearthmart.llm.learning import Adam, Weights
+from hearthmart.llm.learning import Adam, Weights, cached_runs
 
 _SCORING_BATCH = 8_192
 _SMALLEST_BATCH, _LARGEST_BATCH = 128, 8_192
+_CACHE_LINE = 64
 
 
 class _WorkArrays:
@@ -25,10 +25,31 @@ class _WorkArrays:
 
     def get(self, name: str, rows: int, columns: int) -> np.ndarray:
         if len(self._memory.get(name, ())) < rows * columns:
-            self._memory[name] = np.empty(2 * rows * columns, self._dtype)
+            memory = np.empty(2 * rows * columns + _CACHE_LINE, self._dtype)
+            self._memory[name] = memory[-memory.ctypes.data % _CACHE_LINE // memory.itemsize :]
         return self._memory[name][: rows * columns].reshape(rows, columns)
 
 
+class _Choices:
+    """The softmaxes that sorted tokens pass: one over the classes, then one within each class.
+
+    Logits are matrices of units by rows, and those of all ``groups`` lie end to end in one vector
+    of ``size``. A group has its rows, its units and its part of that vector. A pick is the place of
+    a row's own unit among the flattened logits.
+    """
+
+    def __init__(self, tokens: np.ndarray, bounds: np.ndarray):
+        rows, starts = np.arange(len(tokens)), np.searchsorted(tokens, bounds)
+        sizes = np.diff(starts)
+        classes = np.repeat(np.arange(len(sizes)), sizes)
+        offsets = np.append(0, np.cumsum(sizes * np.diff(bounds)))
+        self.size, self.class_picks = int(offsets[-1]), classes * len(tokens) + rows
+        within = (tokens - bounds[classes]) * sizes[classes] + rows - starts[classes]
+        self.picks = offsets[classes] + within
+        runs = [starmap(slice, pairwise(own.tolist())) for own in (starts, bounds, offsets)]
+        self.groups = [group for group in zip(*runs) if group[0].stop > group[0].start]
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
     """Class ``c`` holds the tokens from ``class_bounds[c]`` up to ``class_bounds[c + 1]``."""
@@ -79,9 +100,11 @@ class WindowNetwork:
             rows = by_token[start : start + _SCORING_BATCH]
             batch, logs = examples.take(rows, axis=0), np.zeros(len(rows))
             _, hidden = self._forward(_neighbours(batch), arrays)
-            for layer, own, units, chosen in self._choices(_middle(batch)):
-                shifted, log_total = self._logits(layer, units, hidden[own], arrays)
-                logs[own] += shifted.take(chosen) - log_total
+            choices = _Choices(_middle(batch), self.class_bounds)
+            shifted, log_total = self._class_logits(hidden, arrays)
+            logs += shifted.take(choices.class_picks) - log_total
+            shifted, log_total = self._token_logits(hidden, choices, arrays)
+            logs += shifted.take(choices.picks) - log_total
             result[rows] = logs
         return result
 
@@ -106,19 +129,19 @@ class WindowNetwork:
         inputs, hidden = self._forward(neighbours, arrays)
         slopes = {name: np.zeros_like(array) for name, array in self.weights.items()}
         hidden_error = arrays.get("hidden_error", *hidden.shape)
-        for layer, own, units, chosen in self._choices(_middle(batch)):
-            seen = hidden[own]
-            error, log_total = self._logits(layer, units, seen, arrays)
-            error -= log_total
-            np.exp(error, out=error).ravel()[chosen] -= 1
-            np.matmul(error, seen, out=slopes[layer][units])
-            np.add.reduce(error, axis=1, out=slopes[f"{layer}_bias"][units])
-            if layer == "class":
-                np.matmul(error.T, self.weights[layer], out=hidden_error)
-            else:
-                hidden_error[own] += error.T @ self.weights[layer][units]
+        choices = _Choices(_middle(batch), self.class_bounds)
+        error, log_total = self._class_logits(hidden, arrays)
+        for unit in error:
+            unit -= log_total
+            np.exp(unit, out=unit)
+        error.ravel()[choices.class_picks] -= 1
+        np.matmul(error, hidden, out=slopes["class"])
+        np.add.reduce(error, axis=1, out=slopes["class_bias"])
+        np.matmul(error.T, self.weights["class"], out=hidden_error)
+        hidden_error += self._token_slopes(hidden, choices, slopes, arrays)
         hidden_error *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
-        slopes["hidden"], slopes["hidden_bias"] = inputs.T @ hidden_error, hidden_error.sum(axis=0)
+        slopes["hidden"] = inputs.T @ hidden_error
+        slopes["hidden_bias"] = np.einsum("ij->j", hidden_error)
         input_error = np.matmul(hidden_error, self.weights["hidden"].T, out=inputs)
         _add_rows(slopes["embedding"], neighbours.ravel(), input_error)
         for slope in slopes.values():
@@ -137,30 +160,50 @@ class WindowNetwork:
         hidden += self.weights["hidden_bias"]
         return inputs, np.tanh(hidden, out=hidden)
 
-    def _choices(self, tokens: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-        """Each softmax that sorted tokens pass: its layer, their rows, its units, their picks.
-
-        A pick is a position in the flattened matrix of units by rows. The classes come first.
-        """
-        bounds, rows = self.class_bounds, np.arange(len(tokens))
-        starts = np.searchsorted(tokens, bounds)
-        sizes = np.diff(starts)
-        classes = np.repeat(np.arange(len(sizes)), sizes)
-        yield "class", slice(None), slice(None), classes * len(tokens) + rows
-        picks = (tokens - bounds[classes]) * sizes[classes] + rows - starts[classes]
-        for own, units in zip(pairwise(starts.tolist()), pairwise(bounds.tolist()), strict=True):
-            if own[1] > own[0] and units[1] - units[0] > 1:
-                yield "token", slice(*own), slice(*units), picks[slice(*own)]
-
-    def _logits(
-        self, layer: str, units: slice, hidden: np.ndarray, arrays: _WorkArrays
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Logits as units by rows, and what to subtract from them to get log-probabilities."""
-        weights = self.weights[layer][units]
+    def _class_logits(self, hidden: np.ndarray, arrays: _WorkArrays) -> tuple[np.ndarray, ...]:
+        """Logits as classes by rows, and what to subtract from them to get log-probabilities."""
+        weights = self.weights["class"]
         logits = np.matmul(weights, hidden.T, out=arrays.get("logits", len(weights), len(hidden)))
-        logits += self.weights[f"{layer}_bias"][units, None]
-        logits -= np.maximum.reduce(logits)
-        return logits, np.log(np.add.reduce(np.exp(logits, out=arrays.get("odds", *logits.shape))))
+        top = np.full(len(hidden), -np.inf, logits.dtype)
+        # Unit by unit, since the whole matrix outgrows the CPU's cache.
+        for unit, bias in zip(logits, self.weights["class_bias"], strict=True):
+            unit += bias
+            np.maximum(top, unit, out=top)
+        total, odds = np.zeros_like(top), np.empty_like(top)
+        for unit in logits:
+            unit -= top
+            total += np.exp(unit, out=odds)
+        return logits, np.log(total)
+
+    def _token_logits(
+        self, hidden: np.ndarray, choices: _Choices, arrays: _WorkArrays
+    ) -> tuple[np.ndarray, ...]:
+        """The logits of all groups, and per row what to subtract to get log-probabilities."""
+        weights, biases = self.weights["token"], self.weights["token_bias"][:, None]
+        (logits,), totals = arrays.get("logits", 1, choices.size), []
+        for rows, units, part in choices.groups:
+            own = logits[part].reshape(units.stop - units.start, -1)
+            np.matmul(weights[units], hidden[rows].T, out=own)
+            own += biases[units]
+            own -= np.maximum.reduce(own)
+            totals.append(np.add.reduce(np.exp(own)))
+        return logits, np.log(np.concatenate(totals))
+
+    def _token_slopes(
+        self, hidden: np.ndarray, choices: _Choices, slopes: Weights, arrays: _WorkArrays
+    ) -> np.ndarray:
+        """Fill in the token layer's ``slopes``; gives its part of the hidden layer's error."""
+        errors, log_total = self._token_logits(hidden, choices, arrays)
+        by_group = [errors[p].reshape(u.stop - u.start, -1) for _, u, p in choices.groups]
+        for (rows, _, _), error in zip(choices.groups, by_group):
+            error -= log_total[rows]
+        np.exp(errors, out=errors)[choices.picks] -= 1
+        hidden_error = arrays.get("token_error", *hidden.shape)
+        for (rows, units, _), error in zip(choices.groups, by_group):
+            np.matmul(error, hidden[rows], out=slopes["token"][units])
+            np.add.reduce(error, axis=1, out=slopes["token_bias"][units])
+            np.matmul(error.T, self.weights["token"][units], out=hidden_error[rows])
+        return hidden_error
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
@@ -170,8 +213,9 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
         # Two columns at a time, as the parts of a complex number.
         pair = np.result_type(table, np.complex64)
         table, values = table.view(pair), values.view(pair)
-    for column in range(table.shape[1]):
-        np.add.at(table[:, column], rows, values[:, column])
+    cells = np.arange(table.size).reshape(table.shape)
+    for run in cached_runs(values):
+        np.add.at(table.ravel(), cells.take(rows[run], axis=0).ravel(), values[run].ravel())
 
 
 def _middle(examples: np.ndarray) -> np.ndarray:
